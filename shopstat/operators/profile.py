@@ -170,10 +170,11 @@ def box_summary(df: DataFrame, value: str, by: str) -> DataFrame:
     """Quartiles, 1.5 IQR whiskers and outlier counts per group."""
     vals = df.select(by, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
     q = exact_quantiles(vals, "_v", [0.25, 0.5, 0.75], by=[by])
-    wide = q.groupBy(by).pivot("prob", [0.25, 0.5, 0.75]).agg(F.first("quantile"), F.first("n"))
-    wide = wide.select(
-        by, F.col("0.25_first(quantile)").alias("q1"), F.col("0.5_first(quantile)").alias("median"),
-        F.col("0.75_first(quantile)").alias("q3"), F.col("0.5_first(n)").alias("n"),
+
+    def at(p):
+        return F.max(F.when(F.col("prob") == p, F.col("quantile")))
+
+    wide = q.groupBy(by).agg(at(0.25).alias("q1"), at(0.5).alias("median"), at(0.75).alias("q3"), F.max("n").alias("n")
     ).withColumn("iqr", F.col("q3") - F.col("q1"))
     lo = F.col("q1") - 1.5 * F.col("iqr")
     hi = F.col("q3") + 1.5 * F.col("iqr")

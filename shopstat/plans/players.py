@@ -637,3 +637,12 @@ def missing_value_profile(spark: SparkSession, base: str) -> DataFrame:
     return PR.missing_profile(_players(spark, base), "player_stats").unionByName(
         PR.missing_profile(read_table(spark, base, "web_sessions"), "web_sessions")
     )
+
+
+DESCRIBE_NUMERIC_COLUMNS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count({c}) AS count, avg({c}) AS mean, "
+    f"CASE WHEN count({c}) >= 2 THEN stddev_samp({c}) END AS std, CAST(min({c}) AS DOUBLE) AS min, "
+    f"quantile_cont({c}, 0.25) AS p25, quantile_cont({c}, 0.5) AS p50, quantile_cont({c}, 0.75) AS p75, "
+    f"CAST(max({c}) AS DOUBLE) AS max FROM player_stats"
+    for c in COUNTS + [Y]
+)
