@@ -266,12 +266,13 @@ def demand_forecast(spark: SparkSession, base: str) -> DataFrame:
     hours = hours.withColumn("hour_sin", F.sin(F.lit(TWO_PI) * h / 24)).withColumn("hour_cos", F.cos(F.lit(TWO_PI) * h / 24))
     cut = exact_quantiles(hours.select(F.unix_micros(F.col("hour").cast("timestamp")).cast("double").alias("t")),
                              "t", [0.8]).collect()[0]["quantile"]
-    hours = hours.withColumn("_t", F.unix_micros(F.col("hour").cast("timestamp")).cast("double"))
+    hours = hours.withColumn("_t", F.unix_micros(F.col("hour").cast("timestamp")).cast("double")).checkpoint()
     train = hours.filter(F.col("_t") <= cut)
     test = hours.filter(F.col("_t") > cut)
     lo_hi = train.agg(F.min("_t"), F.max("_t")).collect()[0]
     span = (lo_hi[1] - lo_hi[0]) or 1.0
-    train = train.withColumn("fold", F.least(F.floor((F.col("_t") - lo_hi[0]) / span * 5), F.lit(4)).cast("int"))
+    fold = F.least(F.greatest(F.floor((F.col("_t") - lo_hi[0]) / span * 5), F.lit(0)), F.lit(4)).cast("int")
+    train = train.withColumn("fold", fold).checkpoint()
     feats = ["hour_sin", "hour_cos", "weekend", "prev_count"]
     asm = VectorAssembler(inputCols=feats, outputCol="features")
     gbt = GBTRegressor(featuresCol="features", labelCol="count", seed=SEED)
