@@ -153,7 +153,7 @@ def text_classification_workflow(spark: SparkSession, base: str, cs=(0.01, 0.1,
     docs = read_table(spark, base, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     labelled = docs.join(read_table(spark, base, "labels").select("doc_id", "quality"), "doc_id").select(
         "doc_id", "text", F.col("quality").cast("double").alias("label")
-    ).withColumn("_test", hash_unit(F.col("doc_id"), SEED) < 0.3)
+    ).filter(F.col("label").isNotNull()).withColumn("_test", hash_unit(F.col("doc_id"), SEED) < 0.3)
     train = labelled.filter(~F.col("_test")).cache()
     test = labelled.filter(F.col("_test"))
     n = train.count()
