@@ -29,13 +29,28 @@ FUNNEL_STAGES = ["view", "cart", "purchase"]
 
 # ---- canonical inputs ---------------------------------------------------------------------------
 
-def unique_purchases(purchases: DataFrame) -> DataFrame:
-    """Purchases once per transaction_id (repeats are identical copies)."""
+def unique_purchases(purchases: DataFrame, cols: Sequence[str] | None = None,
+                     item_fields: Sequence[str] | None = None) -> DataFrame:
+    """Purchases once per transaction_id (repeats are identical copies).
+
+    Projecting first (``cols``, and only ``item_fields`` of each basket line)
+    keeps the de-duplication shuffle narrow and lets the scan read just those
+    nested fields.
+    """
+    if cols is not None or item_fields is not None:
+        keep = [c for c in (cols or []) if c not in ("transaction_id", "items")]
+        proj = [F.col("transaction_id"), *[F.col(c) for c in keep]]
+        if item_fields:
+            proj.append(F.arrays_zip(*[F.col(f"items.{f}").alias(f) for f in item_fields]).alias("items"))
+        purchases = purchases.select(*proj)
     return once_per_key(purchases, "transaction_id")
 
 
-def current_sessions(sessions: DataFrame) -> DataFrame:
-    """Per session_id the landed row with the latest ingested_at."""
+def current_sessions(sessions: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
+    """Per session_id the landed row with the latest ingested_at (only ``cols`` carried, if given)."""
+    if cols is not None:
+        keep = ["session_id", "ingested_at"] + [c for c in cols if c not in ("session_id", "ingested_at")]
+        sessions = sessions.select(*keep)
     return latest_per_key(sessions, "session_id", ["ingested_at"])
 
 
@@ -44,22 +59,25 @@ def latest_carts(carts: DataFrame) -> DataFrame:
     return latest_per_key(carts, "session_id", ["updated_at"])
 
 
-def transaction_lines(purchases: DataFrame) -> DataFrame:
+ITEM_FIELDS = ["product_id", "quantity", "unit_price", "subtotal"]
+
+
+def transaction_lines(purchases: DataFrame, item_fields: Sequence[str] = ITEM_FIELDS) -> DataFrame:
     """One row per purchased line, with its 0-based position in the basket."""
-    p = unique_purchases(purchases)
+    p = unique_purchases(purchases, ["user_id", "timestamp"], item_fields)
     return p.select(
         "transaction_id", "user_id", "timestamp", F.posexplode("items").alias("line_no", "item")
     ).select(
         "transaction_id", "user_id", "timestamp", F.col("line_no").cast("int").alias("line_no"),
-        F.col("item.product_id").alias("product_id"), F.col("item.quantity").alias("quantity"),
-        F.col("item.unit_price").alias("unit_price"), F.col("item.subtotal").alias("subtotal"),
+        *[F.col(f"item.{f}").alias(f) for f in item_fields],
     )
 
 
 # ---- sellers and revenue ------------------------------------------------------------------------
 
 def top_selling_products(purchases: DataFrame, k: int = 5) -> DataFrame:
-    lines = transaction_lines(purchases).filter(F.col("product_id").isNotNull() & F.col("quantity").isNotNull())
+    lines = transaction_lines(purchases, ["product_id", "quantity"])
+    lines = lines.filter(F.col("product_id").isNotNull() & F.col("quantity").isNotNull())
     sold = lines.groupBy("product_id").agg(F.sum("quantity").alias("total_sold"))
     return top_k(sold, [F.desc("total_sold"), F.asc("product_id")], k)
 
@@ -71,7 +89,7 @@ def revenue_by_category(purchases: DataFrame, products: DataFrame) -> DataFrame:
     however many lines a popular product has), then joined to the catalogue.
     """
     per_product = (
-        transaction_lines(purchases)
+        transaction_lines(purchases, ["product_id", "subtotal"])
         .filter(F.col("product_id").isNotNull())
         .groupBy("product_id")
         .agg(F.sum(money(F.col("subtotal"))).alias("revenue"))
@@ -89,7 +107,7 @@ def revenue_by_category(purchases: DataFrame, products: DataFrame) -> DataFrame:
 def purchase_frequency_segments(purchases: DataFrame, boundaries: Sequence[int] = (0, 2, 5, 10, 100),
                                 default: str = "10+") -> DataFrame:
     per_user = (
-        unique_purchases(purchases)
+        unique_purchases(purchases, ["user_id"])
         .filter(F.col("user_id").isNotNull())
         .groupBy("user_id")
         .agg(F.count("transaction_id").alias("n"))
@@ -120,7 +138,7 @@ def unordered_pair_counts(purchases: DataFrame) -> DataFrame:
     Pairs are expanded inside each basket (quadratic in basket size only) and
     counted with map-side partial aggregation.
     """
-    baskets = unique_purchases(purchases).select(
+    baskets = unique_purchases(purchases, [], ["product_id"]).select(
         F.filter(F.col("items.product_id"), lambda x: x.isNotNull()).alias("ids")
     )
     pairs = baskets.select(F.explode(_line_pairs("ids")).alias("p")).filter(
@@ -150,7 +168,7 @@ def product_affinity(purchases: DataFrame, k: int = 15) -> DataFrame:
 
 def browsed_together(sessions: DataFrame, k: int = 15) -> DataFrame:
     """Top unordered pairs of distinct products viewed in the same current session."""
-    views = current_sessions(sessions).select(
+    views = current_sessions(sessions, ["viewed_products"]).select(
         F.array_sort(F.array_distinct(F.filter("viewed_products", lambda x: x.isNotNull()))).alias("ids")
     )
     pairs = views.select(F.explode(_line_pairs("ids")).alias("p"))
@@ -174,7 +192,7 @@ def cohort_matrix(shoppers: DataFrame, purchases: DataFrame) -> DataFrame:
     most one row per shopper and month even for the busiest shopper.
     """
     per_user_month = (
-        transaction_lines(purchases)
+        transaction_lines(purchases, ["quantity"])
         .filter(F.col("user_id").isNotNull() & F.col("timestamp").isNotNull())
         .groupBy("user_id", F.date_format("timestamp", "yyyy-MM").alias("txn_month"))
         .agg(F.sum("quantity").alias("q"))
@@ -192,7 +210,7 @@ def cohort_matrix(shoppers: DataFrame, purchases: DataFrame) -> DataFrame:
 
 def customer_lifetime_value(purchases: DataFrame, session_counts: DataFrame) -> DataFrame:
     spent = (
-        unique_purchases(purchases)
+        unique_purchases(purchases, ["user_id", "total"])
         .filter(F.col("user_id").isNotNull())
         .groupBy("user_id")
         .agg(F.sum(money(F.col("total"))).cast("decimal(20,2)").alias("total_spent"))
@@ -210,13 +228,13 @@ def top_customers(clv: DataFrame, k: int = 10) -> DataFrame:
 # ---- funnel ------------------------------------------------------------------------------------
 
 def funnel_events(sessions: DataFrame, carts: DataFrame, purchases: DataFrame) -> DataFrame:
-    views = current_sessions(sessions).select(
+    views = current_sessions(sessions, ["user_id", "viewed_products"]).select(
         "user_id", "session_id", F.explode("viewed_products").alias("product_id")
     ).filter(F.col("product_id").isNotNull()).withColumn("event", F.lit("view"))
     cart_rows = latest_carts(carts).select(
         "user_id", "session_id", F.explode("items.product_id").alias("product_id")
     ).withColumn("event", F.lit("cart"))
-    bought = unique_purchases(purchases).select(
+    bought = unique_purchases(purchases, ["user_id", "session_id"], ["product_id"]).select(
         "user_id", "session_id", F.explode("items.product_id").alias("product_id")
     ).withColumn("event", F.lit("purchase"))
     return views.unionByName(cart_rows).unionByName(bought)
@@ -235,7 +253,7 @@ def funnel_conversion(events: DataFrame, stages: Sequence[str] = FUNNEL_STAGES,
 # ---- trends ------------------------------------------------------------------------------------
 
 def monthly_trend(purchases: DataFrame) -> DataFrame:
-    p = unique_purchases(purchases).filter(F.col("timestamp").isNotNull())
+    p = unique_purchases(purchases, ["timestamp"]).filter(F.col("timestamp").isNotNull())
     return (
         p.groupBy(F.date_format("timestamp", "yyyy-MM").alias("month"))
         .agg(F.count("*").alias("txn_count"))
@@ -244,7 +262,7 @@ def monthly_trend(purchases: DataFrame) -> DataFrame:
 
 
 def weekday_trend(purchases: DataFrame) -> DataFrame:
-    p = unique_purchases(purchases).filter(F.col("timestamp").isNotNull())
+    p = unique_purchases(purchases, ["timestamp"]).filter(F.col("timestamp").isNotNull())
     return (
         p.groupBy(weekday_order(F.col("timestamp")).alias("_d"), weekday_name(F.col("timestamp")).alias("weekday"))
         .agg(F.count("*").alias("txn_count"))
@@ -262,7 +280,7 @@ def running_revenue(purchases: DataFrame) -> DataFrame:
     from pyspark.sql import Window
 
     daily = (
-        unique_purchases(purchases)
+        unique_purchases(purchases, ["timestamp", "total"])
         .filter(F.col("timestamp").isNotNull())
         .groupBy(F.to_date("timestamp").alias("day"))
         .agg(F.sum(money(F.col("total"))).cast("decimal(20,2)").alias("revenue"))
@@ -286,7 +304,7 @@ def running_revenue(purchases: DataFrame) -> DataFrame:
 # ---- sessions ----------------------------------------------------------------------------------
 
 def session_cart_lines(sessions: DataFrame) -> DataFrame:
-    cur = current_sessions(sessions)
+    cur = current_sessions(sessions, ["user_id", "cart_contents"])
     return cur.select("session_id", "user_id", F.explode("cart_contents").alias("product_id", "v")).select(
         "session_id", "user_id", "product_id", F.col("v.quantity").alias("quantity"), F.col("v.price").alias("price")
     )
@@ -297,7 +315,8 @@ def sessions_to_transactions(sessions: DataFrame, discount_rate: float = 0.1) ->
 
     Pure per-row work: no shuffle beyond picking each session's current row.
     """
-    cur = current_sessions(sessions).filter(F.col("conversion_status") == "converted")
+    cols = ["user_id", "end_time", "cart_contents", "conversion_status"]
+    cur = current_sessions(sessions, cols).filter(F.col("conversion_status") == "converted")
     entries = F.array_sort(F.map_entries("cart_contents"))
 
     def line_total(e):
@@ -359,7 +378,7 @@ def sessions_per_user(index: DataFrame) -> DataFrame:
 
 def shopper_purchases(shoppers: DataFrame, purchases: DataFrame) -> DataFrame:
     """Each shopper with their purchases nested, ordered by time (nulls last) then id."""
-    p = unique_purchases(purchases).filter(F.col("user_id").isNotNull())
+    p = unique_purchases(purchases, ["user_id", "timestamp", "total", "status"]).filter(F.col("user_id").isNotNull())
     nested = p.groupBy("user_id").agg(
         F.sort_array(
             F.collect_list(

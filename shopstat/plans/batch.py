@@ -41,7 +41,7 @@ def purchase_state_upsert(spark: SparkSession, base: str) -> DataFrame:
     inputs writes an identical version.
     """
     cols = ["transaction_id", "user_id", "timestamp", "total", "status"]
-    table = unique_purchases(read_table(spark, base, "purchases")).select(
+    table = unique_purchases(read_table(spark, base, "purchases"), ["user_id", "timestamp", "total", "status"]).select(
         "transaction_id", "user_id", "timestamp", money(F.col("total")).alias("total"), "status"
     )
     feed = ingest_purchase_feed(spark, base).select(*cols)

@@ -96,7 +96,8 @@ PURCHASE_FEATURES = ["subtotal", "discount", "total", "n_items", "quantity"]
 
 
 def _purchase_features(spark: SparkSession, base: str) -> DataFrame:
-    p = unique_purchases(read_table(spark, base, "purchases"))
+    p = unique_purchases(read_table(spark, base, "purchases"), ["status", "subtotal", "discount", "total"],
+                         ["quantity"])
     return p.select(
         "transaction_id", "status", "subtotal", "discount", "total",
         F.size("items").cast("double").alias("n_items"),
@@ -318,7 +319,8 @@ SESSION_FEATURES = ["duration_seconds", "n_viewed", "n_page_views", "view_second
 def forest_classification_workflow(spark: SparkSession, base: str) -> DataFrame:
     """Predict session conversion from browsing behaviour: impute, scale, add row features,
     tune a random forest by F1 with five-fold cross-validation, report hold-out confusion, F1 and AUC."""
-    cur = current_sessions(read_table(spark, base, "web_sessions"))
+    cols = ["duration_seconds", "viewed_products", "page_views", "start_time", "conversion_status"]
+    cur = current_sessions(read_table(spark, base, "web_sessions"), cols)
     data = cur.filter(F.col("conversion_status").isNotNull()).select(
         "session_id",
         F.col("duration_seconds").cast("double").alias("duration_seconds"),
@@ -376,9 +378,9 @@ SEGMENT_FEATURES = ["total_spent", "purchase_count", "session_count", "avg_durat
 def shopper_segmentation(spark: SparkSession, base: str, k: int = 4, ks=range(2, 9)) -> DataFrame:
     """Segment shoppers by spend and activity: impute, scale, elbow curve, k-means and three cluster indices."""
     shoppers = read_table(spark, base, "shoppers").select("user_id").dropDuplicates(["user_id"])
-    spend = unique_purchases(read_table(spark, base, "purchases")).filter(F.col("user_id").isNotNull()).groupBy(
+    spend = unique_purchases(read_table(spark, base, "purchases"), ["user_id", "total"]).filter(F.col("user_id").isNotNull()).groupBy(
         "user_id").agg(F.sum("total").alias("total_spent"), F.count(F.lit(1)).cast("double").alias("purchase_count"))
-    sess = current_sessions(read_table(spark, base, "web_sessions")).filter(F.col("user_id").isNotNull()).groupBy(
+    sess = current_sessions(read_table(spark, base, "web_sessions"), ["user_id", "duration_seconds"]).filter(F.col("user_id").isNotNull()).groupBy(
         "user_id").agg(F.count(F.lit(1)).cast("double").alias("session_count"),
                        F.avg("duration_seconds").alias("avg_duration"))
     feats = shoppers.join(spend, "user_id", "left").join(sess, "user_id", "left").select(

@@ -25,7 +25,8 @@ GROUP BY q.payment_method, n, q1, median, q3"""
 
 
 def box_summary(spark: SparkSession, base: str) -> DataFrame:
-    return PR.box_summary(unique_purchases(read_table(spark, base, "purchases")), "total", "payment_method")
+    return PR.box_summary(unique_purchases(read_table(spark, base, "purchases"), ["payment_method", "total"]), "total",
+                          "payment_method")
 
 
 PROBABILITIES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
@@ -33,7 +34,7 @@ PROBABILITIES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 
 def approx_purchase_total_quantiles(spark: SparkSession, base: str, accuracy: int = 10_000) -> DataFrame:
     """Greenwald-Khanna percentiles of purchase totals: rank error at most n / accuracy."""
-    p = unique_purchases(read_table(spark, base, "purchases")).filter(F.col("total").isNotNull())
+    p = unique_purchases(read_table(spark, base, "purchases"), ["total"]).filter(F.col("total").isNotNull())
     q = p.agg(F.percentile_approx("total", PROBABILITIES, accuracy).alias("q"))
     return q.select(F.posexplode("q").alias("i", "total")).select(
         F.element_at(F.array(*[F.lit(x) for x in PROBABILITIES]), F.col("i") + 1).alias("probability"), "total"
@@ -50,7 +51,7 @@ FROM p"""
 
 
 def dummy_encode(spark: SparkSession, base: str) -> DataFrame:
-    p = unique_purchases(read_table(spark, base, "purchases"))
+    p = unique_purchases(read_table(spark, base, "purchases"), ["payment_method"])
     levels = FE.learn_levels(p, "payment_method")
     return p.select("transaction_id", *FE.dummy_columns("payment_method", levels, "payment", "int", null_to_null=True))
 
@@ -66,7 +67,7 @@ FROM p"""
 
 
 def sum_contrast_encode(spark: SparkSession, base: str) -> DataFrame:
-    p = unique_purchases(read_table(spark, base, "purchases"))
+    p = unique_purchases(read_table(spark, base, "purchases"), ["status"])
     levels = FE.learn_levels(p, "status")
     return p.select("transaction_id", *FE.sum_contrast_columns("status", levels, "status", "int"))
 
@@ -79,7 +80,7 @@ FROM cur WHERE referrer IS NOT NULL GROUP BY 1 ORDER BY n DESC, value"""
 
 
 def value_counts(spark: SparkSession, base: str) -> DataFrame:
-    return PR.value_counts(current_sessions(read_table(spark, base, "web_sessions")), "referrer")
+    return PR.value_counts(current_sessions(read_table(spark, base, "web_sessions"), ["referrer"]), "referrer")
 
 
 DESCRIBE_CATEGORICAL_COLUMNS_SQL = """
