@@ -65,6 +65,7 @@ def _grow(pdf: pd.DataFrame, feats: list[str], limit: int, seed: int) -> pd.Data
     build(np.arange(len(x)), 0)
     out = pd.DataFrame(nodes, columns=["node", "feature", "split", "left", "right", "size"])
     out.insert(0, "tree", tree)
+    out["leaf_depth"] = [average_path(n) if f < 0 else 0.0 for f, n in zip(out.feature, out["size"])]
     return out
 
 
@@ -79,8 +80,8 @@ def fit(df: DataFrame, key: Column, features: Sequence[str], n_trees: int = 100,
     share = min(1.0, 1.5 * size / max(n, 1) + 1e-9) if n > 4 * size else 1.0
     draws = F.transform(
         F.sequence(F.lit(0), F.lit(n_trees - 1)),
-        lambda t: F.struct(t.alias("tree"), (F.conv(F.substring(F.md5(F.concat_ws(":", F.lit(seed), t.cast("string"),
-                           F.col("_key"))), 1, 8), 16, 10).cast("bigint") / F.lit(float(2 ** 32))).alias("u")),
+        lambda t: F.struct(t.alias("tree"), (F.pmod(F.xxhash64(F.lit(seed), t, F.col("_key")), F.lit(1 << 40))
+                                             .cast("double") / float(1 << 40)).alias("u")),
     )
     picked = data.select("*", F.explode(F.filter(draws, lambda d: d["u"] < F.lit(share))).alias("_d")).select(
         F.col("_d.tree").alias("_tree"), F.col("_d.u").alias("_u"), *feats
@@ -90,7 +91,7 @@ def fit(df: DataFrame, key: Column, features: Sequence[str], n_trees: int = 100,
     limit = int(math.ceil(math.log2(max(size, 2))))
     nodes = sample.groupBy("_tree").applyInPandas(
         lambda pdf: _grow(pdf, feats, limit, seed),
-        "tree INT, node INT, feature INT, split DOUBLE, left INT, right INT, size BIGINT",
+        "tree INT, node INT, feature INT, split DOUBLE, left INT, right INT, size BIGINT, leaf_depth DOUBLE",
     ).toPandas()
     if len(nodes) > n_trees * (2 * size):
         raise ValueError("forest exceeds its size bound")
@@ -114,7 +115,7 @@ def _score_batches(batches, forest):
                 leaf = feat < 0
                 done = active & leaf
                 if done.any():
-                    total[done] += depth[done] + np.array([average_path(s) for s in t[node[done], 6]])
+                    total[done] += depth[done] + t[node[done], 7]
                 active &= ~leaf
                 if not active.any():
                     break

@@ -211,14 +211,28 @@ def lasso_lambda_max(m: Moments, terms: Sequence[str], y: str) -> float:
     return float(np.max(np.abs(zy)))
 
 
+def _kkt_ok(zz, zy, b, lam, tol=1e-10) -> bool:
+    grad = zy - zz @ b
+    active = b != 0
+    scale = max(1.0, lam)
+    if np.any(np.abs(grad[~active]) > lam + tol * scale):
+        return False
+    return bool(np.all(np.abs(grad[active] - lam * np.sign(b[active])) <= tol * scale))
+
+
 def lasso(zz: np.ndarray, zy: np.ndarray, lam: float, start: np.ndarray | None = None,
-          tol: float = 1e-13, max_sweeps: int = 100000) -> np.ndarray:
-    """Coordinate descent for RSS/(2n) + lam |b|_1 given Z'Z/n and Z'y/n (covariance updates)."""
+          tol: float = 1e-9, max_sweeps: int = 100000) -> np.ndarray:
+    """Minimiser of RSS/(2n) + lam |b|_1 given Z'Z/n and Z'y/n.
+
+    Coordinate descent (covariance updates) finds the active set and signs;
+    the solution is then finished exactly by solving the optimality equations
+    on that set, kept only if it satisfies every optimality condition.
+    """
     p = len(zy)
     b = np.zeros(p) if start is None else start.copy()
     diag = np.diag(zz).copy()
     grad = zy - zz @ b
-    for _ in range(max_sweeps):
+    for sweep in range(max_sweeps):
         biggest = 0.0
         for j in range(p):
             old = b[j]
@@ -231,7 +245,28 @@ def lasso(zz: np.ndarray, zy: np.ndarray, lam: float, start: np.ndarray | None =
                 biggest = max(biggest, abs(d))
         if biggest < tol:
             break
-    return b
+        if sweep % 20 == 19:
+            exact = _active_solution(zz, zy, b, lam)
+            if exact is not None:
+                return exact
+    exact = _active_solution(zz, zy, b, lam)
+    return exact if exact is not None else b
+
+
+def _active_solution(zz, zy, b, lam):
+    active = np.abs(b) > 0
+    if not active.any():
+        return b if _kkt_ok(zz, zy, b, lam) else None
+    signs = np.sign(b[active])
+    try:
+        sol = np.linalg.solve(zz[np.ix_(active, active)], zy[active] - lam * signs)
+    except np.linalg.LinAlgError:
+        return None
+    if np.any(np.sign(sol) != signs):
+        return None
+    out = np.zeros_like(b)
+    out[active] = sol
+    return out if _kkt_ok(zz, zy, out, lam) else None
 
 
 def lasso_grid(lam_max: float, count: int = 100, ratio: float = 1e-3) -> np.ndarray:

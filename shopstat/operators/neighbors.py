@@ -1,6 +1,8 @@
 """Exact k-nearest-neighbour join without comparing every pair.
 
-Training rows are placed in a grid of equal cells over their feature range.
+Training rows are placed in a grid whose cell edges are approximate
+quantiles of each feature, so cells hold similar numbers of rows even when
+the data crowd around a centre.
 Each query row first searches the block of cells within ``r`` of its own. The
 k best candidates are final when the k-th distance is below the distance from
 the query to the nearest block face that still has training cells beyond it;
@@ -17,10 +19,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopstat.workspace import solid
 
-def _cell(x, lo: float, width: float, cells: int):
-    idx = F.floor((x - F.lit(lo)) / F.lit(width)).cast("long")
-    return F.least(F.greatest(idx, F.lit(0)), F.lit(cells - 1))
+
+def _cell(x, edges: list[float]):
+    """0-based index of the cell holding x, given inner cell edges (values past the ends go to the end cells)."""
+    expr = F.lit(0)
+    for e in edges:
+        expr = expr + (x >= F.lit(e)).cast("int")
+    return expr.cast("long")
 
 
 def knn_join(train: DataFrame, queries: DataFrame, features: Sequence[str], k: int,
@@ -29,29 +36,31 @@ def knn_join(train: DataFrame, queries: DataFrame, features: Sequence[str], k: i
     """The k nearest training rows of each query row: (query_key..., rank, payload..., dist2)."""
     features, train_key, query_key, payload = list(features), list(train_key), list(query_key), list(payload)
     d = len(features)
-    spark = train.sparkSession
-    stats = train.agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.min(f).cast("double").alias(f"lo_{f}") for f in features],
-        *[F.max(f).cast("double").alias(f"hi_{f}") for f in features],
-    ).collect()[0]
-    n = stats["n"]
+    n = train.count()
     if n == 0:
         raise ValueError("no training rows")
     per_cell = per_cell or max(2 * k, 8)
     cells = max(1, int((n / per_cell) ** (1.0 / d)))
-    lo = {f: stats[f"lo_{f}"] for f in features}
-    width = {f: ((stats[f"hi_{f}"] - lo[f]) / cells) or 1.0 for f in features}
+    probs = [i / cells for i in range(1, cells)]
+    quantiles = train.select(*[F.col(f).cast("double").alias(f) for f in features]).stat.approxQuantile(
+        features, probs, 1.0 / (4 * cells)) if probs else [[] for _ in features]
+    edges = {f: sorted(set(q)) for f, q in zip(features, quantiles)}
+    count = {f: len(edges[f]) + 1 for f in features}
+
+    def edge(f, i):
+        """Lower edge of cell i (i >= 1) of feature f."""
+        arr = F.array(*[F.lit(float(e)) for e in edges[f]])
+        return F.element_at(arr, i.cast("int"))
 
     tr = train.select(
         *[F.col(c).alias(f"t_{c}") for c in train_key], *[F.col(c).alias(f"t_{c}") for c in payload],
         *[F.col(f).cast("double").alias(f"tx_{f}") for f in features],
-        *[_cell(F.col(f).cast("double"), lo[f], width[f], cells).alias(f"c{i}") for i, f in enumerate(features)],
+        *[_cell(F.col(f).cast("double"), edges[f]).alias(f"c{i}") for i, f in enumerate(features)],
     )
     pending = queries.select(
         *[F.col(c).alias(f"q_{c}") for c in query_key],
         *[F.col(f).cast("double").alias(f"qx_{f}") for f in features],
-        *[_cell(F.col(f).cast("double"), lo[f], width[f], cells).alias(f"qc{i}") for i, f in enumerate(features)],
+        *[_cell(F.col(f).cast("double"), edges[f]).alias(f"qc{i}") for i, f in enumerate(features)],
     )
     want = min(k, n)
     done = []
@@ -61,7 +70,7 @@ def knn_join(train: DataFrame, queries: DataFrame, features: Sequence[str], k: i
         expanded = pending
         for i in range(d):
             qc = F.col(f"qc{i}")
-            span = F.sequence(F.greatest(qc - r, F.lit(0)), F.least(qc + r, F.lit(cells - 1)))
+            span = F.sequence(F.greatest(qc - r, F.lit(0)), F.least(qc + r, F.lit(count[features[i]] - 1)))
             expanded = expanded.withColumn(f"c{i}", F.explode(span))
         cand = expanded.join(tr, [f"c{i}" for i in range(d)])
         dist2 = sum((F.col(f"qx_{f}") - F.col(f"tx_{f}")) ** 2 for f in features)
@@ -71,19 +80,20 @@ def knn_join(train: DataFrame, queries: DataFrame, features: Sequence[str], k: i
         # distance from the query to the nearest face of its block that still has grid cells beyond it
         faces = []
         for i, f in enumerate(features):
-            left_edge = F.lit(lo[f]) + (F.col(f"qc{i}") - r) * F.lit(width[f])
-            right_edge = F.lit(lo[f]) + (F.col(f"qc{i}") + r + 1) * F.lit(width[f])
+            qc = F.col(f"qc{i}")
             inf = F.lit(math.inf)
-            faces.append(F.when(F.col(f"qc{i}") - r <= 0, inf).otherwise(F.col(f"qx_{f}") - left_edge))
-            faces.append(F.when(F.col(f"qc{i}") + r >= cells - 1, inf).otherwise(right_edge - F.col(f"qx_{f}")))
+            # the block spans cells qc - r .. qc + r; its faces are the lower edge of cell qc - r
+            # and the lower edge of cell qc + r + 1
+            faces.append(F.when(qc - r <= 0, inf).otherwise(F.col(f"qx_{f}") - edge(f, qc - r)))
+            faces.append(F.when(qc + r >= count[f] - 1, inf).otherwise(edge(f, qc + r + 1) - F.col(f"qx_{f}")))
         reach = F.least(*faces)
-        top = top.checkpoint()
+        top = solid(top)
         summary = top.groupBy(*qk).agg(F.count(F.lit(1)).alias("_found"), F.max("dist2").alias("_dk"),
                                        F.first(reach).alias("_reach"))
         final_keys = summary.filter((F.col("_found") >= want) & (F.col("_dk") < F.col("_reach") ** 2)).select(*qk)
-        final_keys = final_keys.checkpoint()
+        final_keys = solid(final_keys)
         done.append(top.join(final_keys, qk, "left_semi"))
-        pending = pending.join(final_keys, qk, "left_anti").checkpoint()
+        pending = solid(pending.join(final_keys, qk, "left_anti"))
         if pending.isEmpty():
             break
         r *= 2

@@ -8,8 +8,11 @@ re-aimed as the tables behind them.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
+import pandas as pd
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -91,32 +94,53 @@ def missing_profile(df: DataFrame, table_name: str) -> DataFrame:
     ).withColumnRenamed("share", "missing_share")
 
 
+def _masked_products(batches, cols, shift):
+    import numpy as np
+
+    p = len(cols)
+    for pdf in batches:
+        x = pdf[cols].to_numpy(dtype=float) - shift
+        m = ~np.isnan(x)
+        x0 = np.where(m, x, 0.0)
+        mf = m.astype(float)
+        parts = [x0.T @ x0, x0.T @ mf, (x0 * x0).T @ mf, mf.T @ mf]
+        yield pd.DataFrame({"v": [np.concatenate([q.ravel() for q in parts]).tolist()]}) if len(x) else \
+            pd.DataFrame({"v": [np.zeros(4 * p * p).tolist()]})
+
+
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Pearson correlation of every ordered pair on pairwise-complete rows, in one aggregation."""
+    """Pearson correlation of every ordered pair on pairwise-complete rows.
+
+    Each task reduces its rows to four small matrices (cross-products of the
+    zero-filled, mean-shifted columns, and the same weighted by the other
+    column's presence); MLlib's ``Summarizer`` adds them up. Only these
+    p x p matrices leave the executors, whatever the row count.
+    """
+    import numpy as np
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.ml.stat import Summarizer
+
+    from shopstat.session import ship_package
+
     cols = list(cols)
+    p = len(cols)
     clean = df.select(*[F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double")).alias(c) for c in cols])
-    aggs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            aggs.append(F.count_if(both).alias(f"n|{a}|{b}"))
-            aggs.append(F.corr(F.when(both, F.col(a)), F.when(both, F.col(b))).alias(f"r|{a}|{b}"))
-            aggs.append(F.stddev_pop(F.when(both, F.col(a))).alias(f"sa|{a}|{b}"))
-            aggs.append(F.stddev_pop(F.when(both, F.col(b))).alias(f"sb|{a}|{b}"))
-    row = clean.agg(*aggs).collect()[0]
+    means = clean.agg(*[F.avg(c).alias(c) for c in cols]).collect()[0]
+    shift = np.array([means[c] if means[c] is not None else 0.0 for c in cols])
+    ship_package(df.sparkSession)
+    parts = clean.mapInPandas(lambda it: _masked_products(it, cols, shift), "v ARRAY<DOUBLE>")
+    total = parts.select(array_to_vector("v").alias("v")).agg(Summarizer.sum(F.col("v")).alias("s")).collect()[0]["s"]
+    xx, xm, x2m, mm = np.asarray(total.toArray()).reshape(4, p, p)
     out = []
     for i, a in enumerate(cols):
-        for b in cols[i:]:
-            n = row[f"n|{a}|{b}"]
-            sa, sb = row[f"sa|{a}|{b}"], row[f"sb|{a}|{b}"]
-            r = row[f"r|{a}|{b}"]
-            if n < 2 or not sa or not sb or r is None:
-                r = None
-            elif a == b:
-                r = 1.0
-            out.append((a, b, int(n), r))
-            if a != b:
-                out.append((b, a, int(n), r))
+        for j, b in enumerate(cols):
+            n = mm[i, j]
+            sa, sb, saa, sbb, sab = xm[i, j], xm[j, i], x2m[i, j], x2m[j, i], xx[i, j]
+            va, vb = n * saa - sa * sa, n * sbb - sb * sb
+            r = None
+            if n >= 2 and va > 1e-12 * max(1.0, n * saa) and vb > 1e-12 * max(1.0, n * sbb):
+                r = 1.0 if i == j else float(max(-1.0, min(1.0, (n * sab - sa * sb) / math.sqrt(va * vb))))
+            out.append((a, b, int(round(n)), r))
     return df.sparkSession.createDataFrame(out, "col_a STRING, col_b STRING, n BIGINT, correlation DOUBLE")
 
 

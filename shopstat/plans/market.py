@@ -21,6 +21,7 @@ from shopstat.operators import profile as PR
 from shopstat.operators.neighbors import knn_join, knn_vote
 from shopstat.operators.relational import lag_ordered, once_per_key, rows_at_positions
 from shopstat.sources.tables import read_table
+from shopstat.workspace import solid
 
 CUTOFF = dt.date(2025, 1, 1)
 LAGS = ["lag1", "lag2", "lag3", "lag4", "lag5"]
@@ -132,6 +133,8 @@ def gaussian_naive_bayes(spark: SparkSession, base: str) -> DataFrame:
 
 def _knn(spark: SparkSession, base: str, features, ks) -> DataFrame:
     train, test = model_rows(spark, base)
+    train = solid(train.select(*KEY, *features, "direction"))
+    test = solid(test.select(*KEY, *features))
     nn = knn_join(train, test, features, max(ks), KEY, KEY, payload=["direction"])
     return knn_vote(nn, KEY, "nn_direction", ks)
 

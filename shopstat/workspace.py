@@ -122,3 +122,16 @@ def read_current(spark: SparkSession, table_dir: str, schema=None, fmt: str = "p
 
 def mark_done(spark: SparkSession, path: str, note: str = "") -> None:
     write_text_file_atomic(spark, path, note)
+
+
+def solid(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df`` to the reliable checkpoint folder, computing it only once.
+
+    The plan is persisted first so that writing the checkpoint reads the
+    cached partitions instead of running the plan a second time; the cache is
+    released once the checkpoint is written. The result has a short lineage.
+    """
+    df.persist()
+    out = df.checkpoint(eager=True)
+    df.unpersist()
+    return out
