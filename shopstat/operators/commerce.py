@@ -62,13 +62,15 @@ def latest_carts(carts: DataFrame) -> DataFrame:
 ITEM_FIELDS = ["product_id", "quantity", "unit_price", "subtotal"]
 
 
-def transaction_lines(purchases: DataFrame, item_fields: Sequence[str] = ITEM_FIELDS) -> DataFrame:
+def transaction_lines(purchases: DataFrame, item_fields: Sequence[str] = ITEM_FIELDS,
+                      cols: Sequence[str] = ("user_id", "timestamp")) -> DataFrame:
     """One row per purchased line, with its 0-based position in the basket."""
-    p = unique_purchases(purchases, ["user_id", "timestamp"], item_fields)
+    cols = list(cols)
+    p = unique_purchases(purchases, cols, item_fields)
     return p.select(
-        "transaction_id", "user_id", "timestamp", F.posexplode("items").alias("line_no", "item")
+        "transaction_id", *cols, F.posexplode("items").alias("line_no", "item")
     ).select(
-        "transaction_id", "user_id", "timestamp", F.col("line_no").cast("int").alias("line_no"),
+        "transaction_id", *cols, F.col("line_no").cast("int").alias("line_no"),
         *[F.col(f"item.{f}").alias(f) for f in item_fields],
     )
 
@@ -76,7 +78,7 @@ def transaction_lines(purchases: DataFrame, item_fields: Sequence[str] = ITEM_FI
 # ---- sellers and revenue ------------------------------------------------------------------------
 
 def top_selling_products(purchases: DataFrame, k: int = 5) -> DataFrame:
-    lines = transaction_lines(purchases, ["product_id", "quantity"])
+    lines = transaction_lines(purchases, ["product_id", "quantity"], cols=())
     lines = lines.filter(F.col("product_id").isNotNull() & F.col("quantity").isNotNull())
     sold = lines.groupBy("product_id").agg(F.sum("quantity").alias("total_sold"))
     return top_k(sold, [F.desc("total_sold"), F.asc("product_id")], k)
@@ -89,7 +91,7 @@ def revenue_by_category(purchases: DataFrame, products: DataFrame) -> DataFrame:
     however many lines a popular product has), then joined to the catalogue.
     """
     per_product = (
-        transaction_lines(purchases, ["product_id", "subtotal"])
+        transaction_lines(purchases, ["product_id", "subtotal"], cols=())
         .filter(F.col("product_id").isNotNull())
         .groupBy("product_id")
         .agg(F.sum(money(F.col("subtotal"))).alias("revenue"))

@@ -21,6 +21,9 @@ from pyspark.sql import types as T
 from shopstat.session import ship_package
 
 
+BROADCAST_ROWS = 1_000_000
+
+
 def _local_ranks(batches, keys):
     """Within a sorted partition: rows before each value of the same group (rows arrive in sort order)."""
     carry = None
@@ -67,7 +70,9 @@ def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], by: Seque
     located = wanted.join(part, keys)
     located = located.filter((F.col("_rank") >= F.col("_off")) & (F.col("_rank") < F.col("_off") + F.col("_tot")))
     located = located.select(*by, "prob", "_rank", "_pid", "_off")
-    hits = ranked.join(F.broadcast(located), by + ["_pid"]).filter(
+    # one row per group, probability and neighbouring rank: broadcast only while that stays small
+    small = located.count() <= BROADCAST_ROWS
+    hits = ranked.join(F.broadcast(located) if small else located, by + ["_pid"]).filter(
         (F.col("_rank") >= F.col("_off") + F.col("_before"))
         & (F.col("_rank") < F.col("_off") + F.col("_before") + F.col("_cnt"))
     ).select(*by, "prob", "_rank", "_v")

@@ -1,38 +1,52 @@
 """Relational building blocks shared by the shop jobs.
 
-All of them are plain DataFrame plans: a de-duplication is one hash shuffle on
-its key, a latest-version pick is one aggregation with ``max_by``, a top-k is a
-``TakeOrderedAndProject`` with an explicit tie-break.
+All of them are plain DataFrame plans: a de-duplication of identical copies is a
+hash aggregation, a latest-version pick is one shuffle on its key and a window,
+a top-k is a ``TakeOrderedAndProject`` with an explicit tie-break.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _has_map(dt) -> bool:
+    if isinstance(dt, T.MapType):
+        return True
+    if isinstance(dt, T.StructType):
+        return any(_has_map(f.dataType) for f in dt.fields)
+    if isinstance(dt, T.ArrayType):
+        return _has_map(dt.elementType)
+    return False
 
 
 def once_per_key(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
-    """Keep one row per key value, for tables whose repeated keys are identical copies."""
+    """Keep one row per key value, for tables whose repeated keys are identical copies.
+
+    Identical copies are whole-row duplicates, so the plan is a hash
+    aggregation on the full row (partial aggregation drops copies before the
+    shuffle, and no sort is needed). Rows holding a map, which cannot be a
+    grouping key, take one row per key through a window instead.
+    """
     keys = [key] if isinstance(key, str) else list(key)
-    return df.dropDuplicates(keys)
+    if any(_has_map(f.dataType) for f in df.schema.fields):
+        return latest_per_key(df, keys, keys)
+    return df.dropDuplicates()
 
 
-def latest_per_key(df: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order`` tuple.
 
-    A single aggregation keyed on ``key`` (partial aggregation on the map side),
-    so a key is never gathered as a list and the plan has one shuffle.
+    One hash shuffle on the key and a sort within each partition; no map-side
+    sort, and a key's rows are only ever compared with each other.
     """
-    cols = df.columns
-    packed = F.struct(*[F.col(c) for c in cols])
-    rank = F.struct(*[F.col(c) for c in order])
-    return (
-        df.groupBy(key)
-        .agg(F.max_by(packed, rank).alias("_row"))
-        .select(*[F.col(f"_row.{c}").alias(c) for c in cols])
-    )
+    keys = [key] if isinstance(key, str) else list(key)
+    w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order])
+    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
 def upsert_by_key(current: DataFrame | None, updates: DataFrame, key: str, seq: Sequence[str]) -> DataFrame:
@@ -47,12 +61,7 @@ def upsert_by_key(current: DataFrame | None, updates: DataFrame, key: str, seq:
     if current is not None:
         cur = current.select(*cols).withColumn("_src", F.lit(0))
         upd = cur.unionByName(upd)
-    rank = F.struct(F.col("_src"), *[F.col(c) for c in seq])
-    return (
-        upd.groupBy(key)
-        .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), rank).alias("_row"))
-        .select(*[F.col(f"_row.{c}").alias(c) for c in cols])
-    )
+    return latest_per_key(upd, key, ["_src", *seq]).drop("_src")
 
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:

@@ -92,7 +92,8 @@ f AS (SELECT column_name, value, count(*) AS n FROM v WHERE value IS NOT NULL GR
 c AS (SELECT * FROM (VALUES ('conversion_status'), ('referrer'), ('browser')) t(column_name)),
 s AS (SELECT column_name, sum(n) AS count, count(*) AS "unique", arg_min(value, (-n, value)) AS top,
              max(n) AS freq FROM f GROUP BY 1)
-SELECT c.column_name, coalesce(s.count, 0) AS count, coalesce(s."unique", 0) AS "unique", s.top, s.freq
+SELECT c.column_name, CAST(coalesce(s.count, 0) AS BIGINT) AS count, CAST(coalesce(s."unique", 0) AS BIGINT) AS "unique",
+       s.top, s.freq
 FROM c LEFT JOIN s USING (column_name)"""
 
 
