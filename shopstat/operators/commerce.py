@@ -403,3 +403,59 @@ def shopper_purchases(shoppers: DataFrame, purchases: DataFrame) -> DataFrame:
         F.coalesce(purchases_col, empty).alias("purchases"),
     )
 
+
+
+# ---- catalogue -----------------------------------------------------------------------------------
+
+def category_margin_revenue(purchases: DataFrame, products: DataFrame, categories: DataFrame) -> DataFrame:
+    """Per category: revenue (line subtotals before discount) and the margin it carries.
+
+    Margin is each line's subtotal times the profit margin of its product's
+    subcategory. Lines are summed per product before any join; the
+    subcategory table (a few rows per category) is broadcast.
+    """
+    per_product = (
+        transaction_lines(purchases, ["product_id", "subtotal"], cols=())
+        .filter(F.col("product_id").isNotNull())
+        .groupBy("product_id")
+        .agg(F.sum(money(F.col("subtotal"))).alias("revenue"))
+    )
+    catalogue = once_per_key(
+        products.select("product_id", "category_id", "subcategory_id").filter(F.col("category_id").isNotNull()),
+        "product_id",
+    )
+    subs = categories.select(F.inline("subcategories")).select(
+        "subcategory_id", F.col("profit_margin").cast("decimal(10,4)").alias("margin")
+    )
+    joined = per_product.join(catalogue, "product_id").join(F.broadcast(subs), "subcategory_id", "left")
+    return joined.groupBy("category_id").agg(
+        F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
+        F.round(F.sum(F.col("revenue") * F.col("margin")), 2).cast("decimal(20,2)").alias("margin_amount"),
+        F.count_if(F.col("margin").isNull()).alias("products_without_margin"),
+    ).orderBy(F.desc("revenue"), "category_id")
+
+
+def price_changes(products: DataFrame) -> DataFrame:
+    """Each product's dated prices in date order, with the previous price and the relative change.
+
+    The history is an array inside the product row, so ordering and the
+    previous entry are array functions: no shuffle and no window.
+    """
+    def order(a, b):
+        return (F.when(a["date"] < b["date"], -1).when(a["date"] > b["date"], 1)
+                .when(a["price"] < b["price"], -1).when(a["price"] > b["price"], 1).otherwise(0))
+
+    hist = products.select(
+        "product_id", F.array_sort(F.filter("price_history", lambda e: e["date"].isNotNull()), order).alias("h")
+    )
+    with_prev = hist.select(
+        "product_id",
+        F.transform("h", lambda e, i: F.struct(
+            e["date"].alias("date"), e["price"].alias("price"),
+            F.when(i > 0, F.element_at("h", i)["price"]).alias("previous_price"),
+        )).alias("h"),
+    )
+    out = with_prev.select("product_id", F.inline("h"))
+    return out.withColumn(
+        "change", F.when(F.col("previous_price") != 0, F.col("price") / F.col("previous_price") - 1)
+    )

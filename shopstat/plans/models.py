@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, Transformer
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
@@ -17,7 +18,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstat.functions.columns import TWO_PI, hash_unit
+from shopstat.functions.columns import TWO_PI, fold_of, hash_unit
 from shopstat.operators import classify as CL
 from shopstat.operators import cluster as CLU
 from shopstat.operators import features as FE
@@ -25,9 +26,9 @@ from shopstat.operators import iforest as IF
 from shopstat.operators import text as TX
 from shopstat.operators.commerce import current_sessions, unique_purchases
 from shopstat.operators.quantiles import exact_quantiles
-from shopstat.operators.relational import lag_ordered
 from shopstat.plans.players import PREDICTORS, Y, design
 from shopstat.sources.tables import read_table
+from shopstat.workspace import solid
 
 SEED = 42
 
@@ -148,36 +149,59 @@ def tfidf_vectors(spark: SparkSession, base: str) -> DataFrame:
     return TX.tfidf(read_table(spark, base, "documents"), "doc_id", "text", max_features=500)
 
 
-def text_classification_workflow(spark: SparkSession, base: str, cs=(0.01, 0.1, 1.0, 10.0, 100.0)) -> DataFrame:
-    """TF-IDF (vocabulary and idf fitted inside each training fold) and logistic regression of quality,
-    with C tuned by five-fold F1 of the positive class; scored on a hash hold-out."""
-    docs = read_table(spark, base, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    labelled = docs.join(read_table(spark, base, "labels").select("doc_id", "quality"), "doc_id").select(
-        "doc_id", "text", F.col("quality").cast("double").alias("label")
-    ).filter(F.col("label").isNotNull()).withColumn("_test", hash_unit(F.col("doc_id"), SEED) < 0.3)
-    train = labelled.filter(~F.col("_test")).cache()
-    test = labelled.filter(F.col("_test"))
-    n = train.count()
-    lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=200, standardization=False)
-    pipe = Pipeline(stages=[
+def _text_features() -> Pipeline:
+    return Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="tokens", pattern=TX.TOKEN_PATTERN, gaps=False, toLowercase=True),
         StopWordsRemover(inputCol="tokens", outputCol="terms"),
         CountVectorizer(inputCol="terms", outputCol="tf", vocabSize=500),
         IDF(inputCol="tf", outputCol="tfidf"),
         Normalizer(inputCol="tfidf", outputCol="features", p=2.0),
-        lr,
     ])
-    grid = ParamGridBuilder().addGrid(lr.regParam, [1.0 / (c * max(n, 1)) for c in cs]).build()
+
+
+def text_classification_workflow(spark: SparkSession, base: str, cs=(0.01, 0.1, 1.0, 10.0, 100.0),
+                                 folds: int = 5) -> DataFrame:
+    """TF-IDF features and logistic regression of the quality label, C tuned by five-fold F1.
+
+    The vocabulary and idf are fitted on each fold's training part only, once
+    per fold; every C is then fitted on the same features. Folds and the
+    hold-out come from key hashes, so they do not depend on partitioning.
+    """
+    docs = read_table(spark, base, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    labelled = docs.join(read_table(spark, base, "labels").select("doc_id", "quality"), "doc_id").select(
+        "doc_id", "text", F.col("quality").cast("double").alias("label")
+    ).filter(F.col("label").isNotNull()).withColumn("_test", hash_unit(F.col("doc_id"), SEED) < 0.3)
+    train = labelled.filter(~F.col("_test")).withColumn("fold", fold_of(F.col("doc_id"), SEED + 1, folds))
+    train = solid(train)
+    test = labelled.filter(F.col("_test"))
     f1 = MulticlassClassificationEvaluator(labelCol="label", metricName="fMeasureByLabel", metricLabel=1.0)
-    cv = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=f1, numFolds=5, seed=SEED, parallelism=4)
-    model = cv.fit(train)
-    rows = [(f"cv_f1_C={c}", float(v)) for c, v in zip(cs, model.avgMetrics)]
-    best = max(range(len(cs)), key=lambda i: model.avgMetrics[i])
-    pred = model.bestModel.transform(test)
-    rows += [("best_C", float(cs[best])), ("test_f1", f1.evaluate(pred)),
+    prepared = []
+    for f in range(folds):
+        fit_part, held = train.filter(F.col("fold") != f), train.filter(F.col("fold") == f)
+        feats = _text_features().fit(fit_part)
+        fit_x = solid(feats.transform(fit_part).select("features", "label"))
+        held_x = solid(feats.transform(held).select("features", "label"))
+        prepared.append((fit_x, held_x, fit_x.count()))
+
+    def score(task):
+        (fit_x, held_x, n_fit), c = task
+        lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, standardization=False,
+                                regParam=1.0 / (c * max(n_fit, 1)))
+        return c, f1.evaluate(lr.fit(fit_x).transform(held_x))
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        results = list(pool.map(score, [(p, c) for p in prepared for c in cs]))
+    mean = {c: sum(v for cc, v in results if cc == c) / folds for c in cs}
+    best = max(cs, key=lambda c: (mean[c], -c))
+    n = train.count()
+    feats = _text_features().fit(train)
+    final = LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, standardization=False,
+                               regParam=1.0 / (best * max(n, 1))).fit(feats.transform(train))
+    pred = final.transform(feats.transform(test))
+    rows = [(f"cv_f1_C={c}", float(mean[c])) for c in cs]
+    rows += [("best_C", float(best)), ("test_f1", f1.evaluate(pred)),
              ("test_accuracy", MulticlassClassificationEvaluator(labelCol="label", metricName="accuracy").evaluate(pred)),
              ("n_train", float(n)), ("n_test", float(test.count()))]
-    train.unpersist()
     return _rows(spark, rows, "metric STRING, value DOUBLE")
 
 
@@ -259,10 +283,12 @@ def demand_forecast(spark: SparkSession, base: str) -> DataFrame:
     """One-step forecast of hourly sessions from time-of-day features and the previous hour's count.
 
     Boosted trees tuned by mean absolute error over contiguous folds of the
-    training hours (no shuffling across time); the last 20% of hours are the test.
+    training hours (three blocks, no shuffling across time); the last 20% of hours are the test.
     """
-    hours = hourly_session_counts(spark, base).withColumn("_series", F.lit(0))
-    hours = lag_ordered(hours, ["_series"], ["hour"], "count", "prev_count").filter(F.col("prev_count").isNotNull())
+    counts = solid(hourly_session_counts(spark, base))
+    # the hour grid has no gaps, so the previous hour's count is an equi-join on the hour one hour earlier
+    prev = counts.select(F.timestamp_add("HOUR", F.lit(1), F.col("hour")).alias("hour"), F.col("count").alias("prev_count"))
+    hours = counts.join(prev, "hour")
     h = F.hour("hour") + F.minute("hour") / 60.0
     hours = hours.withColumn("hour_sin", F.sin(F.lit(TWO_PI) * h / 24)).withColumn("hour_cos", F.cos(F.lit(TWO_PI) * h / 24))
     cut = exact_quantiles(hours.select(F.unix_micros(F.col("hour").cast("timestamp")).cast("double").alias("t")),
@@ -272,15 +298,15 @@ def demand_forecast(spark: SparkSession, base: str) -> DataFrame:
     test = hours.filter(F.col("_t") > cut)
     lo_hi = train.agg(F.min("_t"), F.max("_t")).collect()[0]
     span = (lo_hi[1] - lo_hi[0]) or 1.0
-    fold = F.least(F.greatest(F.floor((F.col("_t") - lo_hi[0]) / span * 5), F.lit(0)), F.lit(4)).cast("int")
+    fold = F.least(F.greatest(F.floor((F.col("_t") - lo_hi[0]) / span * 3), F.lit(0)), F.lit(2)).cast("int")
     train = train.withColumn("fold", fold).checkpoint()
     feats = ["hour_sin", "hour_cos", "weekend", "prev_count"]
     asm = VectorAssembler(inputCols=feats, outputCol="features")
     gbt = GBTRegressor(featuresCol="features", labelCol="count", seed=SEED)
-    grid = ParamGridBuilder().addGrid(gbt.maxDepth, [2, 4]).addGrid(gbt.maxIter, [20, 50]).build()
+    grid = ParamGridBuilder().addGrid(gbt.maxDepth, [2, 4]).addGrid(gbt.maxIter, [15]).build()
     mae = RegressionEvaluator(labelCol="count", predictionCol="prediction", metricName="mae")
     cv = CrossValidator(estimator=Pipeline(stages=[asm, gbt]), estimatorParamMaps=grid, evaluator=mae,
-                        foldCol="fold", numFolds=5, parallelism=4)
+                        foldCol="fold", numFolds=3, parallelism=4)
     model = cv.fit(train)
     pred = model.bestModel.transform(test)
     err = F.col("prediction") - F.col("count")
@@ -299,7 +325,7 @@ def demand_forecast(spark: SparkSession, base: str) -> DataFrame:
 
 # ---- boosted trees over player records -------------------------------------------------------------
 
-def boosted_tree_regression(spark: SparkSession, base: str, trees: int = 100, rate: float = 0.1,
+def boosted_tree_regression(spark: SparkSession, base: str, trees: int = 50, rate: float = 0.1,
                             depth: int = 3) -> DataFrame:
     """Gradient-boosted regression trees (squared loss) of salary; held-out rows by key hash."""
     d = design(read_table(spark, base, "player_stats"))
@@ -318,7 +344,7 @@ SESSION_FEATURES = ["duration_seconds", "n_viewed", "n_page_views", "view_second
 
 def forest_classification_workflow(spark: SparkSession, base: str) -> DataFrame:
     """Predict session conversion from browsing behaviour: impute, scale, add row features,
-    tune a random forest by F1 with five-fold cross-validation, report hold-out confusion, F1 and AUC."""
+    tune a random forest by F1 with three-fold cross-validation, report hold-out confusion, F1 and AUC."""
     cols = ["duration_seconds", "viewed_products", "page_views", "start_time", "conversion_status"]
     cur = current_sessions(read_table(spark, base, "web_sessions"), cols)
     data = cur.filter(F.col("conversion_status").isNotNull()).select(
@@ -344,7 +370,7 @@ def forest_classification_workflow(spark: SparkSession, base: str) -> DataFrame:
     ])
     grid = ParamGridBuilder().addGrid(rf.numTrees, [20, 50]).addGrid(rf.maxDepth, [4, 6]).build()
     f1 = MulticlassClassificationEvaluator(labelCol="label", metricName="fMeasureByLabel", metricLabel=1.0)
-    model = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=f1, numFolds=5, seed=SEED,
+    model = CrossValidator(estimator=pipe, estimatorParamMaps=grid, evaluator=f1, numFolds=3, seed=SEED,
                            parallelism=4).fit(train)
     pred = model.bestModel.transform(test).withColumn("p1", vector_to_array("probability")[1])
     pred = pred.withColumn("truth", F.col("label").cast("int").cast("string")).withColumn(

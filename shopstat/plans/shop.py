@@ -380,3 +380,41 @@ def approx_funnel_stage_users(spark: SparkSession, base: str) -> DataFrame:
 
 def sessions_to_transactions(spark: SparkSession, base: str, discount_rate: float = 0.1) -> DataFrame:
     return C.sessions_to_transactions(read_table(spark, base, "web_sessions"), discount_rate)
+
+
+# ---- catalogue ---------------------------------------------------------------------------------
+
+CATEGORY_MARGIN_REVENUE_SQL = f"""
+WITH {_P}, {_LINES},
+pr AS (SELECT item.product_id AS product_id, SUM(CAST(item.subtotal AS DECIMAL(20,2))) AS revenue
+       FROM l WHERE item.product_id IS NOT NULL GROUP BY 1),
+c AS (SELECT DISTINCT product_id, category_id, subcategory_id FROM products WHERE category_id IS NOT NULL),
+s AS (SELECT sc.subcategory_id AS subcategory_id, CAST(sc.profit_margin AS DECIMAL(10,4)) AS margin
+      FROM (SELECT unnest(subcategories) AS sc FROM categories))
+SELECT c.category_id, CAST(SUM(pr.revenue) AS DECIMAL(20,2)) AS revenue,
+       CAST(round(SUM(pr.revenue * s.margin), 2) AS DECIMAL(20,2)) AS margin_amount,
+       COUNT(*) FILTER (WHERE s.margin IS NULL) AS products_without_margin
+FROM pr JOIN c ON pr.product_id = c.product_id LEFT JOIN s ON c.subcategory_id = s.subcategory_id
+GROUP BY 1 ORDER BY revenue DESC, c.category_id"""
+
+
+def category_margin_revenue(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue per category and the margin it carries by the subcategories' profit margins."""
+    return C.category_margin_revenue(
+        read_table(spark, base, "purchases"), read_table(spark, base, "products"), read_table(spark, base, "categories")
+    )
+
+
+PRODUCT_PRICE_CHANGES_SQL = """
+WITH h AS (SELECT product_id, e.date AS date, e.price AS price
+           FROM (SELECT product_id, unnest(price_history) AS e FROM products) WHERE e.date IS NOT NULL)
+SELECT product_id, date, price,
+       lag(price) OVER (PARTITION BY product_id ORDER BY date, price) AS previous_price,
+       CASE WHEN lag(price) OVER (PARTITION BY product_id ORDER BY date, price) <> 0
+            THEN price / lag(price) OVER (PARTITION BY product_id ORDER BY date, price) - 1 END AS change
+FROM h"""
+
+
+def product_price_changes(spark: SparkSession, base: str) -> DataFrame:
+    """Every dated catalogue price in date order with the previous price and the relative change."""
+    return C.price_changes(read_table(spark, base, "products"))
