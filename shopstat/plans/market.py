@@ -222,3 +222,27 @@ def rows_by_position(spark: SparkSession, base: str) -> DataFrame:
 
 def pairwise_density(spark: SparkSession, base: str) -> DataFrame:
     return PR.pairwise_density(market_days(spark, base), ["lag1", "lag2", "volume"], "direction", 10)
+
+
+def _density_sql(cols=("lag1", "lag2", "volume"), bins: int = 10) -> str:
+    ranges = ", ".join(f"min({c}) AS lo_{c}, max({c}) AS hi_{c}" for c in cols)
+    edges = ", ".join(
+        f"CASE WHEN lo_{c} = hi_{c} THEN lo_{c} - 0.5 ELSE lo_{c} END AS a_{c}, "
+        f"CASE WHEN lo_{c} = hi_{c} THEN hi_{c} + 0.5 ELSE hi_{c} END AS b_{c}" for c in cols
+    )
+    binned = ", ".join(
+        f"CASE WHEN {c} IS NOT NULL THEN least(greatest(CAST(floor(({c} - a_{c}) / ((b_{c} - a_{c}) / {bins})) "
+        f"AS INTEGER), 0), {bins - 1}) END AS x_{c}"
+        for c in cols
+    )
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i + 1:]]
+    parts = " UNION ALL ".join(
+        f"SELECT '{a}' AS col_a, '{b}' AS col_b, direction, x_{a} AS bin_a, x_{b} AS bin_b, count(*) AS n "
+        f"FROM b WHERE x_{a} IS NOT NULL AND x_{b} IS NOT NULL GROUP BY direction, x_{a}, x_{b}"
+        for a, b in pairs
+    )
+    return (f"WITH d AS (SELECT DISTINCT * FROM market_days), r AS (SELECT {ranges} FROM d), "
+            f"e AS (SELECT {edges} FROM r), b AS (SELECT direction, {binned} FROM d, e) {parts}")
+
+
+PAIRWISE_DENSITY_SQL = _density_sql()

@@ -24,7 +24,7 @@ from shopstat.operators import linear as L
 from shopstat.operators import profile as PR
 from shopstat.operators.quantiles import exact_quantiles
 from shopstat.session import ship_package
-from shopstat.sources.tables import read_table
+from shopstat.sources.tables import read_table, schema_of
 
 COUNTS = [
     "at_bat", "hits", "home_runs", "runs", "rbi", "walks", "years", "c_at_bat", "c_hits",
@@ -646,3 +646,42 @@ DESCRIBE_NUMERIC_COLUMNS_SQL = " UNION ALL ".join(
     f"CAST(max({c}) AS DOUBLE) AS max FROM player_stats"
     for c in COUNTS + [Y]
 )
+
+
+def _missing_sql(table: str) -> str:
+    fields = schema_of(table).fields
+    parts = []
+    for f in fields:
+        miss = f"count(*) - count({f.name})"
+        if f.dataType.simpleString() in ("double", "float"):
+            miss += f" + count(*) FILTER (WHERE isnan({f.name}))"
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, count(*) AS rows, "
+            f"CAST({miss} AS BIGINT) AS missing, CAST({miss} AS DOUBLE) / count(*) AS missing_share FROM {table}"
+        )
+    return " UNION ALL ".join(parts)
+
+
+MISSING_VALUE_PROFILE_SQL = _missing_sql("player_stats") + " UNION ALL " + _missing_sql("web_sessions")
+
+_NUMERIC = COUNTS + [Y]
+
+
+def _pair_sql(a: str, b: str) -> str:
+    both = f"{a} IS NOT NULL AND {b} IS NOT NULL"
+    corr = (
+        "1.0" if a == b else f"corr({b}, {a}) FILTER (WHERE {both})"
+    )
+    return (
+        f"SELECT '{a}' AS col_a, '{b}' AS col_b, count(*) FILTER (WHERE {both}) AS n, "
+        f"CASE WHEN count(*) FILTER (WHERE {both}) >= 2 AND var_pop({a}) FILTER (WHERE {both}) > 0 "
+        f"AND var_pop({b}) FILTER (WHERE {both}) > 0 THEN {corr} END AS correlation FROM player_stats"
+    )
+
+
+CORRELATION_MATRIX_SQL = " UNION ALL ".join(_pair_sql(a, b) for a in _NUMERIC for b in _NUMERIC)
+
+TARGET_CORRELATIONS_SQL = "SELECT column_name, correlation, CAST(row_number() OVER (ORDER BY correlation DESC NULLS LAST, column_name) AS INTEGER) AS rank FROM (" + " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, corr({c}, {Y}) FILTER (WHERE {c} IS NOT NULL AND {Y} IS NOT NULL) AS correlation "
+    f"FROM player_stats" for c in COUNTS
+) + ")"
