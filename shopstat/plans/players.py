@@ -24,7 +24,7 @@ from shopstat.operators import linear as L
 from shopstat.operators import profile as PR
 from shopstat.operators.quantiles import exact_quantiles
 from shopstat.session import ship_package
-from shopstat.sources.tables import read_table, schema_of
+from shopstat.sources.tables import read_table, top_level_columns
 
 COUNTS = [
     "at_bat", "hits", "home_runs", "runs", "rbi", "walks", "years", "c_at_bat", "c_hits",
@@ -649,14 +649,13 @@ DESCRIBE_NUMERIC_COLUMNS_SQL = " UNION ALL ".join(
 
 
 def _missing_sql(table: str) -> str:
-    fields = schema_of(table).fields
     parts = []
-    for f in fields:
-        miss = f"count(*) - count({f.name})"
-        if f.dataType.simpleString() in ("double", "float"):
-            miss += f" + count(*) FILTER (WHERE isnan({f.name}))"
+    for name, typ in top_level_columns(table):
+        miss = f"count(*) - count({name})"
+        if typ in ("double", "float"):
+            miss += f" + count(*) FILTER (WHERE isnan({name}))"
         parts.append(
-            f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, count(*) AS rows, "
+            f"SELECT '{table}' AS table_name, '{name}' AS column_name, count(*) AS rows, "
             f"CAST({miss} AS BIGINT) AS missing, CAST({miss} AS DOUBLE) / count(*) AS missing_share FROM {table}"
         )
     return " UNION ALL ".join(parts)

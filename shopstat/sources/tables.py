@@ -80,3 +80,19 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 def scan_table(spark: SparkSession, base: str, name: str, fields: list[str]) -> DataFrame:
     """Full scan with projection; nested fields such as ``items.product_id`` are pruned at the scan."""
     return read_table(spark, base, name).select(*fields)
+
+
+def top_level_columns(name: str) -> list[tuple[str, str]]:
+    """(column, type) pairs of a declared schema, without needing a running session."""
+    out, depth, start = [], 0, 0
+    ddl = SCHEMAS[name]
+    for i, ch in enumerate(ddl + ","):
+        if ch == "<":
+            depth += 1
+        elif ch == ">":
+            depth -= 1
+        elif ch == "," and depth == 0:
+            col, typ = ddl[start:i].strip().split(" ", 1)
+            out.append((col, typ.strip().lower()))
+            start = i + 1
+    return out
