@@ -91,6 +91,20 @@ def array_argmax(arr: Column) -> Column:
     return F.array_position(arr, F.array_max(arr)) - 1
 
 
+def unique_map_entries(m: Column) -> Column:
+    """Entries of a map as (key, value) structs, where a key stored twice keeps its last entry.
+
+    Maps read from files can hold a key more than once; map semantics keep
+    the last value, as building the map in order would.
+    """
+    indexed = F.transform(F.map_entries(m), lambda e, i: F.struct(e["key"].alias("key"), e["value"].alias("value"),
+                                                                   i.alias("i")))
+    last = F.filter(
+        indexed, lambda e: F.size(F.filter(indexed, lambda o: (o["key"] == e["key"]) & (o["i"] > e["i"]))) == 0
+    )
+    return F.transform(last, lambda e: F.struct(e["key"].alias("key"), e["value"].alias("value")))
+
+
 def build_map_last_wins(keys: Column, values: Column) -> Column:
     """Map from parallel arrays where a repeated key keeps its last value.
 

@@ -10,11 +10,12 @@ busy shopper cannot blow up a join.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstat.functions.columns import money, weekday_name, weekday_order
+from shopstat.functions.columns import money, unique_map_entries, weekday_name, weekday_order
 from shopstat.operators.relational import (
     band_label,
     latest_per_key,
@@ -306,9 +307,12 @@ def running_revenue(purchases: DataFrame) -> DataFrame:
 # ---- sessions ----------------------------------------------------------------------------------
 
 def session_cart_lines(sessions: DataFrame) -> DataFrame:
+    """One row per cart entry of each current session (a key stored twice keeps its last entry)."""
     cur = current_sessions(sessions, ["user_id", "cart_contents"])
-    return cur.select("session_id", "user_id", F.explode("cart_contents").alias("product_id", "v")).select(
-        "session_id", "user_id", "product_id", F.col("v.quantity").alias("quantity"), F.col("v.price").alias("price")
+    entries = cur.select("session_id", "user_id", F.explode(unique_map_entries(F.col("cart_contents"))).alias("e"))
+    return entries.select(
+        "session_id", "user_id", F.col("e.key").alias("product_id"), F.col("e.value.quantity").alias("quantity"),
+        F.col("e.value.price").alias("price"),
     )
 
 
@@ -319,7 +323,7 @@ def sessions_to_transactions(sessions: DataFrame, discount_rate: float = 0.1) ->
     """
     cols = ["user_id", "end_time", "cart_contents", "conversion_status"]
     cur = current_sessions(sessions, cols).filter(F.col("conversion_status") == "converted")
-    entries = F.array_sort(F.map_entries("cart_contents"))
+    entries = F.array_sort(unique_map_entries(F.col("cart_contents")))
 
     def line_total(e):
         return F.round(e["value"]["price"].cast("decimal(20,2)") * e["value"]["quantity"], 2)
@@ -340,7 +344,8 @@ def sessions_to_transactions(sessions: DataFrame, discount_rate: float = 0.1) ->
         "session_id", "user_id", F.col("end_time").alias("timestamp"), items.alias("items"),
         subtotal.alias("subtotal"),
     )
-    out = out.withColumn("discount", F.round(F.col("subtotal") * F.lit(discount_rate), 2).cast("decimal(20,2)"))
+    rate = F.lit(Decimal(str(discount_rate)))
+    out = out.withColumn("discount", F.round(F.col("subtotal") * rate, 2).cast("decimal(20,2)"))
     return out.withColumn("total", (F.col("subtotal") - F.col("discount")).cast("decimal(20,2)"))
 
 

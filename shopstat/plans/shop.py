@@ -217,9 +217,11 @@ def latest_session_versions(spark: SparkSession, base: str) -> DataFrame:
 
 
 SESSION_CART_LINES_SQL = f"""
-WITH {_CUR}
+WITH {_CUR},
+e AS (SELECT session_id, user_id, unnest(map_entries(cart_contents)) AS e,
+             unnest(range(len(map_entries(cart_contents)))) AS pos FROM cur)
 SELECT session_id, user_id, e.key AS product_id, e.value.quantity AS quantity, e.value.price AS price
-FROM (SELECT session_id, user_id, unnest(map_entries(cart_contents)) AS e FROM cur)"""
+FROM e QUALIFY row_number() OVER (PARTITION BY session_id, e.key ORDER BY pos DESC) = 1"""
 
 
 def session_cart_lines(spark: SparkSession, base: str) -> DataFrame:
