@@ -200,3 +200,115 @@ def test_prediction_intervals(spark, medium):
         assert r.fit == pytest.approx(fit, rel=1e-9)
         assert r.ci_upper - r.fit == pytest.approx(t * s * math.sqrt(h), rel=1e-7)
         assert r.pi_upper - r.fit == pytest.approx(t * s * math.sqrt(1 + h), rel=1e-7)
+
+
+def test_feed_validation_report(spark, odd):
+    want = defaultdict(lambda: [0, 0, 0, 0, 0])
+    for r in _table(odd, "purchase_feed"):
+        p = r["payload"]
+        cls = 4
+        if p is None or p.strip() == "":
+            cls = 1
+        else:
+            try:
+                o = json.loads(p)
+                ok_obj = isinstance(o, dict)
+            except ValueError:
+                ok_obj = False
+            if not ok_obj:
+                cls = 2
+            else:
+                valid = isinstance(o.get("transaction_id"), str) and o["transaction_id"] != "" and all(
+                    isinstance(o.get(f), (int, float)) and not isinstance(o.get(f), bool)
+                    for f in ("subtotal", "discount", "total")) and isinstance(o.get("items"), list)
+                if valid:
+                    try:
+                        dt.datetime.fromisoformat(o["timestamp"])
+                        dt.datetime.fromisoformat(o["updated_at"])
+                    except (TypeError, ValueError):
+                        valid = False
+                cls = 4 if valid else 3
+        w = want[r["file_name"]]
+        w[0] += 1
+        w[cls] += 1
+    got = {r.file_name: [r.lines, r.blank, r.malformed, r.invalid, r.valid]
+           for r in jobs.feed_validation_report(spark, odd).collect()}
+    assert got == dict(want)
+
+
+def _ols_rss(X, y):
+    X1 = np.column_stack([np.ones(len(y)), X]) if X.size else np.ones((len(y), 1))
+    beta = np.linalg.lstsq(X1, y, rcond=None)[0]
+    return float(((y - X1 @ beta) ** 2).sum())
+
+
+def test_mallows_cp_and_forward_selection(spark, medium):
+    df = _design(medium)
+    y = df.salary.to_numpy(float)
+    n = len(y)
+    full = _ols_rss(df[players.PREDICTORS].to_numpy(float), y)
+    sigma2 = full / (n - len(players.PREDICTORS) - 1)
+
+    def cp(terms):
+        return (_ols_rss(df[terms].to_numpy(float), y) + 2 * (len(terms) + 1) * sigma2) / n
+
+    got = {r.subset: r for r in players.mallows_cp(spark, medium).collect()}
+    for t in players.PREDICTORS:
+        assert got[t].cp == pytest.approx(cp([t]), rel=1e-8)
+    chosen, current, steps = [], cp([]), [(0, None)]
+    rest = sorted(players.PREDICTORS)
+    while rest:
+        best = min(rest, key=lambda t: (cp(chosen + [t]), t))
+        value = cp(chosen + [best])
+        if not value < current:
+            break
+        chosen.append(best)
+        rest.remove(best)
+        current = value
+        steps.append((len(chosen), best))
+    assert [(r.step, r.term) for r in players.forward_stepwise_selection(spark, medium).orderBy("step").collect()] == steps
+
+
+def test_nested_anova(spark, medium):
+    df = _design(medium)
+    y = df.salary.to_numpy(float)
+    small = _ols_rss(df[["hits", "walks"]].to_numpy(float), y)
+    large = _ols_rss(df[["hits", "walks", "years", "c_runs", "division_W"]].to_numpy(float), y)
+    n = len(y)
+    f = ((small - large) / 3) / (large / (n - 6))
+    got = {r.model: r for r in players.nested_model_anova(spark, medium).collect()}
+    assert got["large"].f == pytest.approx(f, rel=1e-8)
+    assert got["large"].p_value == pytest.approx(D.f_sf(f, 3, n - 6), rel=1e-8)
+    assert got["small"].f is None
+
+
+def test_ridge_grid_search(spark, medium):
+    df = _design(medium)
+    X = df[players.PREDICTORS].to_numpy(float)
+    y = df.salary.to_numpy(float)
+    folds = df.fold.to_numpy()
+    got = {r["lambda"]: r for r in players.grid_search_tuning(spark, medium).collect()}
+    for lam in players.RIDGE_GRID:
+        errs = []
+        for f in range(5):
+            tr, te = folds != f, folds == f
+            mu, sd = X[tr].mean(0), X[tr].std(0)
+            Z = (X[tr] - mu) / sd
+            b = np.linalg.solve(Z.T @ Z / tr.sum() + lam * np.eye(X.shape[1]), Z.T @ (y[tr] - y[tr].mean()) / tr.sum())
+            pred = y[tr].mean() + ((X[te] - mu) / sd) @ b
+            errs.append(float(((pred - y[te]) ** 2).mean()))
+        assert got[lam].mean_mse == pytest.approx(np.mean(errs), rel=1e-7)
+        assert got[lam].std_mse == pytest.approx(np.std(errs), rel=1e-6)
+
+
+def test_principal_components_regression(spark, medium):
+    df = _design(medium)
+    X = df[players.PREDICTORS].to_numpy(float)
+    y = df.salary.to_numpy(float)
+    Z = (X - X.mean(0)) / X.std(0)
+    vals, vecs = np.linalg.eigh(Z.T @ Z / len(Z))
+    vecs = vecs[:, np.argsort(vals)[::-1]]
+    got = {r.k: r for r in players.principal_components_regression(spark, medium).collect()}
+    for k in (1, 5, 19):
+        T = Z @ vecs[:, :k]
+        assert got[k].train_mse == pytest.approx(_ols_rss(T, y) / len(y), rel=1e-7)
