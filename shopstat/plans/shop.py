@@ -304,6 +304,24 @@ def sessions_per_user(spark: SparkSession, base: str) -> DataFrame:
     return C.sessions_per_user(C.session_index(read_table(spark, base, "web_sessions")))
 
 
+def _iso_sql(c: str) -> str:
+    frac = f"microsecond({c}) % 1000000"
+    return (f"CASE WHEN {frac} = 0 THEN strftime({c}, '%Y-%m-%dT%H:%M:%S') ELSE strftime({c}, '%Y-%m-%dT%H:%M:%S') "
+            f"|| '.' || rtrim(lpad(CAST({frac} AS VARCHAR), 6, '0'), '0') END")
+
+
+SESSION_INDEX_CELLS_SQL = f"""
+WITH {_IDX}, h AS (SELECT * FROM idx WHERE starts_with(row_key, '{KIOSK_USER}#')),
+u AS (SELECT row_key, 'session_id' AS qualifier, session_id AS value FROM h
+      UNION ALL SELECT row_key, 'start_time', {_iso_sql('start_time')} FROM h
+      UNION ALL SELECT row_key, 'end_time', {_iso_sql('end_time')} FROM h
+      UNION ALL SELECT row_key, 'duration', CAST(duration AS VARCHAR) FROM h
+      UNION ALL SELECT row_key, 'device', device FROM h
+      UNION ALL SELECT row_key, 'browser', browser FROM h
+      UNION ALL SELECT row_key, 'referrer', referrer FROM h)
+SELECT row_key, qualifier, value FROM u WHERE value IS NOT NULL"""
+
+
 def session_index_cells(spark: SparkSession, base: str, user_id: str = KIOSK_USER) -> DataFrame:
     rows = user_session_history(spark, base, user_id)
     formats = {"start_time": iso_text(F.col("start_time")), "end_time": iso_text(F.col("end_time"))}
