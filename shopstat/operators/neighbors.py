@@ -6,7 +6,7 @@ the data crowd around a centre.
 Each query row first searches the block of cells within ``r`` of its own. The
 k best candidates are final when the k-th distance is below the distance from
 the query to the nearest block face that still has training cells beyond it;
-the rest search a block twice as wide in the next round. A block that covers
+the rest search a block three times as wide in the next round. A block that covers
 the whole grid is always final. Candidates are ranked by (distance, training
 key), so ties break the same way a full scan would.
 """
@@ -87,16 +87,15 @@ def knn_join(train: DataFrame, queries: DataFrame, features: Sequence[str], k: i
             faces.append(F.when(qc - r <= 0, inf).otherwise(F.col(f"qx_{f}") - edge(f, qc - r)))
             faces.append(F.when(qc + r >= count[f] - 1, inf).otherwise(edge(f, qc + r + 1) - F.col(f"qx_{f}")))
         reach = F.least(*faces)
-        top = solid(top)
         summary = top.groupBy(*qk).agg(F.count(F.lit(1)).alias("_found"), F.max("dist2").alias("_dk"),
                                        F.first(reach).alias("_reach"))
         final_keys = summary.filter((F.col("_found") >= want) & (F.col("_dk") < F.col("_reach") ** 2)).select(*qk)
-        final_keys = solid(final_keys)
         done.append(top.join(final_keys, qk, "left_semi"))
+        # only the unresolved queries carry on; checkpointing them keeps every round's plan short
         pending = solid(pending.join(final_keys, qk, "left_anti"))
         if pending.isEmpty():
             break
-        r *= 2
+        r *= 3
     out = done[0]
     for part in done[1:]:
         out = out.unionByName(part)
