@@ -30,11 +30,13 @@ def term_counts(docs: DataFrame, doc_id: str, text: str, stop_words: list[str] |
         F.col(doc_id).alias("doc_id"),
         F.explode(F.regexp_extract_all(F.lower(F.coalesce(F.col(text), F.lit(""))), F.lit(TOKEN_PATTERN), 0)).alias("term"),
     )
+    counts = tokens.groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("count"))
     stops = stop_words if stop_words is not None else english_stop_words()
     if stops:
+        # counted first, so the anti join sees one row per document and term, not one per token
         stop_df = spark.createDataFrame([(w,) for w in stops], "term STRING")
-        tokens = tokens.join(F.broadcast(stop_df), "term", "left_anti")
-    return tokens.groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("count"))
+        counts = counts.join(F.broadcast(stop_df), "term", "left_anti")
+    return counts
 
 
 def tfidf(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", max_features: int = 500,
