@@ -416,8 +416,8 @@ def category_margin_revenue(purchases: DataFrame, products: DataFrame, categorie
     """Per category: revenue (line subtotals before discount) and the margin it carries.
 
     Margin is each line's subtotal times the profit margin of its product's
-    subcategory. Lines are summed per product before any join; the
-    subcategory table (a few rows per category) is broadcast.
+    subcategory. Lines are summed per product before any join, so both joins
+    see at most one row per product.
     """
     per_product = (
         transaction_lines(purchases, ["product_id", "subtotal"], cols=())
@@ -432,7 +432,7 @@ def category_margin_revenue(purchases: DataFrame, products: DataFrame, categorie
     subs = categories.select(F.inline("subcategories")).select(
         "subcategory_id", F.col("profit_margin").cast("decimal(10,4)").alias("margin")
     )
-    joined = per_product.join(catalogue, "product_id").join(F.broadcast(subs), "subcategory_id", "left")
+    joined = per_product.join(catalogue, "product_id").join(subs, "subcategory_id", "left")
     return joined.groupBy("category_id").agg(
         F.sum("revenue").cast("decimal(20,2)").alias("revenue"),
         F.round(F.sum(F.col("revenue") * F.col("margin")), 2).cast("decimal(20,2)").alias("margin_amount"),
