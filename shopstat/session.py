@@ -48,7 +48,7 @@ def ship_package(spark: SparkSession) -> None:
     target = f"{workspace.work_root(spark)}/pyfiles/shopstat-{tag}.zip"
     if not workspace.path_exists(spark, target):
         fs, p = workspace._fs(spark, target)
-        out = fs.create(p, True)
+        out = fs.create(p, False)
         try:
             out.write(bytearray(data))
         finally:

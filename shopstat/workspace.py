@@ -5,20 +5,22 @@ executor: the folder named by ``shopstat.work.dir`` if the session sets it,
 else a ``shopstat`` folder inside the session's checkpoint directory
 (``spark.checkpoint.dir``). Jobs never fall back to a machine-local folder.
 
-Tables that must be replaced atomically are written as versions: each write
-goes to a fresh sub-folder, and a small pointer file, renamed into place only
-after the data is complete, names the current version. A failed write leaves
-the previous version in service.
+Tables and result folders are replaced by writing versions: each write goes to
+a fresh, time-ordered sub-folder, and the current version is the newest one
+whose write committed (Spark's ``_SUCCESS`` marker). A failed write never
+becomes current and the previous version stays in service. Nothing is ever
+deleted or overwritten, so a run never removes what an earlier run wrote.
 """
 
 from __future__ import annotations
 
 import hashlib
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-POINTER = "_CURRENT"
+COMMITTED = "_SUCCESS"
 
 
 def work_root(spark: SparkSession) -> str:
@@ -76,38 +78,45 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
-def write_text_file_atomic(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small file by writing a sibling and renaming it over the target."""
+def write_text_file_once(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small file unless it exists; written beside the target and renamed, so readers see all or nothing."""
     fs, p = _fs(spark, path)
+    if fs.exists(p):
+        return False
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(path + f".tmp-{uuid.uuid4().hex}")
-    out = fs.create(tmp, True)
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    if not fs.rename(tmp, p):
-        raise RuntimeError(f"could not commit {path}")
+    return bool(fs.rename(tmp, p))
 
 
-def current_version(spark: SparkSession, table_dir: str) -> str | None:
-    name = read_text_file(spark, f"{table_dir}/{POINTER}")
-    return f"{table_dir}/{name.strip()}" if name else None
+def new_version_dir(table_dir: str) -> str:
+    """A fresh version folder name that sorts after every earlier one."""
+    return f"{table_dir}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def write_version(df: DataFrame, table_dir: str, fmt: str = "parquet") -> str:
-    """Write ``df`` as a new version of the table at ``table_dir`` and make it current.
+def current_version(spark: SparkSession, table_dir: str) -> str | None:
+    """The newest committed version folder of ``table_dir``, if any."""
+    fs, p = _fs(spark, table_dir)
+    if not fs.exists(p):
+        return None
+    jvm = spark.sparkContext._jvm
+    names = sorted((st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()), reverse=True)
+    for name in names:
+        if name.startswith("v-") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{table_dir}/{name}/{COMMITTED}")):
+            return f"{table_dir}/{name}"
+    return None
 
-    The data is complete on storage before the pointer moves, so readers see
-    either the old or the new version, never a partial one.
-    """
-    spark = df.sparkSession
-    name = f"v-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").format(fmt).save(f"{table_dir}/{name}")
-    write_text_file_atomic(spark, f"{table_dir}/{POINTER}", name)
-    return f"{table_dir}/{name}"
+
+def write_version(df: DataFrame, table_dir: str, fmt: str = "parquet", single_file: bool = False) -> str:
+    """Write ``df`` as a new version of the table at ``table_dir``; it is current once committed."""
+    path = new_version_dir(table_dir)
+    out = df.coalesce(1) if single_file else df
+    out.write.mode("errorifexists").format(fmt).save(path)
+    return path
 
 
 def read_current(spark: SparkSession, table_dir: str, schema=None, fmt: str = "parquet") -> DataFrame | None:
@@ -121,7 +130,7 @@ def read_current(spark: SparkSession, table_dir: str, schema=None, fmt: str = "p
 
 
 def mark_done(spark: SparkSession, path: str, note: str = "") -> None:
-    write_text_file_atomic(spark, path, note)
+    write_text_file_once(spark, path, note)
 
 
 def solid(df: DataFrame) -> DataFrame:
