@@ -84,9 +84,9 @@ def fit(df: DataFrame, key: Column, features: Sequence[str], n_trees: int = 100,
                                              .cast("double") / float(1 << 40)).alias("u")),
     )
     picked = data.select("*", F.explode(F.filter(draws, lambda d: d["u"] < F.lit(share))).alias("_d")).select(
-        F.col("_d.tree").alias("_tree"), F.col("_d.u").alias("_u"), *feats
+        F.col("_d.tree").alias("_tree"), F.col("_d.u").alias("_u"), "_key", *feats
     )
-    w = Window.partitionBy("_tree").orderBy("_u")
+    w = Window.partitionBy("_tree").orderBy("_u", "_key")
     sample = picked.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= size)
     limit = int(math.ceil(math.log2(max(size, 2))))
     nodes = sample.groupBy("_tree").applyInPandas(
