@@ -378,11 +378,25 @@ def session_index(sessions: DataFrame, current: DataFrame | None = None) -> Data
 
 
 def sessions_per_user(index: DataFrame) -> DataFrame:
+    """Index rows per shopper, the shopper taken from the row key."""
     return index.groupBy(F.substring_index("row_key", "#", 1).alias("user_id")).agg(
         F.count("*").alias("session_count")
     )
 
 
+def index_rows_per_user(sessions: DataFrame) -> DataFrame:
+    """What ``sessions_per_user`` of a freshly built index gives, straight from the landed rows.
+
+    An index has one row per distinct row key, so the count is a distinct
+    count of keys: a two-phase aggregation (keys first, then per shopper)
+    that needs no ordering and keeps a very busy shopper off a single task.
+    """
+    keys = session_index_rows(sessions).select("row_key")
+    return keys.groupBy(F.substring_index("row_key", "#", 1).alias("user_id")).agg(
+        F.count_distinct("row_key").alias("session_count")
+    )
+
+
 def shopper_purchases(shoppers: DataFrame, purchases: DataFrame) -> DataFrame:
     """Each shopper with their purchases nested, ordered by time (nulls last) then id."""
     p = unique_purchases(purchases, ["user_id", "timestamp", "total", "status"]).filter(F.col("user_id").isNotNull())

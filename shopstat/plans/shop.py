@@ -301,7 +301,7 @@ SELECT split_part(row_key, '#', 1) AS user_id, COUNT(*) AS session_count FROM id
 
 
 def sessions_per_user(spark: SparkSession, base: str) -> DataFrame:
-    return C.sessions_per_user(C.session_index(read_table(spark, base, "web_sessions")))
+    return C.index_rows_per_user(read_table(spark, base, "web_sessions"))
 
 
 def _iso_sql(c: str) -> str:
@@ -340,7 +340,7 @@ FROM spent JOIN spu ON spent.user_id = spu.user_id"""
 
 
 def _clv(spark: SparkSession, base: str) -> DataFrame:
-    counts = C.sessions_per_user(C.session_index(read_table(spark, base, "web_sessions")))
+    counts = C.index_rows_per_user(read_table(spark, base, "web_sessions"))
     return C.customer_lifetime_value(read_table(spark, base, "purchases"), counts)
 
 
