@@ -40,7 +40,7 @@ def _int(u: Column, lo: int, hi: int) -> Column:
 
 def generate_tables(spark: SparkSession, n_shoppers: int, n_products: int, n_sessions: int, seed: int,
                     as_of: dt.datetime, n_categories: int = 12) -> dict[str, DataFrame]:
-    at = F.lit(as_of).cast("timestamp_ntz")
+    at = F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
     cats = spark.range(n_categories).select(
         F.format_string("cat_%03d", "id").alias("category_id"),
         F.format_string("Category %d", "id").alias("name"),

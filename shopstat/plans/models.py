@@ -220,7 +220,7 @@ def hourly_session_counts(spark: SparkSession, base: str) -> DataFrame:
     last = dt.datetime.combine(span["hi"].date(), dt.time(23))
     n_hours = int((last - first).total_seconds() // 3600) + 1
     grid = spark.range(n_hours).select(
-        F.timestamp_add("HOUR", F.col("id"), F.lit(first).cast("timestamp_ntz")).alias("hour")
+        F.timestamp_add("HOUR", F.col("id"), F.lit(first.isoformat(sep=" ")).cast("timestamp_ntz")).alias("hour")
     )
     out = grid.join(counts, "hour", "left").select("hour", F.coalesce("count", F.lit(0)).cast("double").alias("count"))
     return out.withColumn("hod", F.hour("hour")).withColumn(
@@ -291,9 +291,10 @@ def demand_forecast(spark: SparkSession, base: str) -> DataFrame:
     hours = counts.join(prev, "hour")
     h = F.hour("hour") + F.minute("hour") / 60.0
     hours = hours.withColumn("hour_sin", F.sin(F.lit(TWO_PI) * h / 24)).withColumn("hour_cos", F.cos(F.lit(TWO_PI) * h / 24))
-    cut = exact_quantiles(hours.select(F.unix_micros(F.col("hour").cast("timestamp")).cast("double").alias("t")),
-                             "t", [0.8]).collect()[0]["quantile"]
-    hours = hours.withColumn("_t", F.unix_micros(F.col("hour").cast("timestamp")).cast("double")).checkpoint()
+    # hours since a fixed origin, computed on zone-less timestamps so no session time zone applies
+    since = F.timestamp_diff("HOUR", F.lit("2000-01-01 00:00:00").cast("timestamp_ntz"), F.col("hour")).cast("double")
+    hours = hours.withColumn("_t", since).checkpoint()
+    cut = exact_quantiles(hours.select("_t"), "_t", [0.8]).collect()[0]["quantile"]
     train = hours.filter(F.col("_t") <= cut)
     test = hours.filter(F.col("_t") > cut)
     lo_hi = train.agg(F.min("_t"), F.max("_t")).collect()[0]
