@@ -1,16 +1,25 @@
 """Restartable streams that keep a "latest row per key" state table.
 
-A file stream is read with a declared schema; each micro-batch is merged into
-a versioned state table inside ``foreachBatch``. The merge keeps, per key, the
-row with the greatest order tuple, so it is idempotent and order-free: when a
-stream restarts and Spark replays the last uncommitted batch, the state comes
-out the same. Spark's checkpoint records which files were consumed, so no line
-is lost or applied twice. Each batch writes a complete new version and then
-moves the table's pointer, so readers never see a half-written state.
+A file stream is read with a declared schema and each micro-batch is handled
+in ``foreachBatch``. The state is log-structured: a micro-batch writes only its
+own latest row per key as a new delta folder named by its batch id, so the
+work per batch grows with the batch, not with the state. Every
+``compact_every`` batches, a compaction merges the newest base with the
+deltas written since into a new base version. A reader takes the newest
+committed base and the deltas after it and keeps, per key, the row with the
+greatest order tuple.
+
+The merge is idempotent and order-free, so when a stream restarts and Spark
+replays its last uncommitted batch, the replay's delta adds identical rows
+and changes nothing. Spark's checkpoint records which files were consumed,
+so no line is lost or applied twice. Nothing is deleted or overwritten.
 """
 
 from __future__ import annotations
 
+import re
+import time
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +27,9 @@ from pyspark.sql import DataFrame, SparkSession
 from shopstat import workspace
 from shopstat.operators.relational import latest_per_key
 
+_DELTA = re.compile(r"^batch-(\d{12})-[0-9a-f]+$")
+_BASE = re.compile(r"^v-\d{20}-[0-9a-f]{8}-upto-(-?\d+)$")
+
 
 def file_stream(spark: SparkSession, folder: str, file_name: str, schema, files_per_batch: int = 1) -> DataFrame:
     """Stream the Parquet file(s) named ``file_name`` in ``folder`` with a declared schema."""
@@ -29,6 +41,39 @@ def file_stream(spark: SparkSession, folder: str, file_name: str, schema, files_
     )
 
 
+def _committed_children(spark: SparkSession, folder: str, pattern: re.Pattern) -> list[tuple[int, str]]:
+    fs, p = workspace._fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    jvm = spark.sparkContext._jvm
+    out = []
+    for st in fs.listStatus(p):
+        name = st.getPath().getName()
+        m = pattern.match(name)
+        if m and st.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}/{workspace.COMMITTED}")):
+            out.append((int(m.group(1)), f"{folder}/{name}"))
+    return sorted(out)
+
+
+def _base(spark: SparkSession, state_dir: str) -> tuple[int, str | None]:
+    """(last batch id folded into the newest committed base, its path)."""
+    path = workspace.current_version(spark, f"{state_dir}/base")
+    if path is None:
+        return -1, None
+    m = _BASE.match(path.rsplit("/", 1)[1])
+    return (int(m.group(1)), path) if m else (-1, path)
+
+
+def read_state(spark: SparkSession, state_dir: str, key: str, order: Sequence[str]) -> DataFrame | None:
+    """The current state: per key, the greatest row of the newest base and the deltas after it."""
+    upto, base = _base(spark, state_dir)
+    paths = ([base] if base else []) + [p for b, p in _committed_children(spark, f"{state_dir}/deltas", _DELTA)
+                                        if b > upto]
+    if not paths:
+        return None
+    return latest_per_key(spark.read.parquet(*paths), key, order)
+
+
 def merge_latest(state: DataFrame | None, batch: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     rows = batch if state is None else state.select(*batch.columns).unionByName(batch)
     return latest_per_key(rows, key, order)
@@ -41,8 +86,9 @@ def run_latest_state(
     state_dir: str,
     checkpoint_dir: str,
     prepare: Callable[[DataFrame, int], DataFrame] | None = None,
+    compact_every: int = 20,
 ) -> DataFrame | None:
-    """Drain ``stream`` into the state table at ``state_dir``; returns the final state.
+    """Drain ``stream`` into the state at ``state_dir``; returns the final state.
 
     ``prepare(batch, batch_id)`` may reshape a batch first (parse, validate,
     write side outputs); it must itself be idempotent per batch id.
@@ -51,9 +97,13 @@ def run_latest_state(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = prepare(batch, batch_id) if prepare else batch
-        current = workspace.read_current(spark, state_dir)
-        merged = merge_latest(current, rows, key, order)
-        workspace.write_version(merged, state_dir)
+        delta = f"{state_dir}/deltas/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+        latest_per_key(rows, key, order).write.mode("errorifexists").parquet(delta)
+        if batch_id % compact_every == compact_every - 1:
+            merged = read_state(spark, state_dir, key, order)
+            if merged is not None:
+                name = f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}-upto-{batch_id}"
+                merged.write.mode("errorifexists").parquet(f"{state_dir}/base/{name}")
 
     query = (
         stream.writeStream.foreachBatch(apply)
@@ -64,4 +114,4 @@ def run_latest_state(
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return workspace.read_current(spark, state_dir)
+    return read_state(spark, state_dir, key, order)

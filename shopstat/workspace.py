@@ -15,12 +15,15 @@ deleted or overwritten, so a run never removes what an earlier run wrote.
 from __future__ import annotations
 
 import hashlib
+import re
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 COMMITTED = "_SUCCESS"
+# version folders: "v-", a 20-digit nanosecond time, "-", 8 hex digits, optionally a suffix
+VERSION_NAME = re.compile(r"^v-\d{20}-[0-9a-f]{8}(-.*)?$")
 
 
 def work_root(spark: SparkSession) -> str:
@@ -106,7 +109,7 @@ def current_version(spark: SparkSession, table_dir: str) -> str | None:
     jvm = spark.sparkContext._jvm
     names = sorted((st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()), reverse=True)
     for name in names:
-        if name.startswith("v-") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{table_dir}/{name}/{COMMITTED}")):
+        if VERSION_NAME.match(name) and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{table_dir}/{name}/{COMMITTED}")):
             return f"{table_dir}/{name}"
     return None
 

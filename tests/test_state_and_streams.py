@@ -69,7 +69,11 @@ def test_feed_ingest_matches_brute_force(spark, request, folder):
 
 
 def test_feed_restart_neither_loses_nor_repeats(spark, small):
-    """Stream half of the files, stop, add the rest, restart: same table as one uninterrupted run."""
+    """Stream half of the files, stop, add the rest, restart: same table as one uninterrupted run.
+
+    One file per micro-batch and a compaction every second batch, so the result
+    combines a compacted base with later deltas.
+    """
     whole = {r.transaction_id: tuple(r) for r in jobs.ingest_purchase_feed(spark, small).collect()}
     folder, files = _split_feed(spark, small, 4)
     staging = files[2:]
@@ -105,7 +109,7 @@ def _stream_parts(spark, folder):
         return FD.valid_records(FD.classify_lines(b)).select(*FD.STATE_COLUMNS)
 
     state = run_latest_state(stream, "transaction_id", ["updated_at", "line_id"], f"{root}/state",
-                             f"{root}/checkpoint", prepare)
+                             f"{root}/checkpoint", prepare, compact_every=2)
     return {r.transaction_id: tuple(r) for r in state.select(*FD.STATE_COLUMNS).collect()}
 
 
