@@ -501,6 +501,14 @@ def dimension_reduction_workflow(spark: SparkSession, base: str, target: float =
 
 # ---- features -----------------------------------------------------------------------------------------
 
+DESIGN_MATRIX_SQL = """
+SELECT player_id, 1.0 AS intercept, CAST(hits AS DOUBLE) AS hits, CAST(walks AS DOUBLE) AS walks,
+       CAST(years AS DOUBLE) AS years, CAST(hits * walks AS DOUBLE) AS hits_x_walks,
+       CASE WHEN league = 'N' THEN 1.0 ELSE 0.0 END AS league_N,
+       CASE WHEN division = 'W' THEN 1.0 ELSE 0.0 END AS division_W
+FROM player_stats"""
+
+
 def design_matrix(spark: SparkSession, base: str) -> DataFrame:
     players = _players(spark, base)
     lg, dv = FE.learn_levels(players, "league"), FE.learn_levels(players, "division")
