@@ -478,3 +478,29 @@ def price_changes(products: DataFrame) -> DataFrame:
     return out.withColumn(
         "change", F.when(F.col("previous_price") != 0, F.col("price") / F.col("previous_price") - 1)
     )
+
+
+def page_type_transitions(sessions: DataFrame) -> DataFrame:
+    """Counts of consecutive page-type pairs within current sessions, pages in view-time order.
+
+    Views are ordered by timestamp (missing times last, then landing position)
+    inside each session's own array, so the pairs need no shuffle until the
+    final count, which aggregates partially on the map side.
+    """
+    cur = current_sessions(sessions, ["page_views"])
+    indexed = F.transform("page_views", lambda v, i: F.struct(v["timestamp"].alias("ts"), i.alias("pos"),
+                                                             v["page_type"].alias("page_type")))
+
+    def order(a, b):
+        return (F.when(a["ts"].isNull() & b["ts"].isNotNull(), 1).when(a["ts"].isNotNull() & b["ts"].isNull(), -1)
+                .when(a["ts"] < b["ts"], -1).when(a["ts"] > b["ts"], 1)
+                .when(a["pos"] < b["pos"], -1).when(a["pos"] > b["pos"], 1).otherwise(0))
+
+    ordered = cur.select(F.array_sort(indexed, order).alias("v"))
+    pairs = ordered.select(F.explode(F.expr(
+        "CASE WHEN size(v) < 2 THEN array() ELSE transform(sequence(1, size(v) - 1), i -> "
+        "named_struct('from_page', element_at(v, i).page_type, 'to_page', element_at(v, i + 1).page_type)) END"
+    )).alias("p"))
+    return pairs.groupBy(F.col("p.from_page").alias("from_page"), F.col("p.to_page").alias("to_page")).agg(
+        F.count(F.lit(1)).alias("transitions")
+    )

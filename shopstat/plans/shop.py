@@ -438,3 +438,18 @@ FROM h"""
 def product_price_changes(spark: SparkSession, base: str) -> DataFrame:
     """Every dated catalogue price in date order with the previous price and the relative change."""
     return C.price_changes(read_table(spark, base, "products"))
+
+
+PAGE_TYPE_TRANSITIONS_SQL = f"""
+WITH {_CUR},
+v AS (SELECT session_id, unnest(page_views) AS pv, unnest(range(len(page_views))) AS pos FROM cur),
+o AS (SELECT session_id, pv.page_type AS to_page,
+             lag(pv.page_type) OVER (PARTITION BY session_id ORDER BY pv.timestamp NULLS LAST, pos) AS from_page,
+             row_number() OVER (PARTITION BY session_id ORDER BY pv.timestamp NULLS LAST, pos) AS rn
+      FROM v)
+SELECT from_page, to_page, count(*) AS transitions FROM o WHERE rn > 1 GROUP BY 1, 2"""
+
+
+def page_type_transitions(spark: SparkSession, base: str) -> DataFrame:
+    """How often each page type follows another within a session, pages in view-time order."""
+    return C.page_type_transitions(read_table(spark, base, "web_sessions"))
