@@ -504,3 +504,16 @@ def page_type_transitions(sessions: DataFrame) -> DataFrame:
     return pairs.groupBy(F.col("p.from_page").alias("from_page"), F.col("p.to_page").alias("to_page")).agg(
         F.count(F.lit(1)).alias("transitions")
     )
+
+
+def funnel_by_referrer(events: DataFrame, sessions: DataFrame, stages: Sequence[str] = FUNNEL_STAGES) -> DataFrame:
+    """Distinct shoppers per (referrer, stage); an event takes the referrer of its current session.
+
+    Events meet one row per session (the current version), so the join sees
+    no repeated keys on the session side; a session unknown to the log gives
+    a null referrer.
+    """
+    refs = current_sessions(sessions, ["referrer"]).select("session_id", "referrer")
+    tagged = events.join(refs, "session_id", "left")
+    counts = tagged.groupBy("referrer", "event").agg(F.count_distinct("user_id").alias("users"))
+    return counts.orderBy(F.col("referrer").asc_nulls_last(), level_position(F.col("event"), stages))

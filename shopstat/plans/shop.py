@@ -453,3 +453,16 @@ SELECT from_page, to_page, count(*) AS transitions FROM o WHERE rn > 1 GROUP BY
 def page_type_transitions(spark: SparkSession, base: str) -> DataFrame:
     """How often each page type follows another within a session, pages in view-time order."""
     return C.page_type_transitions(read_table(spark, base, "web_sessions"))
+
+
+FUNNEL_STAGE_USERS_BY_REFERRER_SQL = f"""
+WITH {_EVENTS}
+SELECT cur.referrer AS referrer, ev.event AS event, COUNT(DISTINCT ev.user_id) AS users
+FROM ev LEFT JOIN cur ON ev.session_id = cur.session_id
+GROUP BY 1, 2"""
+
+
+def funnel_stage_users_by_referrer(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct shoppers reaching each funnel stage, per referrer of the session the event belongs to."""
+    sessions = read_table(spark, base, "web_sessions")
+    return C.funnel_by_referrer(funnel_event_log(spark, base), sessions)
