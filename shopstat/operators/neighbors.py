@@ -39,7 +39,7 @@ def knn_join(train: DataFrame, queries: DataFrame, features: Sequence[str], k: i
     n = train.count()
     if n == 0:
         raise ValueError("no training rows")
-    per_cell = per_cell or max(2 * k, 8)
+    per_cell = per_cell or max(4 * k, 16)
     cells = max(1, int((n / per_cell) ** (1.0 / d)))
     probs = [i / cells for i in range(1, cells)]
     quantiles = train.select(*[F.col(f).cast("double").alias(f) for f in features]).stat.approxQuantile(
