@@ -155,3 +155,12 @@ def test_lag_and_positions_cross_partitions(spark):
     assert all(lagged[("a", i)] == float(i - 1) for i in range(1, 300))
     assert all(lagged[("b", i)] == float(-(i - 1)) for i in range(1, 200))
     assert picked == {0: ("a", 0), 100: ("a", 100), 200: ("a", 200), 299: ("a", 299), 300: ("b", 0), 400: ("b", 100)}
+
+
+def test_index_counts_equal_counts_over_the_built_index(spark, odd):
+    from shopstat.operators import commerce as C
+
+    sessions = read_table(spark, odd, "web_sessions")
+    direct = {tuple(r) for r in C.index_rows_per_user(sessions).collect()}
+    built = {tuple(r) for r in C.sessions_per_user(C.session_index(sessions)).collect()}
+    assert direct == built
