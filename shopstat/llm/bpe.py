@@ -28,7 +28,7 @@ from shopstat.session import ship_package
 # The split pattern of the byte-level vocabularies that this module reads.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Encoded pieces that a Python worker remembers; when there are more, it starts anew.
-CACHE_PIECES = 500_000
+CACHE_PIECES = 250_000
 NEVER = 1 << 60
 
 
@@ -196,16 +196,15 @@ class PieceEncoder:
         self.piece_split = regex.compile(r" (?=[^\s\x1c-\x1f])")
         self.cache: dict[str, bytes] = {}
 
-    def encode_pieces(self, pieces: list[str]) -> Iterator[tuple[str, np.ndarray]]:
+    def encode_pieces(self, pieces: list[str]) -> Iterable[tuple[str, bytes]]:
+        """Each distinct piece and its ids, as bytes of unsigned 32-bit integers."""
         raise NotImplementedError
 
     def ids_of(self, pieces: list[str]) -> list[bytes]:
         """The ids of each piece as bytes of unsigned 32-bit integers."""
         if len(self.cache) > CACHE_PIECES:
             self.cache.clear()
-        missing = [p for p in set(pieces) if p not in self.cache]
-        for piece, ids in self.encode_pieces(missing):
-            self.cache[piece] = np.asarray(ids, "<u4").tobytes()
+        self.cache.update(self.encode_pieces([p for p in set(pieces) if p not in self.cache]))
         return list(map(self.cache.__getitem__, pieces))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -255,12 +254,14 @@ class TrieTextEncoder(PieceEncoder):
         super().__init__(vocabulary.special)
         self.trie = TrieEncoder(vocabulary)
         self.words = regex.compile(WORD_PATTERN)
+        self.raw_ids = [i.to_bytes(4, "little") for i in range(len(vocabulary.bytes))]
 
-    def encode_pieces(self, pieces: list[str]) -> Iterator[tuple[str, np.ndarray]]:
-        split = [[w.encode() for w in self.words.findall(p)] for p in pieces]
-        ids = dict(self.trie.encode(set(chain.from_iterable(split))))
+    def encode_pieces(self, pieces: list[str]) -> Iterator[tuple[str, bytes]]:
+        split = list(map(self.words.findall, pieces))
+        raw, encode = self.raw_ids.__getitem__, str.encode
+        ids = {word: b"".join(map(raw, found)) for word, found in self.trie.encode(map(encode, set(chain.from_iterable(split))))}
         for piece, words in zip(pieces, split):
-            yield piece, list(chain.from_iterable(map(ids.__getitem__, words)))
+            yield piece, b"".join([ids[w.encode()] for w in words])
 
 
 @lru_cache(maxsize=1)

@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 
 from shopstat import workspace
 
-SLICE_BYTES = 4 << 20
+# Arrays made from a slice take up to about a hundred times its bytes.
+SLICE_BYTES = 1 << 20
 
 
 def kept_table(df: DataFrame, name: str) -> DataFrame:
@@ -55,3 +56,11 @@ def spread(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Indexes of many runs, one after the other: starts[0], starts[0] + 1, ..., starts[1], ..."""
     shift = starts - (np.cumsum(lengths) - lengths)
     return np.repeat(shift, lengths) + np.arange(int(lengths.sum()))
+
+
+def text_sums(values: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """The sum of ``values`` over each text's part."""
+    out, full = np.zeros(len(at) - 1), at[1:] > at[:-1]
+    if full.any():
+        out[full] = np.add.reduceat(values, at[:-1][full])
+    return out

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstat.llm.frames import kept_table, raw_bytes, text_slices
+from shopstat.llm.frames import kept_table, raw_bytes, spread, text_slices, text_sums
 from shopstat.llm.words import find_words, hash_words, mix
 from shopstat.session import ship_package
 
@@ -29,25 +29,21 @@ STANDARD_LENGTH = 1_000
 RANK_ROUNDS, RANK_BINS = 6, 4_096
 
 
-def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Model entries of all texts, text by text, and where each text begins and ends in them."""
+def features(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Model entries of all texts, text by text, and where each text begins and ends in them: n-grams, then words."""
     data, offsets = raw_bytes(texts)
     n = max(0, len(data) - NGRAM_BYTES + 1)
     code = np.zeros(n, np.uint64)
     for k in range(NGRAM_BYTES):
         code = code * np.uint64(256) + data[k : k + n]
-    owner = np.repeat(np.arange(len(texts)), np.diff(offsets))
-    whole = owner[:n] == owner[len(owner) - n :]
+    lengths = np.maximum(np.diff(offsets) - NGRAM_BYTES + 1, 0)
+    grams = (mix(code[spread(offsets[:-1], lengths)]) >> np.uint64(64 - BUCKET_BITS)).astype(np.int32)
     words = find_words(texts)
-    hashes, word_owner = hash_words(words), words.text_of
-    follows = np.flatnonzero(word_owner[1:] == word_owner[:-1])
-    entries = np.concatenate([
-        (mix(code[whole]) >> np.uint64(64 - BUCKET_BITS)).astype(np.int64),
-        np.where(hashes[follows + 1] == hashes[follows], ENTRIES - 2, ENTRIES - 1),
-    ])
-    owner = np.concatenate([owner[:n][whole], word_owner[follows]])
-    order = np.argsort(owner, kind="stable")
-    return entries[order], np.searchsorted(owner[order], np.arange(len(texts) + 1))
+    hashes, owner = hash_words(words), words.text_of
+    follows = np.flatnonzero(owner[1:] == owner[:-1])
+    repeats = np.where(hashes[follows + 1] == hashes[follows], ENTRIES - 2, ENTRIES - 1)
+    begin = np.searchsorted(owner[follows], np.arange(len(texts) + 1))
+    return [(grams, np.concatenate([[0], np.cumsum(lengths)])), (repeats, begin)]
 
 
 def labelled_sample(labels: DataFrame, label: str, most: int) -> DataFrame:
@@ -66,10 +62,10 @@ def fit_log_ratios(docs: DataFrame, sample: DataFrame) -> np.ndarray:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((2, ENTRIES), np.int64)
         for batch, texts in text_slices(batches):
-            entries, at = features(texts)
             good = np.asarray(batch.column(1).fill_null(False), dtype=bool)
-            counts[0] += np.bincount(entries, minlength=ENTRIES)
-            counts[1] += np.bincount(entries[np.repeat(good, np.diff(at))], minlength=ENTRIES)
+            for entries, at in features(texts):
+                counts[0] += np.bincount(entries, minlength=ENTRIES)
+                counts[1] += np.bincount(entries[np.repeat(good, np.diff(at))], minlength=ENTRIES)
         seen = np.flatnonzero(counts[0])
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[0, seen]), pa.array(counts[1, seen])], ["entry", "every", "good"])
 
@@ -86,12 +82,11 @@ def fit_log_ratios(docs: DataFrame, sample: DataFrame) -> np.ndarray:
 
 def score(texts: pa.Array, doc_ids: np.ndarray, ratios: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
     """Log weights and their sums with Gumbel noise; texts without an n-gram get minus infinity."""
-    entries, at = features(texts)
-    lengths = np.diff(at)
-    weights = np.full(len(texts), -np.inf)
-    full = np.flatnonzero(lengths)
-    if len(full):
-        weights[full] = STANDARD_LENGTH * np.add.reduceat(ratios[entries], at[:-1][full]) / lengths[full]
+    sums, lengths = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
+    for entries, at in features(texts):
+        sums += text_sums(ratios[entries], at)
+        lengths += np.diff(at)
+    weights = np.where(lengths > 0, STANDARD_LENGTH * sums / np.maximum(lengths, 1), -np.inf)
     even = (mix(doc_ids.astype(np.uint64) * np.uint64(2) + mix(np.array([seed]))) >> np.uint64(11)).astype(np.float64)
     return weights, weights - np.log(-np.log((even + 0.5) / (1 << 53)))
 
@@ -110,9 +105,11 @@ def lowest_of_top(scores: DataFrame, k: int) -> float:
     """The smallest ``noisy`` among the ``k`` largest, found by counting in ever narrower ranges."""
     scores = scores.where(F.col("noisy") > float("-inf"))
     low, high = scores.agg(F.min("noisy"), F.max("noisy")).first()
+    if k < 1 or low is None:
+        return float("inf")
     for _ in range(RANK_ROUNDS):
         width = (high - low) / RANK_BINS
-        if k < 1 or low is None or low + width == low:
+        if low + width == low:
             break
         place = F.least(F.floor((F.col("noisy") - low) / width), F.lit(RANK_BINS - 1))
         counts = dict(scores.where(F.col("noisy").between(low, high)).groupBy(place.alias("bin")).count().collect())
@@ -121,7 +118,7 @@ def lowest_of_top(scores: DataFrame, k: int) -> float:
                 break
             k -= counts[at]
         low, high = low + at * width, low + (at + 1) * width
-    return float("inf") if k < 1 or low is None else low
+    return low
 
 
 class Selection:

@@ -75,7 +75,10 @@ def measure(texts: pa.Array) -> list[np.ndarray]:
     order = np.lexsort((runs, text_of[at]))
     ordered, owner = runs[order], text_of[at][order]
     equal = (ordered[1:] == ordered[:-1]) & (owner[1:] == owner[:-1])
-    again = at[order[np.concatenate([equal, [False]]) | np.concatenate([[False], equal])]]
+    twice = np.zeros(len(order) + 1, bool)  # equal to the next run or to the one before
+    twice[: len(equal)] |= equal
+    twice[1 : len(equal) + 1] |= equal
+    again = at[order[twice[:-1]]]
     cover = np.zeros(len(hashes) + 1, np.int64)
     np.add.at(cover, again, 1)
     np.add.at(cover, again + WINDOW_WORDS, -1)

@@ -48,7 +48,7 @@ def fingerprints(docs: DataFrame, length: int = 3) -> DataFrame:
     ship_package(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_slices(batches, 1 << 20):
+        for batch, texts in text_slices(batches):
             hashes = [np.array(text_fingerprint_hashes(t, length), ">u8") for t in texts.cast(pa.large_binary()).to_pylist()]
             out = np.zeros(len(hashes), np.int64)
             for i, h in enumerate(hashes):
@@ -131,7 +131,8 @@ def whole_shards(batches: Iterator[pa.RecordBatch], key: str, rows: int) -> Iter
     """Sorted batches put together so that all rows of a key come at once, about ``rows`` at a time."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
-        held.append(batch)
+        if batch.num_rows:
+            held.append(batch)
         if sum(b.num_rows for b in held) >= rows:
             table = pa.Table.from_batches(held)
             keys = table[key].to_numpy()

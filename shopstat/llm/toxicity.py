@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopstat.llm.frames import text_slices
+from shopstat.llm.frames import text_slices, text_sums
 from shopstat.llm.words import find_words, hash_words
 from shopstat.session import ship_package
 
@@ -40,14 +40,6 @@ def terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return pairs & (1 << BUCKET_BITS) - 1, np.searchsorted(pairs >> BUCKET_BITS, np.arange(len(texts) + 1))
 
 
-def text_sums(values: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """The sum of ``values`` over each text's terms."""
-    out, full = np.zeros(len(at) - 1), at[1:] > at[:-1]
-    if full.any():
-        out[full] = np.add.reduceat(values, at[:-1][full])
-    return out
-
-
 class LinearModel:
     """Logistic regression on terms and a few probabilities.
 

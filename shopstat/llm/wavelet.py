@@ -154,21 +154,20 @@ class LibraryTextEncoder(PieceEncoder):
         for name, i in names.items():
             self.lengths[i] = len(name)  # one letter stands for one byte
 
-    def encode_pieces(self, pieces: list[str]) -> Iterator[tuple[str, np.ndarray]]:
-        spaced = [p for p in pieces if p[:1] == " "]
-        for at in range(0, len(spaced), JOINED_PIECES):
-            part = spaced[at : at + JOINED_PIECES]
-            # A piece that ends in white space would take the next one's space along.
-            part = sorted(part, key=lambda p: p[-1].isspace() or p[-1] in "\x1c\x1d\x1e\x1f")
-            safe = sum(not (p[-1].isspace() or p[-1] in "\x1c\x1d\x1e\x1f") for p in part)
-            ids = np.array(self.tokenizer.encode_batch_fast(["".join(part[:safe])], add_special_tokens=False)[0].ids, np.int64)
-            ends = np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum([len(p.encode()) for p in part[:safe]])) + 1
-            yield from zip(part[:safe], np.split(ids, ends[:-1]) if safe else [])
-            yield from self._one_by_one(part[safe:])
-        yield from self._one_by_one([p for p in pieces if p[:1] != " "])
-
-    def _one_by_one(self, pieces: list[str]) -> Iterator[tuple[str, list[int]]]:
-        yield from zip(pieces, (e.ids for e in self.tokenizer.encode_batch_fast(pieces, add_special_tokens=False)))
+    def encode_pieces(self, pieces: list[str]) -> Iterator[tuple[str, bytes]]:
+        # A piece without a space before it, or with white space at its end, would not stay apart from its neighbours.
+        joined = [p for p in pieces if p[:1] == " " and not p[-1].isspace()]
+        for at in range(0, len(joined), JOINED_PIECES):
+            part = joined[at : at + JOINED_PIECES]
+            ids = np.array(self.tokenizer.encode_batch_fast(["".join(part)], add_special_tokens=False)[0].ids, "<u4")
+            ends = 4 * np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum([len(p.encode()) for p in part])) + 4
+            raw, start = ids.tobytes(), 0
+            for piece, end in zip(part, ends.tolist()):
+                yield piece, raw[start:end]
+                start = end
+        alone = [p for p in pieces if p[:1] != " " or p[-1].isspace()]
+        for piece, found in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)):
+            yield piece, np.array(found.ids, "<u4").tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -254,7 +253,8 @@ def read_token_shards(shards: DataFrame) -> DataFrame:
                     ["doc_id", "start", "n_tokens", "ids_crc32"],
                 )
 
-    return placed.repartition(F.col("path")).mapInArrow(run, "doc_id LONG, start LONG, n_tokens LONG, ids_crc32 LONG")
+    tasks = int(shards.sparkSession.conf.get("spark.sql.shuffle.partitions"))  # a number, so that small rows are not put together
+    return placed.repartition(tasks, "path").mapInArrow(run, "doc_id LONG, start LONG, n_tokens LONG, ids_crc32 LONG")
 
 
 def token_shards(docs: DataFrame, tokenizer_text: str, folder: str) -> DataFrame:
