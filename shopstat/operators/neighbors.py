@@ -16,18 +16,25 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstat.workspace import solid
 
 
-def _cell(x, edges: list[float]):
-    """0-based index of the cell holding x, given inner cell edges (values past the ends go to the end cells)."""
-    expr = F.lit(0)
-    for e in edges:
-        expr = expr + (x >= F.lit(e)).cast("int")
-    return expr.cast("long")
+def _with_cells(df: DataFrame, edges: dict[str, list[float]], value: str, cell: str) -> DataFrame:
+    """Add the 0-based cell of each feature, found by binary search in its inner edges.
+
+    ``value`` and ``cell`` prefix the columns read (by feature) and added (by number); values past the ends go to the end cells.
+    """
+    for i, (feature, inner) in enumerate(edges.items()):
+        if inner:
+            split = Bucketizer(splits=[-math.inf, *inner, math.inf], inputCol=f"{value}{feature}", outputCol=f"{cell}{i}", handleInvalid="keep")
+            df = split.transform(df).withColumn(f"{cell}{i}", F.col(f"{cell}{i}").cast("long"))
+        else:
+            df = df.withColumn(f"{cell}{i}", F.lit(0).cast("long"))
+    return df
 
 
 def knn_join(train: DataFrame, queries: DataFrame, features: Sequence[str], k: int,
@@ -55,13 +62,16 @@ def knn_join(train: DataFrame, queries: DataFrame, features: Sequence[str], k: i
     tr = train.select(
         *[F.col(c).alias(f"t_{c}") for c in train_key], *[F.col(c).alias(f"t_{c}") for c in payload],
         *[F.col(f).cast("double").alias(f"tx_{f}") for f in features],
-        *[_cell(F.col(f).cast("double"), edges[f]).alias(f"c{i}") for i, f in enumerate(features)],
     )
+    # Of training rows with equal features only the first k by key can be among the nearest.
+    equal = Window.partitionBy(*[f"tx_{f}" for f in features]).orderBy(*[f"t_{c}" for c in train_key])
+    tr = tr.withColumn("_turn", F.row_number().over(equal)).filter(F.col("_turn") <= k).drop("_turn")
+    tr = _with_cells(tr, edges, "tx_", "c")
     pending = queries.select(
         *[F.col(c).alias(f"q_{c}") for c in query_key],
         *[F.col(f).cast("double").alias(f"qx_{f}") for f in features],
-        *[_cell(F.col(f).cast("double"), edges[f]).alias(f"qc{i}") for i, f in enumerate(features)],
     )
+    pending = _with_cells(pending, edges, "qx_", "qc")
     want = min(k, n)
     done = []
     r = 1

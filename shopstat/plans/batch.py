@@ -9,7 +9,7 @@ from shopstat import workspace
 from shopstat.functions.columns import money
 from shopstat.operators.commerce import unique_purchases
 from shopstat.plans import shop
-from shopstat.sources.tables import read_table, schema_of
+from shopstat.sources.tables import read_table, schema_of, table_path
 from shopstat.streaming.jobs import ingest_purchase_feed
 
 SERVED_TABLES = ["shoppers", "categories", "products", "purchases"]
@@ -53,6 +53,7 @@ def purchase_state_upsert(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+INPUTS = ("shoppers", "categories", "products", "web_sessions", "purchases", "carts")
 ANALYSES = [
     ("also_bought_pairs", shop.also_bought_pairs),
     ("product_affinity_top_pairs", shop.product_affinity_top_pairs),
@@ -69,9 +70,10 @@ def shop_batch_refresh(spark: SparkSession, base: str) -> DataFrame:
 
     Each finished step leaves a marker holding its row count. A rerun skips
     marked steps and finishes the rest, so a stopped run resumes and a
-    completed run changes nothing.
+    completed run changes nothing until the input tables change.
     """
-    done_dir = workspace.job_dir(spark, "batch", "done", source=base)
+    inputs = workspace.content_tag(spark, *(table_path(base, name) for name in INPUTS))
+    done_dir = workspace.job_dir(spark, "batch", f"done-{inputs}", source=base)
 
     def step(name: str, run) -> int:
         marker = f"{done_dir}/{name}"

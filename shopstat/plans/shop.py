@@ -16,7 +16,7 @@ from shopstat.functions.columns import TWO_PI, flatten_structs, iso_text
 from shopstat.operators import commerce as C
 from shopstat.operators.relational import prefix_scan, unpivot_cells
 from shopstat.sources.json_io import write_json_result
-from shopstat.sources.tables import read_table
+from shopstat.sources.tables import read_table, table_path
 
 KIOSK_USER = "user_000000000"
 
@@ -160,7 +160,8 @@ GROUP BY 1, 2 ORDER BY 1, 2"""
 
 def cohort_quantity_matrix(spark: SparkSession, base: str) -> DataFrame:
     out = C.cohort_matrix(read_table(spark, base, "shoppers"), read_table(spark, base, "purchases"))
-    return write_json_result(out, _result_dir(spark, base, "cohort_quantity_matrix"))
+    rows = write_json_result(out, _result_dir(spark, base, "cohort_quantity_matrix"))
+    return rows.orderBy("registration_month", "txn_month")
 
 
 MONTHLY_TRANSACTION_TREND_SQL = f"""
@@ -263,17 +264,19 @@ def cyclical_time_features(spark: SparkSession, base: str) -> DataFrame:
 
 
 def session_index_table(spark: SparkSession, base: str, reload: bool = False) -> DataFrame:
-    """The stored session index for the tables in ``base``; built on first use.
+    """The stored session index for the tables in ``base``; brought up to date when the sessions have changed.
 
     The table is written range-partitioned and sorted by row key, so a key
     prefix lookup reads only the row groups whose key range can match.
     """
     table_dir = workspace.job_dir(spark, "tables", "session_index", source=base)
     current = workspace.read_current(spark, table_dir)
-    if current is None or reload:
+    loaded = f"{table_dir}-loads/{workspace.content_tag(spark, table_path(base, 'web_sessions'))}"
+    if current is None or reload or not workspace.path_exists(spark, loaded):
         merged = C.session_index(read_table(spark, base, "web_sessions"), current)
         merged = merged.repartitionByRange("row_key").sortWithinPartitions("row_key")
         workspace.write_version(merged, table_dir)
+        workspace.mark_done(spark, loaded)
         current = workspace.read_current(spark, table_dir)
     return current
 

@@ -31,14 +31,15 @@ _DELTA = re.compile(r"^batch-(\d{12})-[0-9a-f]+$")
 _BASE = re.compile(r"^v-\d{20}-[0-9a-f]{8}-upto-(-?\d+)$")
 
 
-def file_stream(spark: SparkSession, folder: str, file_name: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """Stream the Parquet file(s) named ``file_name`` in ``folder`` with a declared schema."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", file_name)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def file_stream(spark: SparkSession, folder: str, name: str, schema, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the Parquet table ``name`` in ``folder``, a single file or a folder of files, with a declared schema."""
+    reader = spark.readStream.schema(schema)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    fs, path = workspace._fs(spark, f"{folder}/{name}")
+    if fs.exists(path) and fs.getFileStatus(path).isDirectory():
+        return reader.parquet(f"{folder}/{name}")
+    return reader.option("pathGlobFilter", name).parquet(folder)
 
 
 def _committed_children(spark: SparkSession, folder: str, pattern: re.Pattern) -> list[tuple[int, str]]:

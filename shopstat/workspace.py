@@ -96,6 +96,17 @@ def write_text_file_once(spark: SparkSession, path: str, text: str) -> bool:
     return bool(fs.rename(tmp, p))
 
 
+def content_tag(spark: SparkSession, *paths: str) -> str:
+    """Short tag of the files below ``paths`` (names, sizes, times of change); it changes when the input does."""
+    files = []
+    for path in paths:
+        fs, p = _fs(spark, path)
+        if fs.exists(p):
+            found = fs.listStatus(p)
+            files += sorted(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}" for f in found)
+    return hashlib.sha1("\n".join(files).encode()).hexdigest()[:12]
+
+
 def new_version_dir(table_dir: str) -> str:
     """A fresh version folder name that sorts after every earlier one."""
     return f"{table_dir}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
