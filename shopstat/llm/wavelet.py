@@ -31,6 +31,8 @@ BLOCK_BITS = 1 << 18
 # A shard is closed at the first document that brings it to this many ids.
 SHARD_TOKENS = 4 << 20
 END_ID = 0
+# Bytes of text encoded at a time; pieces that occur again in them are looked up once.
+ENCODED_BYTES = 4 << 20
 # Pieces put into one text for the tokenizer at a time.
 JOINED_PIECES = 2_000
 
@@ -212,7 +214,7 @@ def write_token_shards(docs: DataFrame, tokenizer_text: str, folder: str, shard_
                 x.clear()
             return row
 
-        for batch, texts in text_slices(batches):
+        for batch, texts in text_slices(batches, ENCODED_BYTES):
             part = batch.column(2)[0].as_py()
             found, at = encoder.encode(texts)
             ids.append(np.insert(found.astype(np.uint32), at[1:], END_ID))
