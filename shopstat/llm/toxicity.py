@@ -89,7 +89,7 @@ class ToxicityChain:
     """A fitted chain: a model for each category in order, and the probability from which it holds."""
 
     def __init__(
-        self, docs: DataFrame, labels: DataFrame, categories: tuple[str, ...], most_labelled: int = 20_000, folds: int = 3,
+        self, docs: DataFrame, labels: DataFrame, categories: tuple[str, ...], most_labelled: int = 8_000, folds: int = 3,
         penalty: float = 1e-4, steps: int = 150,
     ):
         """Fit on the ``docs`` (``doc_id``, ``text``) that ``labels`` (``doc_id``, 0/1 for each category) names.
