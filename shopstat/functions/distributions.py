@@ -1,8 +1,7 @@
 """Normal, Student t and F distribution functions for model summaries.
 
 These run on the driver once per model statistic (never per row). The
-incomplete beta function uses the Lentz continued fraction, the normal
-quantile Acklam's rational approximation refined by Newton steps.
+incomplete beta function uses its continued fraction, the normal quantile Acklam's rational approximation refined by Newton steps.
 """
 
 from __future__ import annotations
@@ -18,10 +17,6 @@ def normal_sf(x: float) -> float:
     return 0.5 * math.erfc(x / math.sqrt(2.0))
 
 
-def normal_two_sided_p(z: float) -> float:
-    return 2.0 * normal_sf(abs(z))
-
-
 # Coefficients of Acklam's rational approximation to the inverse normal CDF.
 _A = [-3.969683028665376e01, 2.209460984245205e02, -2.759285104469687e02,
       1.383577518672690e02, -3.066479806614716e01, 2.506628277459239e00]
@@ -55,46 +50,31 @@ def normal_ppf(p: float) -> float:
     return x
 
 
-def _betacf(a: float, b: float, x: float) -> float:
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = tiny if abs(d) < tiny else d
-    d = 1.0 / d
-    h = d
-    for m in range(1, 10000):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
+def _beta_fraction(a: float, b: float, x: float, terms: int) -> float:
+    """1 + d1 x / (1 + d2 x / (1 + ...)) up to the given number of terms, from the innermost outwards."""
+    value = 1.0
+    for n in range(terms, 0, -1):
+        m = n // 2
+        top = -(a + m) * (a + b + m) if n % 2 else m * (b - m)
+        value = 1.0 + top * x / ((a + n - 1) * (a + n) * value)
+    return value
 
 
 def betainc(a: float, b: float, x: float) -> float:
-    """Regularized incomplete beta I_x(a, b)."""
+    """Regularized incomplete beta I_x(a, b), by its continued fraction with ever more terms until it settles."""
     if x <= 0.0:
         return 0.0
     if x >= 1.0:
         return 1.0
-    lbt = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    bt = math.exp(lbt)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return bt * _betacf(a, b, x) / a
-    return 1.0 - bt * _betacf(b, a, 1.0 - x) / b
+    above = x > (a + 1.0) / (a + b + 2.0)
+    if above:  # the fraction settles fast only below the mean
+        a, b, x = b, a, 1.0 - x
+    scale = math.exp(math.lgamma(a + b) - math.lgamma(a + 1.0) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x))
+    terms, before, value = 32, math.inf, _beta_fraction(a, b, x, 16)
+    while abs(value - before) > 1e-15 * abs(value) and terms <= 1 << 20:
+        before, value = value, _beta_fraction(a, b, x, terms)
+        terms *= 2
+    return 1.0 - scale / value if above else scale / value
 
 
 def t_sf(t: float, df: float) -> float:

@@ -73,6 +73,29 @@ def gaussian_nb_posterior(moms: dict, features: Sequence[str], positive: str, ne
     return sigmoid(score(moms[positive]) - score(moms[negative]))
 
 
+def discriminant_parameters(moms: dict, positive: str, negative: str) -> list[tuple[str, str, str, str, float]]:
+    """(model, class, statistic, feature, value) for what the three posteriors above are built from.
+
+    Covariances name two features, and what both classes share has the class 'all'. The scaling is the
+    direction that separates the classes best, with variance one under the pooled covariance.
+    """
+    n, names = sum(m.n for m in moms.values()), moms[positive].names
+    pairs = [(i, j) for i in range(len(names)) for j in range(i, len(names))]
+    pooled = sum(m.scp for m in moms.values()) / (n - len(moms))
+    rows = []
+    for label, m in moms.items():
+        for model in ("lda", "qda", "naive_bayes"):
+            rows.append((model, label, "prior", "", m.n / n))
+            rows += [(model, label, "mean", name, mean) for name, mean in zip(names, m.mean)]
+        rows += [("naive_bayes", label, "variance", name, v / m.n) for name, v in zip(names, np.diag(m.scp))]
+        rows += [("qda", label, "covariance", f"{names[i]}:{names[j]}", m.scp[i, j] / (m.n - 1)) for i, j in pairs]
+    rows += [("lda", "all", "covariance", f"{names[i]}:{names[j]}", pooled[i, j]) for i, j in pairs]
+    apart = moms[positive].mean - moms[negative].mean
+    towards = np.linalg.solve(pooled, apart)
+    rows += [("lda", "all", "scaling", name, w) for name, w in zip(names, towards / math.sqrt(apart @ towards))]
+    return [(*row[:4], float(row[4])) for row in rows]
+
+
 def threshold_label(prob: Column, threshold: float, positive: str, negative: str) -> Column:
     if not 0.0 <= threshold <= 1.0:
         raise ValueError("threshold must lie in [0, 1]")

@@ -4,7 +4,7 @@ Davies-Bouldin and Calinski-Harabasz need only per-cluster counts, centroids
 and spreads: one or two grouped aggregations. The silhouette needs each row's
 mean distance to every cluster; instead of all pairs, each cluster is
 summarized on a fine grid (count and centroid of the rows in each cell, a
-size-checked table broadcast to the tasks), and each row's mean distance to a
+table bounded by the grid that every task gets), and each row's mean distance to a
 cluster is the count-weighted distance to those cell centroids. Every row is
 scored; the error is second order in the cell width.
 """
@@ -20,8 +20,6 @@ from pyspark.sql import functions as F
 
 from shopstat.session import ship_package
 
-MAX_SUMMARY_CELLS = 250_000
-
 
 def _silhouette_batches(batches, feats, clusters, cell_xy, cell_n, sizes):
     for pdf in batches:
@@ -49,14 +47,17 @@ def _silhouette_batches(batches, feats, clusters, cell_xy, cell_n, sizes):
 
 
 def silhouette(df: DataFrame, features: Sequence[str], cluster: Column, bins: int = 48) -> tuple[int, float]:
-    """Mean silhouette (Euclidean) and the number of clusters."""
+    """The number of clusters and the mean silhouette (Euclidean), for one or two features without far outliers.
+
+    The driver receives at most ``bins ** len(features)`` cells a cluster, whatever the number of rows.
+    With more features, or where a few rows stretch the grid, use MLlib's ``ClusteringEvaluator``.
+    """
     feats = list(features)
     data = df.select(cluster.alias("_cl"), *[F.col(f).cast("double").alias(f) for f in feats]).na.drop()
     stats = data.agg(*[F.min(f).alias(f"lo_{f}") for f in feats], *[F.max(f).alias(f"hi_{f}") for f in feats]).collect()[0]
     sizes_rows = data.groupBy("_cl").count().orderBy("_cl").collect()
     clusters = [r["_cl"] for r in sizes_rows]
     k = len(clusters)
-    bins = max(2, min(bins, int((MAX_SUMMARY_CELLS / max(k, 1)) ** (1.0 / len(feats)))))
     cell_exprs = []
     for f in feats:
         lo, hi = stats[f"lo_{f}"], stats[f"hi_{f}"]
@@ -65,8 +66,6 @@ def silhouette(df: DataFrame, features: Sequence[str], cluster: Column, bins: in
     cells = data.select("_cl", *feats, *cell_exprs).groupBy("_cl", *[f"_c_{f}" for f in feats]).agg(
         F.count(F.lit(1)).alias("n"), *[F.avg(f).alias(f) for f in feats]
     ).collect()
-    if len(cells) > MAX_SUMMARY_CELLS:
-        raise ValueError("cluster summary exceeds its size bound")
     by = {c: [] for c in clusters}
     for r in cells:
         by[r["_cl"]].append(r)

@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shopstat.operators.quantiles import exact_quantiles
+from shopstat.operators.quantiles import BROADCAST_ROWS, exact_quantiles
+from shopstat.workspace import solid
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -198,11 +199,13 @@ def box_summary(df: DataFrame, value: str, by: str) -> DataFrame:
     def at(p):
         return F.max(F.when(F.col("prob") == p, F.col("quantile")))
 
-    wide = q.groupBy(by).agg(at(0.25).alias("q1"), at(0.5).alias("median"), at(0.75).alias("q3"), F.max("n").alias("n")
-    ).withColumn("iqr", F.col("q3") - F.col("q1"))
+    wide = solid(q.groupBy(by).agg(
+        at(0.25).alias("q1"), at(0.5).alias("median"), at(0.75).alias("q3"), F.max("n").alias("n")
+    ).withColumn("iqr", F.col("q3") - F.col("q1")))
     lo = F.col("q1") - 1.5 * F.col("iqr")
     hi = F.col("q3") + 1.5 * F.col("iqr")
-    joined = vals.join(wide, by)
+    # one row per group: broadcast while that stays small, so the rows of a large group stay where they are
+    joined = vals.join(F.broadcast(wide) if wide.count() <= BROADCAST_ROWS else wide, by)
     stats = joined.groupBy(by).agg(
         F.min(F.when(F.col("_v") >= lo, F.col("_v"))).alias("lower_whisker"),
         F.max(F.when(F.col("_v") <= hi, F.col("_v"))).alias("upper_whisker"),

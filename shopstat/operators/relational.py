@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shopstat.workspace import solid
+
 
 def _has_map(dt) -> bool:
     if isinstance(dt, T.MapType):
@@ -64,6 +66,12 @@ def upsert_by_key(current: DataFrame | None, updates: DataFrame, key: str, seq:
     return latest_per_key(upd, key, ["_src", *seq]).drop("_src")
 
 
+def broadcast_if_small(df: DataFrame, most_rows: int = 100_000) -> DataFrame:
+    """``df``, computed once and marked for a broadcast join if it has at most ``most_rows`` rows."""
+    df = solid(df)
+    return F.broadcast(df) if df.count() <= most_rows else df
+
+
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """Sort with a full tie-break and keep ``k`` rows (planned as a per-partition top-k)."""
     return df.orderBy(*order).limit(k)
@@ -137,54 +145,9 @@ def rows_at_positions(df: DataFrame, order: Sequence[str], positions: Sequence[i
     return out.filter(cond) if cond is not None else out
 
 
-def _lag_partition(batches, key_cols, value_col, tails):
-    import pandas as pd
-
-    frames = [pdf for pdf in batches if not pdf.empty]
-    if not frames:
-        return
-    pdf = pd.concat(frames, ignore_index=True)
-    pid = int(pdf["_pid"].iloc[0])
-    keys = pdf[key_cols].astype(str).agg("\x1f".join, axis=1)
-    prev = pdf[value_col].shift(1)
-    same = keys.eq(keys.shift(1))
-    prev = prev.where(same)
-    # the first row continues the series of the nearest earlier non-empty partition
-    earlier = [p for p in tails if p < pid]
-    if earlier:
-        tail_key, tail_value = tails[max(earlier)]
-        if keys.iloc[0] == tail_key:
-            prev.iloc[0] = tail_value
-    yield pdf.assign(_prev=prev)
-
-
 def lag_ordered(df: DataFrame, key: Sequence[str], order: Sequence[str], value: str, out: str) -> DataFrame:
     """Previous ``value`` within each ``key`` in ``order``; null on a key's first row.
 
-    A long series is not gathered into one task: the table is range
-    partitioned on (key, order), each partition computes lags locally, and the
-    last row of every partition (one small row each) is passed on so the next
-    partition's first row can continue its series.
+    A series is sorted in one task, so this is for series that grow with the calendar, such as one row a day.
     """
-    from pyspark.sql import types as T
-
-    from shopstat.session import ship_package
-
-    ship_package(df.sparkSession)
-    key, order = list(key), list(order)
-    ordered = (
-        df.repartitionByRange(*key, *order).sortWithinPartitions(*key, *order)
-        .withColumn("_pid", F.spark_partition_id())
-        .checkpoint()
-    )
-    last = ordered.groupBy("_pid").agg(
-        F.max_by(F.struct(*[F.col(c).cast("string") for c in key], F.col(value)), F.struct(*key, *order)).alias("t")
-    ).collect()
-    tails = {}
-    for row in last:
-        t = row["t"]
-        tails[row["_pid"]] = ("\x1f".join(str(t[i]) for i in range(len(key))), t[len(key)])
-    vtype = ordered.schema[value].dataType
-    schema = T.StructType(list(ordered.schema.fields) + [T.StructField("_prev", vtype)])
-    lagged = ordered.mapInPandas(lambda it: _lag_partition(it, key, value, tails), schema)
-    return lagged.withColumnRenamed("_prev", out).drop("_pid")
+    return df.withColumn(out, F.lag(value).over(Window.partitionBy(*key).orderBy(*order)))

@@ -131,6 +131,13 @@ def gaussian_naive_bayes(spark: SparkSession, base: str) -> DataFrame:
     return _discriminant(spark, base, CL.gaussian_nb_posterior)
 
 
+def discriminant_parameters(spark: SparkSession, base: str, features=("lag1", "lag2")) -> DataFrame:
+    """What the discriminants and naive Bayes learned from the training days, one row per parameter."""
+    train, _ = model_rows(spark, base)
+    rows = CL.discriminant_parameters(CL.class_moments(train, list(features), "direction"), UP, DOWN)
+    return spark.createDataFrame(rows, "model STRING, direction STRING, statistic STRING, feature STRING, value DOUBLE")
+
+
 def _knn(spark: SparkSession, base: str, features, ks) -> DataFrame:
     train, test = model_rows(spark, base)
     train = solid(train.select(*KEY, *features, "direction"))

@@ -8,7 +8,9 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.ml import Pipeline, Transformer
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator, RegressionEvaluator
+from pyspark.ml.evaluation import (
+    BinaryClassificationEvaluator, ClusteringEvaluator, MulticlassClassificationEvaluator, RegressionEvaluator,
+)
 from pyspark.ml.feature import (
     CountVectorizer, IDF, Imputer, Normalizer, RegexTokenizer, StandardScaler, StopWordsRemover, VectorAssembler,
 )
@@ -75,10 +77,9 @@ def _scaled_players(spark: SparkSession, base: str) -> DataFrame:
 
 def kmeans_clusters(spark: SparkSession, base: str, k: int = 4, seed: int = SEED) -> DataFrame:
     """k-means on standardized at-bats, hits, walks and years; one cluster id per player."""
-    data = _scaled_players(spark, base).cache()
+    data = solid(_scaled_players(spark, base))
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(data)
-    out = model.transform(data).select("player_id", F.col("cluster").cast("int").alias("cluster"))
-    return out
+    return model.transform(data).select("player_id", F.col("cluster").cast("int").alias("cluster"))
 
 
 def elbow_curve(spark: SparkSession, base: str, ks=range(2, 11), seed: int = SEED) -> DataFrame:
@@ -115,7 +116,7 @@ def isolation_forest_scores(spark: SparkSession, base: str, contamination: float
     """Score of 100 trees grown on 256-row samples; outliers above the (1 - contamination) score quantile."""
     data = _purchase_features(spark, base)
     forest = IF.fit(data, F.col("transaction_id"), PURCHASE_FEATURES, n_trees=100, sample_size=256, seed=SEED)
-    scored = IF.score(data, forest, ["transaction_id"])
+    scored = solid(IF.score(data, forest, ["transaction_id"]))
     return _flag(scored, contamination).select("transaction_id", "score", "is_outlier")
 
 
@@ -132,7 +133,7 @@ def anomaly_detection_workflow(spark: SparkSession, base: str, contamination: fl
     forest = IF.fit(scaled.filter(~F.col("_test")), F.col("transaction_id"), feats, seed=SEED)
     scored_train = IF.score(scaled.filter(~F.col("_test")), forest, ["transaction_id"])
     cut = exact_quantiles(scored_train, "score", [1 - contamination]).collect()[0]["quantile"]
-    test = IF.score(scaled.filter(F.col("_test")), forest, ["transaction_id", "status"])
+    test = solid(IF.score(scaled.filter(F.col("_test")), forest, ["transaction_id", "status"]))
     test = test.withColumn("y", (F.col("status") == "refunded").cast("double")).withColumn(
         "pred", F.when(F.col("score") > F.lit(cut), "refunded").otherwise("other")
     ).withColumn("truth", F.when(F.col("y") == 1, "refunded").otherwise("other"))
@@ -425,10 +426,10 @@ def shopper_segmentation(spark: SparkSession, base: str, k: int = 4, ks=range(2,
         rows.append(("elbow_wssse", kk, float(KMeans(k=kk, seed=SEED).fit(data).summary.trainingCost)))
     model = KMeans(k=k, seed=SEED, predictionCol="cluster").fit(data)
     assigned = model.transform(data)
-    _, sil = CLU.silhouette(assigned, zc, F.col("cluster"), bins=12)
+    sil = ClusteringEvaluator(predictionCol="cluster", distanceMeasure="squaredEuclidean").evaluate(assigned)
     _, db = CLU.davies_bouldin(assigned, zc, F.col("cluster"))
     _, ch = CLU.calinski_harabasz(assigned, zc, F.col("cluster"))
-    rows += [("silhouette", k, sil), ("davies_bouldin", k, db), ("calinski_harabasz", k, ch)]
+    rows += [("silhouette_squared_distance", k, sil),("davies_bouldin", k, db), ("calinski_harabasz", k, ch)]
     for r in assigned.groupBy("cluster").count().collect():
         rows.append((f"size_of_cluster_{r['cluster']}", k, float(r["count"])))
     data.unpersist()

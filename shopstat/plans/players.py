@@ -116,6 +116,14 @@ def ols_coefficients(spark: SparkSession, base: str) -> DataFrame:
     return _df(spark, rows, "term STRING, coef DOUBLE, std_err DOUBLE, t DOUBLE, p_value DOUBLE")
 
 
+def coefficient_intervals(spark: SparkSession, base: str, level: float = 0.95) -> DataFrame:
+    """Confidence intervals of the least-squares coefficients."""
+    f = L.ols(L.total(design_moments(spark, base, by=None)), PREDICTORS, Y)
+    half = D.t_ppf((1 + level) / 2, f.n - f.p) * np.sqrt(f.sigma2 * np.array([f.intercept_var_factor(), *np.diag(f.xtx_inv)]))
+    rows = [(t, c, c - h, c + h) for t, c, h in zip(["intercept", *f.terms], [f.intercept, *f.coef], half)]
+    return _df(spark, rows, "term STRING, coef DOUBLE, ci_lower DOUBLE, ci_upper DOUBLE")
+
+
 def ols_fit_summary(spark: SparkSession, base: str) -> DataFrame:
     m = L.total(design_moments(spark, base, by=None))
     f = L.ols(m, PREDICTORS, Y)
@@ -247,6 +255,20 @@ def stepwise_cv_path(spark: SparkSession, base: str) -> DataFrame:
     return _df(spark, rows, "size INT, terms ARRAY<STRING>, train_mse DOUBLE, cv_mse DOUBLE")
 
 
+def stepwise_holdout_path(spark: SparkSession, base: str, test_share: float = 0.2) -> DataFrame:
+    """Forward selection on the training rows, with the error of each size on the rows held out (null if none are)."""
+    d = design(_players(spark, base)).withColumn("held_out", F.col("u") < test_share)
+    parts = L.moments(d, _cols(PREDICTORS + [Y]), by="held_out")
+    train, test = parts[False], parts.get(True)
+    path = L.forward_path(train, PREDICTORS, Y)
+    rows = [
+        (size, path[:size], L.rss_of(train, path[:size], Y) / train.n,
+         L.fit_sse(train, test, path[:size], Y) / test.n if test else None)
+        for size in range(len(path) + 1)
+    ]
+    return _df(spark, rows, "size INT, terms ARRAY<STRING>, train_mse DOUBLE, test_mse DOUBLE")
+
+
 def _subset_rss(batches, gram: np.ndarray, names: list[str]):
     """RSS of every subset (bit mask) from the broadcast centred cross-product matrix."""
     p = len(names) - 1

@@ -56,6 +56,40 @@ def test_ols_coefficients_and_inference(spark, medium, design):
     assert s.sigma2 == pytest.approx(rss / (n - p), rel=1e-8)
 
 
+def test_coefficient_intervals_hold_the_values_not_rejected(spark, medium, design):
+    X, y = design[PRED].to_numpy(float), design.salary.to_numpy(float)
+    beta, X1 = _ols(X, y)
+    n, p = X1.shape
+    se = np.sqrt(((y - X1 @ beta) ** 2).sum() / (n - p) * np.diag(np.linalg.inv(X1.T @ X1)))
+    got = players.coefficient_intervals(spark, medium).toPandas().set_index("term").loc[["intercept"] + PRED]
+    assert np.allclose(got.coef, beta, rtol=1e-6, atol=1e-6)
+    for edge in (got.ci_lower, got.ci_upper):  # at the edge of its interval, a coefficient has a p-value of 5%
+        for b, e, s in zip(beta, edge, se):
+            assert D.t_two_sided_p((b - e) / s, n - p) == pytest.approx(0.05, rel=1e-5)
+
+
+def test_stepwise_holdout_path_is_built_on_training_rows(spark, medium, design):
+    import hashlib
+
+    u = np.array([int(hashlib.md5(f"42:{i}".encode()).hexdigest()[:8], 16) / 2**32 for i in design.player_id])
+    train, test = design[u >= 0.2], design[u < 0.2]
+    chosen = []
+    got = players.stepwise_holdout_path(spark, medium).toPandas().sort_values("size")
+    assert list(got["size"]) == list(range(len(PRED) + 1))
+    for row in got.itertuples():
+        if row.size:
+            def rss(t):
+                beta, X1 = _ols(train[chosen + [t]].to_numpy(float), train.salary.to_numpy(float))
+                return ((train.salary - X1 @ beta) ** 2).sum()
+
+            chosen.append(min(sorted(set(PRED) - set(chosen)), key=rss))
+        beta, X1 = _ols(train[chosen].to_numpy(float), train.salary.to_numpy(float))
+        held = np.column_stack([np.ones(len(test)), test[chosen].to_numpy(float)])
+        assert list(row.terms) == chosen
+        assert row.train_mse == pytest.approx(((train.salary - X1 @ beta) ** 2).mean(), rel=1e-6)
+        assert row.test_mse == pytest.approx(((test.salary - held @ beta) ** 2).mean(), rel=1e-6)
+
+
 def test_diagnostics_leverage_sums_to_p(spark, medium, design):
     diag = players.regression_diagnostics(spark, medium).toPandas()
     assert diag.leverage.sum() == pytest.approx(len(PRED) + 1, rel=1e-6)
@@ -214,6 +248,25 @@ def test_discriminants_match_formulas(spark, medium):
         assert np.allclose([got[k] for k in key], want, rtol=1e-8, atol=1e-10)
 
 
+def test_discriminant_parameters_match_numpy(spark, medium):
+    tr, _ = _market(medium)
+    part = {c: tr[tr.direction == c][["lag1", "lag2"]].to_numpy() for c in ("Down", "Up")}
+    got = {tuple(r)[:4]: r.value for r in market.discriminant_parameters(spark, medium).collect()}
+    assert len(got) == 33
+    for c, x in part.items():
+        for model in ("lda", "qda", "naive_bayes"):
+            assert got[model, c, "prior", ""] == pytest.approx(len(x) / len(tr))
+            assert got[model, c, "mean", "lag2"] == pytest.approx(x[:, 1].mean(), rel=1e-8)
+        assert got["naive_bayes", c, "variance", "lag1"] == pytest.approx(x[:, 0].var(), rel=1e-8)
+        assert got["qda", c, "covariance", "lag1:lag2"] == pytest.approx(np.cov(x.T)[0, 1], rel=1e-6)
+    pooled = sum(np.cov(x.T) * (len(x) - 1) for x in part.values()) / (len(tr) - 2)
+    assert got["lda", "all", "covariance", "lag2:lag2"] == pytest.approx(pooled[1, 1], rel=1e-8)
+    w = np.array([got["lda", "all", "scaling", f] for f in ("lag1", "lag2")])
+    assert w @ pooled @ w == pytest.approx(1)
+    apart = part["Up"].mean(0) - part["Down"].mean(0)
+    assert np.allclose(pooled @ w / np.linalg.norm(pooled @ w), apart / np.linalg.norm(apart), atol=1e-6)
+
+
 def test_knn_matches_full_scan(spark, medium):
     tr, te = _market(medium)
     tr = tr.sort_values(["series_id", "trade_date"]).reset_index(drop=True)
