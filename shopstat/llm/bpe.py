@@ -221,6 +221,12 @@ class PieceEncoder:
         begin[odd] = len(plain_ids) + np.cumsum(lengths[odd]) - lengths[odd]
         return ids[spread(begin, lengths)], np.concatenate([[0], np.cumsum(lengths)])
 
+    def spaced_ids(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """An array of ids, and where in it those of each piece, with a space before it, start and how many they are."""
+        found = self.ids_of([" " + p for p in pieces.to_pylist()])
+        lengths = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        return np.frombuffer(b"".join(found), "<u4"), np.cumsum(lengths) - lengths, lengths
+
     def _encode_plain(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         split = pc.split_pattern(texts, " ")
         bounds = np.asarray(split.offsets, dtype=np.int64)
@@ -228,15 +234,16 @@ class PieceEncoder:
         bounds = bounds - bounds[0]
         heads = coded.take(pa.array(bounds[:-1])).to_pylist() if len(texts) else []
         names = sorted(set(heads))  # a text's first piece has no space before it
-        pool = self.ids_of([" " + p for p in coded.dictionary.to_pylist()]) + self.ids_of(names)
-        lengths = np.fromiter(map(len, pool), np.int64, len(pool)) // 4
-        starts = np.cumsum(lengths) - lengths
-        place = dict(zip(names, range(len(pool) - len(names), len(pool))))
+        ids, starts, lengths = self.spaced_ids(coded.dictionary)
+        first = self.ids_of(names)
+        first_lengths = np.fromiter(map(len, first), np.int64, len(first)) // 4
+        place = dict(zip(names, range(len(starts), len(starts) + len(names))))
         which = np.array(coded.indices, dtype=np.int64)
         which[bounds[:-1]] = [place[h] for h in heads]
-        lengths = lengths[which]
-        ids = np.frombuffer(b"".join(pool), "<u4")[spread(starts[which], lengths)]
-        return ids, np.concatenate([[0], np.cumsum(lengths)])[bounds]
+        starts = np.concatenate([starts, len(ids) + np.cumsum(first_lengths) - first_lengths])[which]
+        lengths = np.concatenate([lengths, first_lengths])[which]
+        ids = np.concatenate([ids, np.frombuffer(b"".join(first), "<u4")])
+        return ids[spread(starts, lengths)], np.concatenate([[0], np.cumsum(lengths)])[bounds]
 
     def _encode_odd(self, text: str) -> np.ndarray:
         out: list[bytes] = []

@@ -16,13 +16,14 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs as pafs
 import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shopstat.llm.bpe import PieceEncoder
+from shopstat.llm.bpe import CACHE_PIECES, PieceEncoder
 from shopstat.llm.frames import kept_table, text_slices
 from shopstat.session import ship_package
 
@@ -33,8 +34,8 @@ SHARD_TOKENS = 4 << 20
 END_ID = 0
 # Bytes of text encoded at a time; pieces that occur again in them are looked up once.
 ENCODED_BYTES = 4 << 20
-# Pieces put into one text for the tokenizer at a time.
-JOINED_PIECES = 2_000
+# Pieces put into one text for the tokenizer; it takes about a third less time for these than for single or for thousands.
+JOINED_PIECES = 100
 
 
 def write_shard(ids: np.ndarray, doc_ids: np.ndarray, lengths: np.ndarray) -> bytes:
@@ -156,20 +157,46 @@ class LibraryTextEncoder(PieceEncoder):
         for name, i in names.items():
             self.lengths[i] = len(name)  # one letter stands for one byte
 
+        self._forget()
+
+    def _forget(self) -> None:
+        self.pieces = pa.array([], pa.large_string())
+        self.ids = np.zeros(0, np.uint32)
+        self.ends = np.zeros(1, np.int64)
+
+    def _library_ids(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(found.ids, np.uint32) for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, pieces: pa.Array) -> None:
+        """Encode pieces not met before. Those that end in white space, or are empty, would not stay apart from the next."""
+        loose = pc.match_substring_regex(pieces, r"^$|[\s\pZ\x{1c}-\x{1f}\x{85}]$")
+        alone, joined = pieces.filter(loose), pieces.filter(pc.invert(loose))
+        names = joined.to_pylist()
+        texts = [" " + " ".join(names[at : at + JOINED_PIECES]) for at in range(0, len(names), JOINED_PIECES)]
+        ids = np.concatenate([np.zeros(0, np.uint32), *self._library_ids(texts)])
+        size = np.cumsum(np.asarray(pc.binary_length(joined), dtype=np.int64) + 1)
+        ends = np.searchsorted(np.cumsum(self.lengths[ids]), size) + 1
+        single = self._library_ids([" " + p for p in alone.to_pylist()])
+        more = len(ids) + np.cumsum([len(x) for x in single], dtype=np.int64)
+        self.ends = np.concatenate([self.ends, len(self.ids) + ends, len(self.ids) + more])
+        self.ids = np.concatenate([self.ids, ids, *single])
+        self.pieces = pa.concat_arrays([self.pieces, joined, alone])
+
+    def spaced_ids(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        if len(self.pieces) > CACHE_PIECES:
+            self._forget()
+        self._learn(pieces.filter(pc.invert(pc.is_in(pieces, value_set=self.pieces))))
+        at = np.asarray(pc.index_in(pieces, value_set=self.pieces), dtype=np.int64)
+        return self.ids, self.ends[at], self.ends[at + 1] - self.ends[at]
+
     def encode_pieces(self, pieces: list[str]) -> Iterator[tuple[str, bytes]]:
-        # A piece without a space before it, or with white space at its end, would not stay apart from its neighbours.
-        joined = [p for p in pieces if p[:1] == " " and not p[-1].isspace()]
-        for at in range(0, len(joined), JOINED_PIECES):
-            part = joined[at : at + JOINED_PIECES]
-            ids = np.array(self.tokenizer.encode_batch_fast(["".join(part)], add_special_tokens=False)[0].ids, "<u4")
-            ends = 4 * np.searchsorted(np.cumsum(self.lengths[ids]), np.cumsum([len(p.encode()) for p in part])) + 4
-            raw, start = ids.tobytes(), 0
-            for piece, end in zip(part, ends.tolist()):
-                yield piece, raw[start:end]
-                start = end
-        alone = [p for p in pieces if p[:1] != " " or p[-1].isspace()]
-        for piece, found in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)):
-            yield piece, np.array(found.ids, "<u4").tobytes()
+        spaced = [p for p in pieces if p[:1] == " "]
+        ids, starts, lengths = self.spaced_ids(pa.array([p[1:] for p in spaced], pa.large_string()))
+        for piece, start, length in zip(spaced, starts.tolist(), lengths.tolist()):
+            yield piece, ids[start : start + length].tobytes()
+        others = [p for p in pieces if p[:1] != " "]
+        for piece, found in zip(others, self._library_ids(others)):
+            yield piece, found.tobytes()
 
 
 @lru_cache(maxsize=1)
