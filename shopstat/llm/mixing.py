@@ -1,7 +1,7 @@
 """Mixing sources to target weights by fitting each source's word budget exactly.
 
 A source first gives as many whole copies as fit its target. Of the budget that remains, most is
-met by documents in a seeded random order, up to a point found from two rounds of sums. The last
+met by documents in a seeded random order, up to a point found from three rounds of sums. The last
 words are a bounded-knapsack problem over the counts of document sizes that are left, solved by
 dynamic programming; the sizes it asks for are filled by the next documents in the seeded order.
 Which documents are taken is decided by a small table, one row for each source, so the texts
@@ -18,8 +18,9 @@ from shopstat.llm.frames import kept_table
 from shopstat.session import ship_package
 
 WORD = r"[^\x20\x09-\x0D]+"
-# The seeded order is a number of 30 bits and more; each round of sums looks at 15 of them.
-ORDER_BITS, STEP_BITS = 62, 15
+# The seeded order is a number of 62 bits. Each round of sums looks at ten more of them, so that it adds up
+# at most 1024 steps a source, however many documents the source has.
+ORDER_BITS, STEP_BITS, ROUNDS = 62, 10, 3
 
 
 def word_count(text: str = "text") -> F.Column:
@@ -112,8 +113,9 @@ def mixture_plan(rows: DataFrame, weights: tuple[float, ...], most: float) -> Da
         "*", F.round(F.col("target") - F.col("copies") * F.col("source_size")).cast("long").alias("budget"),
         F.lit(0).cast("long").alias("cut"), F.lit(1 << ORDER_BITS).cast("long").alias("until"),
     )
-    for bits in (ORDER_BITS - STEP_BITS, ORDER_BITS - 2 * STEP_BITS):
-        plan = kept_table(_cut(rows, kept_table(plan, "mixture-plan"), bits), "mixture-plan")
+    plan = kept_table(plan, "mixture-plan")
+    for number in range(1, ROUNDS + 1):
+        plan = kept_table(_cut(rows, plan, ORDER_BITS - number * STEP_BITS), "mixture-plan")
     group = F.col("s.source").eqNullSafe(F.col("p.source"))
     rest = rows.alias("s").join(plan.alias("p"), group & (F.col("order") >= F.col("cut")) & (F.col("size") <= F.col("budget")))
 
