@@ -7,7 +7,7 @@ personalised PageRanks over the graph of hosts. Everything is DataFrame operatio
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopstat.llm.frames import kept_table
@@ -16,6 +16,8 @@ CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?([^"'\s>]+)"""
 # The share of a host's score that moves on along links, and when the scores count as settled.
 FOLLOW, SETTLED, MOST_ROUNDS = 0.85, 1e-4, 50
+# A host is busy if it has more than this share of all pages, so there are fewer than a thousand busy hosts.
+BUSY_SHARE = 0.001
 
 
 def address(url: Column) -> Column:
@@ -68,8 +70,9 @@ def spread_scores(seeds: DataFrame, links: DataFrame) -> DataFrame:
     ways = links.selectExpr("'trust' AS kind", "source AS host", "target AS next", "count").union(
         links.selectExpr("'distrust'", "target", "source", "count")
     )
-    share = F.col("count") / F.sum("count").over(Window.partitionBy("kind", "host"))
-    ways = kept_table(ways.select("kind", "host", "next", share.alias("share")), "host-links")
+    totals = ways.groupBy("kind", "host").agg(F.sum("count").alias("total"))
+    share = F.col("count") / F.col("total")
+    ways = kept_table(ways.join(totals, ["kind", "host"]).select("kind", "host", "next", share.alias("share")), "host-links")
     scores = kept_table(seeds.select("kind", "host", "seed", F.col("seed").alias("score")), "host-scores")
     for _ in range(MOST_ROUNDS):
         moved = scores.where("score > 0").join(ways, ["kind", "host"], "left").select(
@@ -89,6 +92,17 @@ def spread_scores(seeds: DataFrame, links: DataFrame) -> DataFrame:
     return scores.select("kind", "host", "score")
 
 
+def with_host_facts(pages: DataFrame, facts: DataFrame, busy: DataFrame) -> DataFrame:
+    """``pages`` with the columns of ``facts`` (one row a host, or none) for their ``host``.
+
+    The facts on ``busy`` hosts, of which there are few, go to every task, so that no task has to take
+    all pages of one host.
+    """
+    known = F.broadcast(busy.join(facts, "host", "left"))
+    others = pages.join(F.broadcast(busy), "host", "left_anti").join(facts, "host", "left")
+    return pages.join(known, "host").unionByName(others)
+
+
 def judged_pages(pages: DataFrame, rules: DataFrame, least: float = 0.5) -> DataFrame:
     """``page_id``, ``host``, ``path``, ``rule`` and ``verdict`` ("allow" or "block") of every page.
 
@@ -100,9 +114,10 @@ def judged_pages(pages: DataFrame, rules: DataFrame, least: float = 0.5) -> Data
     """
     parts = with_host_and_path(pages)
     hosts = kept_table(parts.groupBy("host").agg(F.count("*").alias("pages")), "hosts")
-    known = hosts.join(host_rules(hosts, rules), "host", "left")
+    busy = hosts.where(F.col("pages") > BUSY_SHARE * (hosts.agg(F.sum("pages")).first()[0] or 0)).select("host")
+    found = with_host_facts(parts, kept_table(host_rules(hosts, rules), "host-rules"), busy)
     fitting = F.array_max(F.filter("rules", lambda r: F.startswith(F.col("path"), r["path"])))
-    ruled = kept_table(parts.join(known.select("host", "rules"), "host").select("page_id", "host", "path", fitting.alias("found")), "ruled-pages")
+    ruled = kept_table(found.select("page_id", "host", "path", fitting.alias("found")), "ruled-pages")
     decided = ruled.where("found IS NOT NULL").groupBy(
         F.when(F.col("found.verdict") == "allow", "trust").otherwise("distrust").alias("kind"), "host"
     ).agg(F.count("*").cast("double").alias("seed"))
@@ -113,6 +128,6 @@ def judged_pages(pages: DataFrame, rules: DataFrame, least: float = 0.5) -> Data
         .select("host", (F.col("distrust") >= least * F.col("pages")).alias("blocked"))
     )
     by_host = F.when(F.col("blocked"), "block").otherwise("allow")
-    return ruled.join(blocked, "host", "left").select(
+    return with_host_facts(ruled, kept_table(blocked, "host-verdicts"), busy).select(
         "page_id", "host", "path", F.col("found.rule").alias("rule"), F.coalesce("found.verdict", by_host).alias("verdict")
     )
