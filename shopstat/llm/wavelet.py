@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shopstat.llm.bpe import CACHE_PIECES, PieceEncoder
+from shopstat.llm.bpe import PieceEncoder
 from shopstat.llm.frames import kept_table, text_slices
 from shopstat.session import ship_package
 
@@ -33,7 +33,9 @@ BLOCK_BITS = 1 << 18
 SHARD_TOKENS = 4 << 20
 END_ID = 0
 # Bytes of text encoded at a time; pieces that occur again in them are looked up once.
-ENCODED_BYTES = 4 << 20
+ENCODED_BYTES = 8 << 20
+# Encoded pieces that a Python worker remembers, in some 60 MB; when there are more, it starts anew.
+HELD_PIECES = 1_000_000
 # Pieces put into one text for the tokenizer; it takes about a third less time for these than for single or for thousands.
 JOINED_PIECES = 100
 
@@ -167,8 +169,9 @@ class LibraryTextEncoder(PieceEncoder):
     def _library_ids(self, texts: list[str]) -> list[np.ndarray]:
         return [np.array(found.ids, np.uint32) for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, pieces: pa.Array) -> None:
-        """Encode pieces not met before. Those that end in white space, or are empty, would not stay apart from the next."""
+    def _learn(self, pieces: pa.Array) -> np.ndarray:
+        """Encode pieces not met before and return their places among those remembered."""
+        # A piece that is empty or ends in white space would not stay apart from the next one in a text.
         loose = pc.match_substring_regex(pieces, r"^$|[\s\pZ\x{1c}-\x{1f}\x{85}]$")
         alone, joined = pieces.filter(loose), pieces.filter(pc.invert(loose))
         names = joined.to_pylist()
@@ -178,15 +181,20 @@ class LibraryTextEncoder(PieceEncoder):
         ends = np.searchsorted(np.cumsum(self.lengths[ids]), size) + 1
         single = self._library_ids([" " + p for p in alone.to_pylist()])
         more = len(ids) + np.cumsum([len(x) for x in single], dtype=np.int64)
+        place = np.empty(len(pieces), np.int64)
+        place[np.argsort(np.asarray(loose), kind="stable")] = len(self.pieces) + np.arange(len(pieces))
         self.ends = np.concatenate([self.ends, len(self.ids) + ends, len(self.ids) + more])
         self.ids = np.concatenate([self.ids, ids, *single])
         self.pieces = pa.concat_arrays([self.pieces, joined, alone])
+        return place
 
     def spaced_ids(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        if len(self.pieces) > CACHE_PIECES:
+        if len(self.pieces) > HELD_PIECES:
             self._forget()
-        self._learn(pieces.filter(pc.invert(pc.is_in(pieces, value_set=self.pieces))))
-        at = np.asarray(pc.index_in(pieces, value_set=self.pieces), dtype=np.int64)
+        found = pc.index_in(pieces, value_set=self.pieces)
+        at = np.array(pc.fill_null(found, -1), dtype=np.int64)
+        if found.null_count:
+            at[at < 0] = self._learn(pieces.filter(found.is_null()))
         return self.ids, self.ends[at], self.ends[at + 1] - self.ends[at]
 
     def encode_pieces(self, pieces: list[str]) -> Iterator[tuple[str, bytes]]:
