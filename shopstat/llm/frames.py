@@ -28,6 +28,16 @@ def kept_table(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def row_runs(sizes: np.ndarray, limit: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """First row and end of runs of rows whose ``sizes`` add up to about ``limit``; a larger row makes a run of its own."""
+    ends = np.cumsum(sizes, dtype=np.int64)
+    row, done = 0, 0
+    while row < len(ends):
+        stop = max(row + 1, int(np.searchsorted(ends, done + limit, side="right")))
+        yield row, stop
+        row, done = stop, int(ends[stop - 1])
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, pa.Array]]:
     """Each batch cut into runs of rows with about ``limit`` bytes of text, with the texts (null: empty).
 
@@ -37,12 +47,8 @@ def text_slices(batches: Iterator[pa.RecordBatch], limit: int = SLICE_BYTES) ->
         if not batch.num_rows:
             continue
         texts = pc.fill_null(batch.column(batch.schema.get_field_index("text")).cast(pa.large_string()), "")
-        ends = np.cumsum(np.asarray(pc.binary_length(texts), dtype=np.int64))
-        row, done = 0, 0
-        while row < batch.num_rows:
-            stop = max(row + 1, int(np.searchsorted(ends, done + limit, side="right")))
+        for row, stop in row_runs(np.asarray(pc.binary_length(texts)), limit):
             yield batch.slice(row, stop - row), texts.slice(row, stop - row)
-            row, done = stop, int(ends[stop - 1])
 
 
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -8,6 +8,7 @@ what lies between anchors that follow each other at the same distance in both.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from hashlib import blake2b
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
 
-from shopstat.llm.frames import raw_bytes
+from shopstat.llm.frames import raw_bytes, row_runs
 from shopstat.llm.words import mix
 
 INNER, SPAN = 8, 40  # bytes of an inner piece and of an anchor
@@ -108,11 +109,27 @@ def alike(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(np.where(total > 0, 2 * shared / np.maximum(total, 1), 1.0))
 
 
+def _by_runs(function: Callable[..., pa.Array], *columns: pa.Array) -> pa.Array:
+    """What ``function`` makes of the columns, a few rows at a time, so that its arrays stay small."""
+    columns = tuple(pc.fill_null(c, "") for c in columns)
+    sizes = sum(np.asarray(pc.binary_length(c), dtype=np.int64) for c in columns)
+    parts = [function(*(c.slice(row, stop - row) for c in columns)) for row, stop in row_runs(sizes)]
+    return pa.concat_arrays(parts) if parts else function(*columns)
+
+
 def fingerprint(text: Column | str) -> Column:
     """The fingerprints of a column of texts."""
-    return F.arrow_udf(fingerprints, StringType())(text)
+
+    def run(text: pa.Array) -> pa.Array:
+        return _by_runs(fingerprints, text)
+
+    return F.arrow_udf(run, StringType())(text)
 
 
 def likeness(a: Column | str, b: Column | str) -> Column:
     """How much two texts share, from 0 to 1, by the columns of their fingerprints."""
-    return F.arrow_udf(alike, DoubleType())(a, b)
+
+    def run(a: pa.Array, b: pa.Array) -> pa.Array:
+        return _by_runs(alike, a, b)
+
+    return F.arrow_udf(run, DoubleType())(a, b)
