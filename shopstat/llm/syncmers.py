@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import DoubleType, StringType, StructType
 
 from shopstat.llm.frames import raw_bytes, row_runs
 from shopstat.llm.words import mix
@@ -133,3 +133,25 @@ def likeness(a: Column | str, b: Column | str) -> Column:
         return _by_runs(alike, a, b)
 
     return F.arrow_udf(run, DoubleType())(a, b)
+
+
+def compared(text: Column | str, **others: Column | str) -> Column:
+    """``fingerprint`` of a text and, for each other column ``x``, ``x_fingerprint`` and ``x_likeness`` to the text, in one struct.
+
+    The same as ``fingerprint`` and ``likeness`` give, with one pass over the texts.
+    """
+    fields = StructType().add("fingerprint", "string")
+    for name in others:
+        fields = fields.add(f"{name}_fingerprint", "string").add(f"{name}_likeness", "double")
+
+    def compare(text: pa.Array, *others: pa.Array) -> pa.Array:
+        columns = [fingerprints(text)]
+        for other in others:
+            prints = fingerprints(other)
+            columns += [prints, alike(columns[0], prints)]
+        return pa.StructArray.from_arrays(columns, fields.names)
+
+    def run(text: pa.Array, *others: pa.Array) -> pa.Array:
+        return _by_runs(compare, text, *others)
+
+    return F.arrow_udf(run, fields)(text, *others.values())
