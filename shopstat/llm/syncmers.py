@@ -8,18 +8,19 @@ what lies between anchors that follow each other at the same distance in both.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, StructType
+from pyspark.sql.types import DoubleType, StringType
 
 from shopstat.llm.frames import raw_bytes, row_runs
 from shopstat.llm.words import mix
+from shopstat.session import ship_package
 
 INNER, SPAN = 8, 40  # bytes of an inner piece and of an anchor
 LAST = SPAN - INNER  # where an anchor's last inner piece begins
@@ -135,23 +136,28 @@ def likeness(a: Column | str, b: Column | str) -> Column:
     return F.arrow_udf(run, DoubleType())(a, b)
 
 
-def compared(text: Column | str, **others: Column | str) -> Column:
-    """``fingerprint`` of a text and, for each other column ``x``, ``x_fingerprint`` and ``x_likeness`` to the text, in one struct.
+def with_comparisons(texts: DataFrame, text: str, others: dict[str, str]) -> DataFrame:
+    """``texts`` with the ``fingerprint`` of column ``text`` and how alike it is to other columns of texts.
 
-    The same as ``fingerprint`` and ``likeness`` give, with one pass over the texts.
+    For each name and column in ``others`` the text columns give way to ``<name>_fingerprint`` and
+    ``<name>_likeness``. This is what ``fingerprint`` and ``likeness`` give, in one pass and a few rows at a
+    time. Other columns pass through, but for those that have the name of a new one.
     """
-    fields = StructType().add("fingerprint", "string")
-    for name in others:
-        fields = fields.add(f"{name}_fingerprint", "string").add(f"{name}_likeness", "double")
-
-    def compare(text: pa.Array, *others: pa.Array) -> pa.Array:
-        columns = [fingerprints(text)]
-        for other in others:
-            prints = fingerprints(other)
-            columns += [prints, alike(columns[0], prints)]
-        return pa.StructArray.from_arrays(columns, fields.names)
-
-    def run(text: pa.Array, *others: pa.Array) -> pa.Array:
-        return _by_runs(compare, text, *others)
-
-    return F.arrow_udf(run, fields)(text, *others.values())
+    ship_package(texts.sparkSession)
+    new = [("fingerprint", "string"), *((f"{name}_{kind}", t) for name in others for kind, t in (("fingerprint", "string"), ("likeness", "double")))]
+    used = [text, *others.values()]
+    rest = [c for c in texts.columns if c not in used and c not in dict(new)]
+    schema = texts.select(*rest).schema
+    for name, kind in new:
+        schema = schema.add(name, kind)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [pc.fill_null(batch.column(i), "") for i in range(len(used))]
+            sizes = sum(np.asarray(pc.binary_length(c), dtype=np.int64) for c in columns)
+            for row, stop in row_runs(sizes) if batch.num_rows else ():
+                part = [fingerprints(c.slice(row, stop - row)) for c in columns]
+                found = [part[0], *(x for prints in part[1:] for x in (prints, alike(part[0], prints)))]
+                yield pa.RecordBatch.from_arrays([*(c.slice(row, stop - row) for c in batch.columns[len(used) :]), *found], schema.names)
+
+    return texts.select(*(F.col(c).alias(f"text_{i}") for i, c in enumerate(used)), *rest).mapInArrow(run, schema)

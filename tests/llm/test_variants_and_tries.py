@@ -113,5 +113,7 @@ def test_likeness_is_the_share_in_common(spark):
     prints = table.select(syncmers.fingerprint("left").alias("a"), syncmers.fingerprint("right").alias("b"), "want")
     for r in prints.select("want", syncmers.likeness("a", "b").alias("got")).collect():
         assert r.got == pytest.approx(r.want, abs=0.02)
-    both = table.select(syncmers.compared("left", other="right").alias("found")).select("found.*")
-    assert both.collect() == prints.select("a", "b", syncmers.likeness("a", "b")).collect()
+    both = syncmers.with_comparisons(table.withColumn("fingerprint", F.lit(1)), "left", {"other": "right"})
+    assert both.columns == ["want", "fingerprint", "other_fingerprint", "other_likeness"]
+    assert sorted(both.collect()) == sorted(prints.select("want", "a", "b", syncmers.likeness("a", "b")).collect())
+    assert syncmers.with_comparisons(table.limit(0), "left", {"other": "right"}).collect() == []
