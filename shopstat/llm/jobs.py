@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+import warnings
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,9 @@ def tokenizer_text(folder: str | None = None) -> str:
 
 
 def pseudonym_key() -> str:
+    """The secret for pseudonyms; without one, a warning and a key that anyone can read here."""
+    if KEY_VARIABLE not in os.environ:
+        warnings.warn(f"{KEY_VARIABLE} is not set: anyone with this code can undo the pseudonyms", stacklevel=2)
     return os.environ.get(KEY_VARIABLE, "not a secret")
 
 

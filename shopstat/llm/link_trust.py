@@ -14,8 +14,8 @@ from shopstat.llm.frames import kept_table
 
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?([^"'\s>]+)"""
-# The share of a host's score that moves on along links, and when the scores count as settled.
-FOLLOW, SETTLED, MOST_ROUNDS = 0.85, 1e-4, 50
+# The share of a host's score that moves on along links, and the pages by which a settled score may still move in a round.
+FOLLOW, SETTLED = 0.85, 1e-4
 # A host is busy if it has more than this share of all pages, so there are fewer than a thousand busy hosts.
 BUSY_SHARE = 0.001
 
@@ -64,8 +64,9 @@ def spread_scores(seeds: DataFrame, links: DataFrame) -> DataFrame:
     """Personalised PageRank of trust along ``links`` and of distrust against them.
 
     ``seeds`` has ``kind`` (trust or distrust), ``host`` and ``seed``; the seeds of a kind are what it
-    restarts from. A host from which nothing leads on keeps its score. Rounds go on until the scores
-    move by less than SETTLED in total; each round is written out.
+    restarts from. A host from which nothing leads on keeps its score. Rounds go on until no host's
+    score moves by more than SETTLED; what moves shrinks by FOLLOW a round, so their number grows with the
+    logarithm of the seeds. Each round is written out.
     """
     ways = links.selectExpr("'trust' AS kind", "source AS host", "target AS next", "count").union(
         links.selectExpr("'distrust'", "target", "source", "count")
@@ -74,7 +75,8 @@ def spread_scores(seeds: DataFrame, links: DataFrame) -> DataFrame:
     share = F.col("count") / F.col("total")
     ways = kept_table(ways.join(totals, ["kind", "host"]).select("kind", "host", "next", share.alias("share")), "host-links")
     scores = kept_table(seeds.select("kind", "host", "seed", F.col("seed").alias("score")), "host-scores")
-    for _ in range(MOST_ROUNDS):
+    change = SETTLED + 1
+    while change > SETTLED:
         moved = scores.where("score > 0").join(ways, ["kind", "host"], "left").select(
             "kind", F.coalesce("next", "host").alias("host"), F.lit(0.0).alias("seed"), F.lit(0.0).alias("score"),
             (F.col("score") * F.coalesce("share", F.lit(1.0))).alias("gain"),
@@ -85,10 +87,8 @@ def spread_scores(seeds: DataFrame, links: DataFrame) -> DataFrame:
             .withColumn("score", (1 - FOLLOW) * F.col("seed") + FOLLOW * F.col("gain"))
         )
         after = kept_table(after, "host-scores")
-        change = after.agg(F.sum(F.abs(F.col("score") - F.col("before")))).first()[0] or 0.0
+        change = after.agg(F.max(F.abs(F.col("score") - F.col("before")))).first()[0] or 0.0
         scores = after.select("kind", "host", "seed", "score")
-        if change < SETTLED:
-            break
     return scores.select("kind", "host", "score")
 
 

@@ -160,17 +160,22 @@ def _mails(text: str, f: Feistel) -> Iterator[tuple[int, int, str]]:
 
 def pseudonymize(text: str, f: Feistel) -> tuple[str, int]:
     """The text with its personal data replaced, and how many values that were."""
-    found = list(_mails(text, f)) if "@" in text else []
+    found = sorted(_mails(text, f)) if "@" in text else []
     if DIGIT.search(text):
         for _, pattern, replace in NUMBERS:
+            own, before = [], 0  # both lists are in the order of the text, so one look at each value is enough
             for match in pattern.finditer(text):
-                new = replace(match, f)
-                if new is not None and all(match.end() <= a or match.start() >= b for a, b, _ in found):
-                    found.append((match.start(), match.end(), new))
+                while before < len(found) and found[before][1] <= match.start():
+                    before += 1
+                if before == len(found) or match.end() <= found[before][0]:
+                    new = replace(match, f)
+                    if new is not None:
+                        own.append((match.start(), match.end(), new))
+            found = sorted(found + own)
     if not found:
         return text, 0
     out, at = [], 0
-    for start, end, new in sorted(found):
+    for start, end, new in found:
         out += [text[at:start], new]
         at = end
     return "".join(out) + text[at:], len(found)
@@ -181,10 +186,11 @@ def pseudonymized_documents(docs: DataFrame, key: str) -> DataFrame:
 
     Replaced are e-mail addresses, phone, card and social security numbers, IPv4 addresses, dates,
     and hexadecimal secrets after a word like "token". Numbers that fail their check stay as they are,
-    as do null and empty texts, which count 0. All other columns pass through; if there is a column
-    ``n_chars``, it follows the changed text.
+    as do null and empty texts, which count 0. All other columns pass through, but for an earlier
+    ``n_pseudonyms``; if there is a column ``n_chars``, it follows the changed text.
     """
     ship_package(docs.sparkSession)
+    docs = docs.drop("n_pseudonyms")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         f = Feistel(key)

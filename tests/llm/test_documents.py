@@ -46,7 +46,7 @@ def test_mixture_meets_its_targets(spark):
     assert mixing.mix_sources(docs.limit(0)).collect() == []
 
 
-def test_budget_is_filled_as_far_as_sizes_allow():
+def test_budget_is_met_as_nearly_as_sizes_allow():
     rng = np.random.default_rng(4)
     for _ in range(60):
         counts = {int(s): int(rng.integers(1, 4)) for s in rng.integers(1, 20, 4)}
@@ -55,7 +55,31 @@ def test_budget_is_filled_as_far_as_sizes_allow():
             sums = {s + size * k for s in sums for k in range(n + 1)}
         chosen = mixing.fill_budget(budget, counts)
         assert all(0 < n <= counts[s] for s, n in chosen.items())
-        assert sum(s * n for s, n in chosen.items()) == max(s for s in sums if s <= budget)
+        assert abs(sum(s * n for s, n in chosen.items()) - budget) == min(abs(s - budget) for s in sums)
+        takes = mixing.fill_source(budget, budget, 0, 3, counts)
+        free = {0}
+        for size, n in counts.items():
+            free = {s + size * k for s in free for k in range(3 * n + 1)}
+        assert all(0 <= n <= 3 * counts[s] for s, n in takes.items())
+        assert abs(sum(s * n for s, n in takes.items()) - budget) == min(abs(s - budget) for s in free)
+
+
+def test_small_sources_repeat_documents_to_meet_their_targets(spark):
+    # one copy of each and one more of some would leave "a" off its target
+    rows = [(i, "w " * n, "a") for i, n in enumerate((3, 7, 11, 13))] + [(9, "w " * 40, "b"), (10, "w " * 32, "b")]
+    docs = spark.createDataFrame([(*r, 5) for r in rows], SCHEMA + ", mix_size INT")
+    found = mixing.mix_sources(docs).collect()
+    taken = Counter()
+    for r in found:
+        taken[r.source] += r.mix_taken
+        assert r.mix_taken in {r.mix_size * k for k in range(4)}
+    want = targets({"a": 34, "b": 72})
+    for source, sizes in (("a", (3, 7, 11, 13)), ("b", (40, 32))):
+        sums = {0}
+        for size in sizes:
+            sums = {s + size * k for s in sums for k in range(4)}
+        assert abs(taken[source] - want[source]) <= min(abs(s - want[source]) for s in sums) + 1
+    assert mixing.mixed_documents(docs).columns == docs.columns
 
 
 def test_rule_measures_equal_a_direct_count(spark):
@@ -95,6 +119,17 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert new.count(address) == 2
     assert (rows[3].text, rows[4].text, rows[5].text, rows[3].n_chars) == (clean, None, "", 1)
     assert pseudonyms.pseudonymized_documents(docs.limit(0), "key").collect() == []
+    twice = pseudonyms.pseudonymized_documents(pseudonyms.pseudonymized_documents(docs, "key"), "key")
+    assert twice.columns == [*docs.columns, "n_pseudonyms"] and twice.count() == 5
+
+
+def test_pseudonyms_equal_plain_replacement_in_a_long_text():
+    f = pseudonyms.Feistel("key")
+    # Addresses and dates made up for the test.
+    values = [f"129.38.{i // 250}.{i % 250}" if i % 3 else f"2001-02-{i % 28 + 1:02d}" for i in range(60_000)]
+    new, n = pseudonyms.pseudonymize(" x ".join(values), f)
+    one = {v: pseudonyms.pseudonymize(v, f)[0] for v in set(values)}
+    assert n == len(values) and new == " x ".join(one[v] for v in values)
 
 
 def prose(rng, n: int = 60) -> str:
@@ -143,3 +178,21 @@ def test_page_verdicts_by_rule_and_by_links(spark):
     assert rows[4] == ("farm.net", "/1", None, "block") and rows[5][3] == "block"  # it links to nothing but a blocked host
     assert rows[6] == rows[7] == ("", "", None, "allow")
     assert rows[8] == ("plain.net", "", None, "allow")
+
+
+def test_scores_settle_where_a_direct_solution_lies(spark):
+    # trust circles through hosts that lead on to each other, so that it settles slowly
+    hosts, rng = [f"h{i}" for i in range(6)], np.random.default_rng(9)
+    links = [(a, b, int(rng.integers(1, 5))) for i, a in enumerate(hosts) for b in (hosts[(i + 1) % 6], hosts[(i + 2) % 6])]
+    seeds = [("trust", "h0", 900.0), ("distrust", "h3", 40.0)]
+    found = link_trust.spread_scores(
+        spark.createDataFrame(seeds, "kind STRING, host STRING, seed DOUBLE"), spark.createDataFrame(links, "source STRING, target STRING, count LONG")
+    ).collect()
+    moves = np.zeros((6, 6))
+    for a, b, n in links:
+        moves[hosts.index(a), hosts.index(b)] += n
+    for kind, way, at, seed in (("trust", moves, 0, 900), ("distrust", moves.T, 3, 40)):
+        start = np.eye(6)[at] * seed
+        want = np.linalg.solve(np.eye(6) - 0.85 * (way / way.sum(axis=1, keepdims=True)).T, 0.15 * start)
+        got = {r.host: r.score for r in found if r.kind == kind}
+        assert [got[h] for h in hosts] == pytest.approx(want.tolist(), abs=1e-3)
