@@ -15,9 +15,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopstat.operators.neighbors import distance_blocks, without_missing
 from shopstat.session import ship_package
 
 
@@ -50,7 +52,7 @@ def silhouette(df: DataFrame, features: Sequence[str], cluster: Column, bins: in
     """The number of clusters and the mean silhouette (Euclidean), for one or two features without far outliers.
 
     The driver receives at most ``bins ** len(features)`` cells a cluster, whatever the number of rows.
-    With more features, or where a few rows stretch the grid, use MLlib's ``ClusteringEvaluator``.
+    With more features, or where a few rows stretch the grid, use ``sampled_silhouette``.
     """
     feats = list(features)
     data = df.select(cluster.alias("_cl"), *[F.col(f).cast("double").alias(f) for f in feats]).na.drop()
@@ -79,6 +81,51 @@ def silhouette(df: DataFrame, features: Sequence[str], cluster: Column, bins: in
     return k, scored.agg(F.avg("s")).collect()[0][0]
 
 
+def sampled_silhouette(df: DataFrame, features: Sequence[str], cluster: str, key: str, rows: int = 10_000, seed: int = 42) -> float:
+    """The mean silhouette (Euclidean) for any number of features.
+
+    About ``rows`` rows, drawn by a hash of ``key``, are each compared with all rows; up to that many rows
+    give the exact mean. A silhouette lies between -1 and 1, so the standard error is at most
+    1 / sqrt(rows): 0.01 with the default, and usually a third of that. Each task compares its rows with the
+    sample in blocks and hands on one sum for each sampled row and cluster. Rows with a null feature or
+    cluster are left out; without two clusters the result is 0.
+    """
+    feats = list(features)
+    values = [F.col(f).cast("double").alias(f"x{i}") for i, f in enumerate(feats)]
+    data = df.select(*values, F.col(cluster).cast("string").alias("cluster"), F.xxhash64(F.lit(seed), key).alias("draw")).where("cluster IS NOT NULL")
+    data = without_missing(data, [f"x{i}" for i in range(len(feats))])
+    sizes = {r["cluster"]: r["count"] for r in data.groupBy("cluster").count().collect()}
+    share = min(1.0, rows / max(1, sum(sizes.values())))
+    drawn = data if share == 1 else data.where(F.pmod("draw", F.lit(1 << 20)) < round(share * (1 << 20)))
+    sample = drawn.toPandas()
+    if len(sizes) < 2 or sample.empty:
+        return 0.0
+    points, names = sample[[f"x{i}" for i in range(len(feats))]].to_numpy(), sorted(sizes)
+    ship_package(df.sparkSession)
+
+    def add_up(batches):
+        sums = np.zeros((len(names), len(points)))
+        for part, far in distance_blocks(batches, len(feats), points):
+            own = np.array([names.index(c) for c in part.column("cluster").to_pylist()])
+            far = np.sqrt(far)
+            for c in range(len(names)):
+                sums[c] += far[own == c].sum(axis=0)
+        for c, values in enumerate(sums):
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(values), c)), pa.array(np.arange(len(values))), pa.array(values)], ["c", "i", "far"])
+
+    total = np.zeros((len(points), len(names)))
+    for r in data.mapInArrow(add_up, "c LONG, i LONG, far DOUBLE").groupBy("i", "c").agg(F.sum("far").alias("far")).collect():
+        total[r["i"], r["c"]] = r["far"]
+    own, size = np.array([names.index(c) for c in sample["cluster"]]), np.array([sizes[c] for c in names], dtype=float)
+    at = np.arange(len(points))
+    inside = total[at, own] / np.maximum(size[own] - 1, 1)
+    total = total / size
+    total[at, own] = np.inf
+    outside = total.min(axis=1)
+    wider = np.maximum(inside, outside)
+    return float(np.where((size[own] > 1) & (wider > 0), (outside - inside) / np.where(wider > 0, wider, 1), 0.0).mean())
+
+
 def _centroids(df: DataFrame, feats, cluster_col: str):
     rows = df.groupBy(cluster_col).agg(F.count(F.lit(1)).alias("n"), *[F.avg(f).alias(f) for f in feats]).collect()
     return {r[cluster_col]: (r["n"], np.array([r[f] for f in feats])) for r in rows}

@@ -115,12 +115,14 @@ class LinearFit:
     n: float
     rss: float
     tss: float
-    xtx_inv: np.ndarray  # inverse of the centred cross-products of the predictors
+    xtx_inv: np.ndarray  # inverse of the centred cross-products of the predictors; zero for dependent ones
     x_mean: np.ndarray
+    free: list[bool]  # whether each term is no linear combination of those before it
 
     @property
     def p(self) -> int:
-        return len(self.terms) + 1
+        """Free parameters, the intercept included."""
+        return sum(self.free) + 1
 
     @property
     def sigma2(self) -> float:
@@ -136,33 +138,56 @@ class LinearFit:
         return expr
 
 
+# A predictor counts as dependent if the earlier ones leave no more than this share of its variance, and as
+# constant if its standard deviation is no more than CONSTANT of its mean.
+DEPENDENT, CONSTANT = 1e-9, 1e-9
+
+
+def independent(m: Moments, terms: Sequence[str]) -> list[bool]:
+    """For each term, whether it is no linear combination of the intercept and the terms before it.
+
+    A Cholesky factorisation of the correlations gives the share of each term's variance that the earlier
+    ones leave; a term that leaves none is passed over.
+    """
+    idx = m.index(terms)
+    scp = m.scp[np.ix_(idx, idx)]
+    sd = np.sqrt(np.maximum(np.diag(scp), 0.0))
+    varies = sd > CONSTANT * math.sqrt(m.n) * np.abs(m.mean[idx])
+    corr = scp / np.outer(np.where(varies, sd, 1.0), np.where(varies, sd, 1.0))
+    if varies.all():
+        try:
+            if (np.diag(np.linalg.cholesky(corr)) ** 2 > DEPENDENT).all():
+                return [True] * len(idx)
+        except np.linalg.LinAlgError:
+            pass
+    free, factor = np.zeros(len(idx), bool), np.zeros((0, len(idx)))
+    for i in np.flatnonzero(varies):
+        left = corr[i] - factor[:, i] @ factor  # what the earlier terms leave of this one, with all others
+        if left[i] > DEPENDENT:
+            free[i] = True
+            factor = np.vstack([factor, left / math.sqrt(left[i])])
+    return free.tolist()
+
+
 def ols(m: Moments, terms: Sequence[str], y: str) -> LinearFit:
-    """Least squares with an intercept from moments (raises on a rank-deficient design)."""
+    """Least squares with an intercept from moments; a term that depends on those before it gets coefficient 0."""
     terms = list(terms)
     yi = m.names.index(y)
-    ym = float(m.mean[yi])
-    tss = float(m.scp[yi, yi])
-    if not terms:
-        return LinearFit([], np.zeros(0), ym, m.n, tss, tss, np.zeros((0, 0)), np.zeros(0))
-    xi = m.index(terms)
-    sxx = m.scp[np.ix_(xi, xi)]
-    sxy = m.scp[xi, yi]
-    inv = np.linalg.inv(sxx)
-    beta = inv @ sxy
-    rss = max(tss - float(sxy @ beta), 0.0)
-    xm = m.mean[xi]
-    return LinearFit(terms, beta, ym - float(xm @ beta), m.n, rss, tss, inv, xm)
+    ym, tss = float(m.mean[yi]), float(m.scp[yi, yi])
+    free = independent(m, terms) if terms else []
+    xi = np.array(m.index(terms), dtype=int)
+    used = xi[free] if terms else xi
+    inv, beta, xm = np.zeros((len(xi), len(xi))), np.zeros(len(xi)), m.mean[xi]
+    if len(used):
+        inner = np.linalg.inv(m.scp[np.ix_(used, used)])
+        inv[np.ix_(free, free)] = inner
+        beta[free] = inner @ m.scp[used, yi]
+    rss = max(tss - float(m.scp[xi, yi] @ beta), 0.0)
+    return LinearFit(terms, beta, ym - float(xm @ beta), m.n, rss, tss, inv, xm, free)
 
 
 def rss_of(m: Moments, terms: Sequence[str], y: str) -> float:
-    terms = list(terms)
-    yi = m.names.index(y)
-    if not terms:
-        return float(m.scp[yi, yi])
-    xi = m.index(terms)
-    sxy = m.scp[xi, yi]
-    beta = np.linalg.solve(m.scp[np.ix_(xi, xi)], sxy)
-    return max(float(m.scp[yi, yi]) - float(sxy @ beta), 0.0)
+    return ols(m, terms, y).rss
 
 
 def fit_sse(train: Moments, test: Moments, terms: Sequence[str], y: str) -> float:
@@ -182,6 +207,31 @@ def forward_path(m: Moments, candidates: Sequence[str], y: str, max_size: int |
     return chosen
 
 
+def forward_terms(m: Moments, groups: dict[str, list[str]], y: str) -> list[tuple[str | None, int, float]]:
+    """Forward selection of whole terms, each a group of columns, by lowest Mallows' Cp (ties by name), until all are in.
+
+    Returned are the term, the model's columns with the intercept, and its Cp after each step; the first
+    step is the intercept alone. There are none if the rows are too few to estimate the variance.
+    """
+    every = [c for columns in groups.values() for c in columns]
+    if m.n <= len(every) + 1:
+        return []
+    sigma2 = rss_of(m, every, y) / (m.n - len(every) - 1)
+
+    def cp(columns: list[str]) -> float:
+        return (rss_of(m, columns, y) + 2 * (len(columns) + 1) * sigma2) / m.n
+
+    chosen: list[str] = []
+    steps: list[tuple[str | None, int, float]] = [(None, 1, cp(chosen))]
+    rest = sorted(groups)
+    while rest:
+        value, best = min((cp(chosen + groups[t]), t) for t in rest)
+        chosen += groups[best]
+        rest.remove(best)
+        steps.append((best, len(chosen) + 1, value))
+    return steps
+
+
 # ---- standardized and penalized fits --------------------------------------------------------------
 
 def standardized(m: Moments, terms: Sequence[str], y: str, ddof: int = 0):
@@ -305,7 +355,7 @@ def pcr(m: Moments, terms: Sequence[str], y: str, k: int):
     vals, vecs, xm, sd = principal_axes(m, terms)
     zz, zy, _, _ = standardized(m, terms, y)
     v = vecs[:, :k]
-    gamma = np.linalg.solve(v.T @ zz @ v, v.T @ zy)
+    gamma = np.linalg.pinv(v.T @ zz @ v, rcond=DEPENDENT, hermitian=True) @ (v.T @ zy)  # dependent predictors leave empty components
     b = v @ gamma
     raw = b / sd
     return raw, float(m.mean[m.names.index(y)] - xm @ raw)

@@ -1,4 +1,4 @@
-"""Exact k-nearest-neighbour join without comparing every pair.
+"""Exact k-nearest-neighbour search: a grid for few features, and blocks of distances for many.
 
 Training rows are placed in a grid whose cell edges are approximate
 quantiles of each feature, so cells hold similar numbers of rows even when
@@ -14,14 +14,20 @@ key), so ties break the same way a full scan would.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopstat.session import ship_package
 from shopstat.workspace import solid
 
+BLOCK_PAIRS = 1 << 21  # distances worked out together
+MOST_QUERIES = 20_000  # rows that every task gets to search for
+
 
 def _with_cells(df: DataFrame, edges: dict[str, list[float]], value: str, cell: str) -> DataFrame:
     """Add the 0-based cell of each feature, found by binary search in its inner edges.
@@ -115,6 +121,73 @@ def knn_join(train: DataFrame, queries: DataFrame, features: Sequence[str], k: i
     )
 
 
+def squared_distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Squared Euclidean distance of each row of ``x`` to each row of ``y``, added up feature by feature, so that equal rows tie."""
+    out = np.zeros((len(x), len(y)))
+    for a, b in zip(x.T, y.T):
+        out += (a[:, None] - b[None, :]) ** 2
+    return out
+
+
+def without_missing(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Rows without a null or NaN in ``columns``; one condition a column, as the planner takes very long over one about many."""
+    for c in columns:
+        df = df.where(F.col(c).isNotNull() & ~F.isnan(c))
+    return df
+
+
+def distance_blocks(batches: Iterator[pa.RecordBatch], features: int, queries: np.ndarray) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Rows of the batches, whose first columns are the features, with their squared distances to all queries, a block at a time."""
+    rows = max(1, BLOCK_PAIRS // max(1, len(queries)))
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            part = batch.slice(start, rows)
+            yield part, squared_distances(np.column_stack([part.column(i).to_numpy() for i in range(features)]), queries)
+
+
+def nearest_in_full(train: DataFrame, queries: DataFrame, features: Sequence[str], k: int, train_key: str, query_key: str, payload: str) -> DataFrame:
+    """The k training rows nearest to each of a stated set of queries, for any number of features: (query_key, rank, nn_payload, dist2).
+
+    With many features no partition of space spares distances, so every task compares its training rows
+    with all queries, in blocks, and hands on its own k nearest of each. Up to MOST_QUERIES rows can be
+    searched for at once; training rows may be any number. Ties go to the smaller training key. Rows with
+    a null feature are left out.
+    """
+    features = list(features)
+    places = [f"x{i}" for i in range(len(features))]
+    values = [F.col(f).cast("double").alias(x) for f, x in zip(features, places)]
+    wanted = without_missing(queries.select(F.col(query_key).alias("key"), *values), places).limit(MOST_QUERIES + 1).toPandas()
+    if len(wanted) > MOST_QUERIES:
+        raise ValueError(f"at most {MOST_QUERIES} rows can be searched for at once")
+    points, names = wanted[places].to_numpy(), wanted["key"].tolist()
+    ship_package(train.sparkSession)
+    rows = without_missing(train.select(*values, F.col(train_key).alias("t_key"), F.col(payload).alias("nn")), places)
+    schema = queries.select(F.lit(0).alias("query")).schema.add("dist2", "double")
+    for field in rows.select("t_key", "nn").schema:
+        schema = schema.add(field)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = None
+        for part, far in distance_blocks(batches, len(features), points):
+            limit = np.partition(far, min(k, len(far)) - 1, axis=0)[min(k, len(far)) - 1]
+            row, query = np.nonzero(far <= limit)
+            found = pa.table({"query": pa.array(query, pa.int32()), "dist2": far[row, query], **{c: part.column(c).take(pa.array(row)) for c in ("t_key", "nn")}})
+            found = pa.concat_tables([best, found]) if best is not None else found
+            found = found.sort_by([("query", "ascending"), ("dist2", "ascending"), ("t_key", "ascending")])
+            query = found["query"].to_numpy()
+            place = np.arange(len(query)) - np.searchsorted(query, query)
+            best = found.filter(pa.array(place < k)).combine_chunks()
+        if best is not None:
+            yield from best.to_batches()
+
+    order = Window.partitionBy("query").orderBy("dist2", "t_key")
+    found = rows.mapInArrow(search, schema).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    if not names:
+        return found.select(F.lit(None).cast(queries.schema[query_key].dataType).alias(query_key), "rank", F.col("nn").alias(f"nn_{payload}"), "dist2").limit(0)
+    keys = train.sparkSession.createDataFrame(list(enumerate(names)), queries.select(F.lit(0).alias("query"), query_key).schema)
+    return found.join(F.broadcast(keys), "query").select(query_key, "rank", F.col("nn").alias(f"nn_{payload}"), "dist2")
+
+
 def knn_vote(neighbors: DataFrame, query_key: Sequence[str], label: str, ks: Sequence[int]) -> DataFrame:
     """Majority label among the k nearest for each k; a tie goes to the smallest label."""
     ks_arr = F.array(*[F.lit(int(k)) for k in ks])

@@ -9,7 +9,7 @@ from pyspark.ml import Pipeline, Transformer
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import (
-    BinaryClassificationEvaluator, ClusteringEvaluator, MulticlassClassificationEvaluator, RegressionEvaluator,
+    BinaryClassificationEvaluator, MulticlassClassificationEvaluator, RegressionEvaluator,
 )
 from pyspark.ml.feature import (
     CountVectorizer, IDF, Imputer, Normalizer, RegexTokenizer, StandardScaler, StopWordsRemover, VectorAssembler,
@@ -426,10 +426,10 @@ def shopper_segmentation(spark: SparkSession, base: str, k: int = 4, ks=range(2,
         rows.append(("elbow_wssse", kk, float(KMeans(k=kk, seed=SEED).fit(data).summary.trainingCost)))
     model = KMeans(k=k, seed=SEED, predictionCol="cluster").fit(data)
     assigned = model.transform(data)
-    sil = ClusteringEvaluator(predictionCol="cluster", distanceMeasure="squaredEuclidean").evaluate(assigned)
+    sil = CLU.sampled_silhouette(assigned, zc, "cluster", "user_id")
     _, db = CLU.davies_bouldin(assigned, zc, F.col("cluster"))
     _, ch = CLU.calinski_harabasz(assigned, zc, F.col("cluster"))
-    rows += [("silhouette_squared_distance", k, sil),("davies_bouldin", k, db), ("calinski_harabasz", k, ch)]
+    rows += [("silhouette", k, sil), ("davies_bouldin", k, db), ("calinski_harabasz", k, ch)]
     for r in assigned.groupBy("cluster").count().collect():
         rows.append((f"size_of_cluster_{r['cluster']}", k, float(r["count"])))
     data.unpersist()

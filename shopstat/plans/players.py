@@ -103,6 +103,7 @@ def fold_assignment(spark: SparkSession, base: str) -> DataFrame:
 # ---- least squares and its inference ---------------------------------------------------------------
 
 def ols_coefficients(spark: SparkSession, base: str) -> DataFrame:
+    """Coefficients with their inference; a predictor that depends on earlier ones has coefficient 0 and no inference."""
     m = L.total(design_moments(spark, base, by=None))
     f = L.ols(m, PREDICTORS, Y)
     df_resid = f.n - f.p
@@ -110,6 +111,9 @@ def ols_coefficients(spark: SparkSession, base: str) -> DataFrame:
     se0 = math.sqrt(f.sigma2 * f.intercept_var_factor())
     rows.append(("intercept", f.intercept, se0, f.intercept / se0, D.t_two_sided_p(f.intercept / se0, df_resid)))
     for i, t in enumerate(f.terms):
+        if not f.free[i]:
+            rows.append((t, 0.0, None, None, None))
+            continue
         se = math.sqrt(f.sigma2 * f.xtx_inv[i, i])
         tv = f.coef[i] / se
         rows.append((t, float(f.coef[i]), se, tv, D.t_two_sided_p(tv, df_resid)))
@@ -117,10 +121,13 @@ def ols_coefficients(spark: SparkSession, base: str) -> DataFrame:
 
 
 def coefficient_intervals(spark: SparkSession, base: str, level: float = 0.95) -> DataFrame:
-    """Confidence intervals of the least-squares coefficients."""
+    """Confidence intervals of the least-squares coefficients; none for a predictor that depends on earlier ones."""
     f = L.ols(L.total(design_moments(spark, base, by=None)), PREDICTORS, Y)
     half = D.t_ppf((1 + level) / 2, f.n - f.p) * np.sqrt(f.sigma2 * np.array([f.intercept_var_factor(), *np.diag(f.xtx_inv)]))
-    rows = [(t, c, c - h, c + h) for t, c, h in zip(["intercept", *f.terms], [f.intercept, *f.coef], half)]
+    rows = [
+        (t, c, c - h if free else None, c + h if free else None)
+        for t, c, h, free in zip(["intercept", *f.terms], [f.intercept, *f.coef], half, [True, *f.free])
+    ]
     return _df(spark, rows, "term STRING, coef DOUBLE, ci_lower DOUBLE, ci_upper DOUBLE")
 
 
@@ -187,8 +194,8 @@ def variance_inflation(spark: SparkSession, base: str) -> DataFrame:
     rows = []
     for t in PREDICTORS:
         others = [o for o in PREDICTORS if o != t]
-        r2 = 1 - L.rss_of(m, others, t) / m.scp[m.names.index(t), m.names.index(t)]
-        rows.append((t, 1.0 / (1.0 - r2)))
+        dependent = not L.independent(m, [*others, t])[-1]
+        rows.append((t, math.inf if dependent else m.scp[m.names.index(t), m.names.index(t)] / L.rss_of(m, others, t)))
     return _df(spark, rows, "term STRING, vif DOUBLE")
 
 
@@ -269,8 +276,11 @@ def stepwise_holdout_path(spark: SparkSession, base: str, test_share: float = 0.
     return _df(spark, rows, "size INT, terms ARRAY<STRING>, train_mse DOUBLE, test_mse DOUBLE")
 
 
-def _subset_rss(batches, gram: np.ndarray, names: list[str]):
-    """RSS of every subset (bit mask) from the broadcast centred cross-product matrix."""
+def _subset_rss(batches, gram: np.ndarray, names: list[str], dependent: bool):
+    """RSS of every subset (bit mask) from the broadcast correlation matrix, whose last row is the response's.
+
+    Where predictors can be ``dependent``, a subset's least-squares solution of smallest length is taken.
+    """
     p = len(names) - 1
     syy = gram[p, p]
     for pdf in batches:
@@ -282,7 +292,10 @@ def _subset_rss(batches, gram: np.ndarray, names: list[str]):
             idx = np.array([[j for j in range(p) if (int(mk) >> j) & 1] for mk in masks[sel]])
             sxx = gram[idx[:, :, None], idx[:, None, :]]
             sxy = gram[idx, p]
-            beta = np.linalg.solve(sxx, sxy[:, :, None])[:, :, 0]
+            if dependent:
+                beta = (np.linalg.pinv(sxx, rcond=L.DEPENDENT, hermitian=True) @ sxy[:, :, None])[:, :, 0]
+            else:
+                beta = np.linalg.solve(sxx, sxy[:, :, None])[:, :, 0]
             rss[sel] = syy - np.einsum("ij,ij->i", sxy, beta)
         terms = [",".join(sorted(names[j] for j in range(p) if (int(mk) >> j) & 1)) for mk in masks]
         yield pd.DataFrame({"size": sizes.astype("int32"), "rss": rss, "terms": terms})
@@ -298,12 +311,17 @@ def best_subset_selection(spark: SparkSession, base: str, max_size: int = 8) ->
     ship_package(spark)
     m = L.total(design_moments(spark, base, by=None))
     names = PREDICTORS + [Y]
-    gram = m.scp[np.ix_(m.index(names), m.index(names))]
+    idx = m.index(names)
+    sd = np.sqrt(np.diag(m.scp)[idx])
+    sd[:-1] = np.where([L.independent(m, [t])[0] for t in PREDICTORS], sd[:-1], np.inf)  # a constant one explains nothing
+    sd[-1] = 1.0
+    gram = m.scp[np.ix_(idx, idx)] / np.outer(sd, sd)
+    dependent = not all(L.independent(m, PREDICTORS))
     p = len(PREDICTORS)
     masks = spark.range(1, 1 << p, numPartitions=max(8, spark.sparkContext.defaultParallelism))
     masks = masks.select(F.col("id").alias("mask"), F.bit_count("id").cast("int").alias("size"))
     masks = masks.filter(F.col("size") <= max_size)
-    scored = masks.mapInPandas(lambda it: _subset_rss(it, gram, names), "size INT, rss DOUBLE, terms STRING")
+    scored = masks.mapInPandas(lambda it: _subset_rss(it, gram, names, dependent), "size INT, rss DOUBLE, terms STRING")
     best = scored.groupBy("size").agg(F.min_by("terms", F.struct("rss", "terms")).alias("terms"),
                                       F.min("rss").alias("rss"))
     tss = float(m.scp[m.names.index(Y), m.names.index(Y)])
