@@ -56,6 +56,11 @@ def money(col: Column) -> Column:
     return col.cast("decimal(20,2)")
 
 
+def amount_of(quantity: Column, price: Column) -> Column:
+    """Quantity times price, rounded half-up to cents; the price itself is not rounded first."""
+    return F.round(quantity.cast("decimal(12,0)") * price.cast("decimal(20,8)"), 2)
+
+
 def iso_text(ts: Column) -> Column:
     """Timestamp as ``yyyy-MM-ddTHH:mm:ss``, with the fraction only when it is not zero."""
     base = F.date_format(ts, "yyyy-MM-dd'T'HH:mm:ss")
@@ -68,29 +73,6 @@ def sigmoid(x: Column) -> Column:
     return F.lit(1.0) / (F.lit(1.0) + F.exp(-x))
 
 
-def clip(x: Column, lo: float, hi: float) -> Column:
-    return F.least(F.greatest(x, F.lit(lo)), F.lit(hi))
-
-
-def recode(col: Column, mapping: dict, default=None) -> Column:
-    """Dictionary recode with a default for unknown or missing values."""
-    m = F.create_map(*[F.lit(x) for kv in mapping.items() for x in kv])
-    return F.coalesce(F.try_element_at(m, col), F.lit(default))
-
-
-def nan_to_null(col: Column) -> Column:
-    return F.when(F.isnan(col), F.lit(None)).otherwise(col)
-
-
-def array_l2_norm(arr: Column) -> Column:
-    return F.sqrt(F.aggregate(arr, F.lit(0.0), lambda acc, x: acc + x.cast("double") * x.cast("double")))
-
-
-def array_argmax(arr: Column) -> Column:
-    """0-based position of the largest element (first on ties)."""
-    return F.array_position(arr, F.array_max(arr)) - 1
-
-
 def unique_map_entries(m: Column) -> Column:
     """Entries of a map as (key, value) structs, where a key stored twice keeps its last entry.
 
@@ -105,23 +87,4 @@ def unique_map_entries(m: Column) -> Column:
     return F.transform(last, lambda e: F.struct(e["key"].alias("key"), e["value"].alias("value")))
 
 
-def build_map_last_wins(keys: Column, values: Column) -> Column:
-    """Map from parallel arrays where a repeated key keeps its last value.
-
-    ``map_from_entries`` rejects duplicate keys, so later duplicates are
-    resolved first by keeping each key's last position.
-    """
-    entries = F.arrays_zip(keys.alias("k"), values.alias("v"))
-    idx = F.transform(entries, lambda e, i: F.struct(e["k"].alias("k"), e["v"].alias("v"), i.alias("i")))
-    last = F.filter(
-        idx,
-        lambda e: F.size(F.filter(idx, lambda o: (o["k"] == e["k"]) & (o["i"] > e["i"]))) == 0,
-    )
-    return F.map_from_entries(F.transform(last, lambda e: F.struct(e["k"], e["v"])))
-
-
-def levels_literal(levels: Sequence[str]) -> Column:
-    return F.array(*[F.lit(v) for v in levels])
-
-
 TWO_PI = 2.0 * math.pi

@@ -12,10 +12,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopstat.functions.columns import money, unique_map_entries, weekday_name, weekday_order
+from shopstat.functions.columns import amount_of, money, unique_map_entries, weekday_name, weekday_order
 from shopstat.operators.relational import (
     band_label,
     latest_per_key,
@@ -122,34 +122,36 @@ def purchase_frequency_segments(purchases: DataFrame, boundaries: Sequence[int]
 
 # ---- pairs --------------------------------------------------------------------------------------
 
-def _line_pairs(ids_expr: str) -> F.Column:
-    """Unordered pairs (least, greatest) of positions i < j of an id array, as one array per row."""
-    return F.expr(
-        f"""
-        CASE WHEN size({ids_expr}) < 2 THEN array() ELSE
-        flatten(transform(sequence(0, size({ids_expr}) - 2), i ->
-            transform(slice({ids_expr}, i + 2, size({ids_expr}) - i - 1), b ->
-                named_struct('product_A', least(element_at({ids_expr}, i + 1), b),
-                             'product_B', greatest(element_at({ids_expr}, i + 1), b)))))
-        END"""
+PAIR_BLOCK = 100  # ids of a basket that meet as many others in one row
+
+
+def line_pairs(baskets: DataFrame, ids: Column) -> DataFrame:
+    """``product_A`` and ``product_B`` (in order) of all pairs of places in each basket's array of ids.
+
+    A basket is cut in blocks, and each pair of blocks is a row of its own, so that no row holds more than
+    PAIR_BLOCK squared pairs, however long the basket.
+    """
+    pair = "named_struct('product_A', least(a, b), 'product_B', greatest(a, b))"
+    rests = baskets.select(ids.alias("ids")).where("size(ids) > 1").select(
+        F.explode(F.expr(f"transform(sequence(0, (size(ids) - 1) div {PAIR_BLOCK}), i -> slice(ids, cast(i * {PAIR_BLOCK} + 1 AS INT), size(ids)))")).alias("rest")
+    )
+    blocks = rests.select(
+        F.slice("rest", 1, PAIR_BLOCK).alias("own"),
+        F.posexplode(F.expr(f"transform(sequence(0, (size(rest) - 1) div {PAIR_BLOCK}), i -> slice(rest, cast(i * {PAIR_BLOCK} + 1 AS INT), {PAIR_BLOCK}))")).alias("apart", "other"),
     )
+    # within a block an id meets those after it, in another block all
+    pairs = F.expr(f"flatten(transform(own, (a, i) -> transform(if(apart = 0, slice(own, i + 2, size(own)), other), b -> {pair})))")
+    return blocks.select(F.inline(pairs))
 
 
 def unordered_pair_counts(purchases: DataFrame) -> DataFrame:
     """Count of line pairs with product_A < product_B per purchase, multiplicity kept.
 
-    Pairs are expanded inside each basket (quadratic in basket size only) and
-    counted with map-side partial aggregation.
+    Pairs are formed inside each basket and counted with map-side partial aggregation.
     """
-    baskets = unique_purchases(purchases, [], ["product_id"]).select(
-        F.filter(F.col("items.product_id"), lambda x: x.isNotNull()).alias("ids")
-    )
-    pairs = baskets.select(F.explode(_line_pairs("ids")).alias("p")).filter(
-        F.col("p.product_A") != F.col("p.product_B")
-    )
-    return pairs.groupBy(F.col("p.product_A").alias("product_A"), F.col("p.product_B").alias("product_B")).agg(
-        F.count("*").alias("pair_count")
-    )
+    baskets = unique_purchases(purchases, [], ["product_id"])
+    pairs = line_pairs(baskets, F.filter(F.col("items.product_id"), lambda x: x.isNotNull())).where("product_A <> product_B")
+    return pairs.groupBy("product_A", "product_B").agg(F.count("*").alias("pair_count"))
 
 
 def also_bought(purchases: DataFrame) -> DataFrame:
@@ -171,13 +173,9 @@ def product_affinity(purchases: DataFrame, k: int = 15) -> DataFrame:
 
 def browsed_together(sessions: DataFrame, k: int = 15) -> DataFrame:
     """Top unordered pairs of distinct products viewed in the same current session."""
-    views = current_sessions(sessions, ["viewed_products"]).select(
-        F.array_sort(F.array_distinct(F.filter("viewed_products", lambda x: x.isNotNull()))).alias("ids")
-    )
-    pairs = views.select(F.explode(_line_pairs("ids")).alias("p"))
-    counts = pairs.groupBy(F.col("p.product_A").alias("product_A"), F.col("p.product_B").alias("product_B")).agg(
-        F.count("*").alias("session_count")
-    )
+    views = current_sessions(sessions, ["viewed_products"])
+    pairs = line_pairs(views, F.array_distinct(F.filter("viewed_products", lambda x: x.isNotNull())))
+    counts = pairs.groupBy("product_A", "product_B").agg(F.count("*").alias("session_count"))
     return top_k(counts, [F.desc("session_count"), F.asc("product_A"), F.asc("product_B")], k)
 
 
@@ -326,7 +324,7 @@ def sessions_to_transactions(sessions: DataFrame, discount_rate: float = 0.1) ->
     entries = F.array_sort(unique_map_entries(F.col("cart_contents")))
 
     def line_total(e):
-        return F.round(e["value"]["price"].cast("decimal(20,2)") * e["value"]["quantity"], 2)
+        return amount_of(e["value"]["quantity"], e["value"]["price"])
 
     items = F.transform(
         entries,

@@ -133,5 +133,5 @@ def exact_holdout(keys: DataFrame, key: str, n_test: int, seed: int) -> DataFram
     place = F.struct(F.md5(F.concat(F.lit(f"{seed}:"), F.col(key))).alias("hash"), F.col(key).alias("key"))
     placed = keys.select(key).distinct().withColumn("place", place)
     last = placed.orderBy("place").limit(n_test).agg(F.max("place").alias("last")).collect()[0]["last"]
-    in_test = F.lit(False) if last is None else F.col("place") <= F.struct(F.lit(last["hash"]), F.lit(last["key"]))
+    in_test = F.lit(False) if last is None else F.col("place") <= F.struct(F.lit(last["hash"]), F.lit(last["key"]).cast(keys.schema[key].dataType))
     return placed.select(key, F.when(in_test, "test").otherwise("train").alias("split"))

@@ -192,8 +192,9 @@ def histogram(df: DataFrame, col: str, bins: int = 10) -> DataFrame:
 
 
 def box_summary(df: DataFrame, value: str, by: str) -> DataFrame:
-    """Quartiles, 1.5 IQR whiskers and outlier counts per group."""
-    vals = df.select(by, F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
+    """Quartiles, 1.5 IQR whiskers and outlier counts per group; rows without a group are a group of their own."""
+    # in a struct, a null group equals itself, so the joins keep it
+    vals = df.select(F.struct(by).alias(by), F.col(value).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
     q = exact_quantiles(vals, "_v", [0.25, 0.5, 0.75], by=[by])
 
     def at(p):
@@ -212,7 +213,7 @@ def box_summary(df: DataFrame, value: str, by: str) -> DataFrame:
         F.count_if((F.col("_v") < lo) | (F.col("_v") > hi)).alias("outliers"),
     )
     return wide.join(stats, by).select(
-        by, F.col("n").cast("bigint").alias("n"), "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker",
+        F.col(by)[by].alias(by), F.col("n").cast("bigint").alias("n"), "q1", "median", "q3", "iqr", "lower_whisker", "upper_whisker",
         F.col("outliers").cast("bigint").alias("outliers"),
     )
 

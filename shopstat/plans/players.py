@@ -22,6 +22,7 @@ from shopstat.functions.columns import fold_of, hash_unit
 from shopstat.operators import features as FE
 from shopstat.operators import linear as L
 from shopstat.operators import profile as PR
+from shopstat.operators.forecast import error_summary
 from shopstat.operators.quantiles import exact_quantiles
 from shopstat.session import ship_package
 from shopstat.sources.tables import read_table, top_level_columns
@@ -444,14 +445,7 @@ def regression_metrics(spark: SparkSession, base: str) -> DataFrame:
     preds = cross_val_predictions(spark, base)
     y = _players(spark, base).select("player_id", F.col(Y).cast("double").alias("y"))
     j = preds.join(y, "player_id").select((F.col("prediction")).alias("p"), "y")
-    err = F.col("p") - F.col("y")
-    den = F.abs("p") + F.abs("y")
-    return j.agg(
-        F.count(F.lit(1)).alias("n"), F.avg(err * err).alias("mse"), F.sqrt(F.avg(err * err)).alias("rmse"),
-        F.avg(F.abs(err)).alias("mae"),
-        F.avg(F.when(F.col("y") != 0, F.abs(err) / F.abs("y"))).alias("mape"),
-        (100 * F.avg(F.when(den != 0, 2 * F.abs(err) / den))).alias("smape"),
-    )
+    return error_summary(j, F.col("p"), F.col("y"))
 
 
 # ---- components ----------------------------------------------------------------------------------------

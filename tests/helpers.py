@@ -21,6 +21,8 @@ def norm(v, digits=6):
         return round(float(v), 2)
     if isinstance(v, (list, tuple)):
         return tuple(norm(x, digits) for x in v)
+    if isinstance(v, dict):
+        return tuple(norm(x, digits) for x in v.values())
     if hasattr(v, "asDict"):
         return tuple(norm(x, digits) for x in v)
     return v
