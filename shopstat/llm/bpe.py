@@ -27,8 +27,8 @@ from shopstat.session import ship_package
 
 # The split pattern of the byte-level vocabularies that this module reads.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Encoded pieces that a Python worker remembers; when there are more, it starts anew.
-CACHE_PIECES = 250_000
+# Memory that a Python worker gives to pieces already encoded, each with this much beside its text and ids; when it is full, it starts anew.
+HELD_BYTES, PIECE_BYTES = 64 << 20, 200
 NEVER = 1 << 60
 
 
@@ -44,6 +44,9 @@ class Vocabulary:
 
     def __init__(self, text: str):
         file = json.loads(text)
+        split = file.get("pre_tokenizer") or {}
+        if file.get("normalizer") or split.get("type") != "ByteLevel" or split.get("add_prefix_space") or not split.get("use_regex", True):
+            raise ValueError("not a byte-level vocabulary without normalizer and with the usual split pattern")
         letters = byte_letters()
         ids = file["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in file["added_tokens"]}
@@ -195,6 +198,7 @@ class PieceEncoder:
         self.special_split = regex.compile(f"({names})" if names else "(?!)")
         self.piece_split = regex.compile(r" (?=[^\s\x1c-\x1f])")
         self.cache: dict[str, bytes] = {}
+        self.held = 0
 
     def encode_pieces(self, pieces: list[str]) -> Iterable[tuple[str, bytes]]:
         """Each distinct piece and its ids, as bytes of unsigned 32-bit integers."""
@@ -202,9 +206,12 @@ class PieceEncoder:
 
     def ids_of(self, pieces: list[str]) -> list[bytes]:
         """The ids of each piece as bytes of unsigned 32-bit integers."""
-        if len(self.cache) > CACHE_PIECES:
+        if self.held > HELD_BYTES:
             self.cache.clear()
-        self.cache.update(self.encode_pieces([p for p in set(pieces) if p not in self.cache]))
+            self.held = 0
+        new = dict(self.encode_pieces([p for p in set(pieces) if p not in self.cache]))
+        self.held += PIECE_BYTES * len(new) + sum(map(len, new)) + sum(map(len, new.values()))
+        self.cache.update(new)
         return list(map(self.cache.__getitem__, pieces))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -144,7 +145,7 @@ class Selection:
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch, texts in text_slices(batches):
-                ids = batch.column(batch.schema.get_field_index("doc_id")).to_numpy()
+                ids = pc.fill_null(batch.column(batch.schema.get_field_index("doc_id")), -1).to_numpy()
                 weights, noisy = score(texts, ids, ratios, seed)
                 if lowest is None:
                     yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(weights), pa.array(noisy)], [*batch.schema.names, "log_weight", "noisy"])
@@ -155,7 +156,10 @@ class Selection:
         return docs.mapInArrow(run, docs.withColumns(added).schema if added else docs.schema)
 
     def decisions(self) -> DataFrame:
-        """``doc_id``, ``log_weight`` and ``kept`` of every document; null and empty texts are never kept."""
+        """``doc_id``, ``log_weight`` and ``kept`` of every document; null and empty texts are never kept.
+
+        Documents without a ``doc_id`` are judged like others, and share one draw of noise.
+        """
         return self.scores.select("doc_id", "log_weight", (F.col("noisy") >= self.lowest).alias("kept"))
 
     def selected(self, docs: DataFrame) -> DataFrame:

@@ -34,8 +34,10 @@ SHARD_TOKENS = 4 << 20
 END_ID = 0
 # Bytes of text encoded at a time; pieces that occur again in them are looked up once.
 ENCODED_BYTES = 8 << 20
-# Encoded pieces that a Python worker remembers, in some 60 MB; when there are more, it starts anew.
-HELD_PIECES = 1_000_000
+# Encoded pieces that a Python worker remembers, and the memory they may take; when there are more, it starts anew.
+HELD_PIECES, HELD_BYTES = 1_000_000, 64 << 20
+# What stands in a file for a document without an id.
+NO_ID = -(1 << 63)
 # Pieces put into one text for the tokenizer; it takes about a third less time for these than for single or for thousands.
 JOINED_PIECES = 100
 
@@ -189,7 +191,7 @@ class LibraryTextEncoder(PieceEncoder):
         return place
 
     def spaced_ids(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        if len(self.pieces) > HELD_PIECES:
+        if len(self.pieces) > HELD_PIECES or self.pieces.nbytes + self.ids.nbytes > HELD_BYTES:
             self._forget()
         found = pc.index_in(pieces, value_set=self.pieces)
         at = np.array(pc.fill_null(found, -1), dtype=np.int64)
@@ -217,7 +219,8 @@ def library_encoder(tokenizer_text: str) -> LibraryTextEncoder:
 def write_token_shards(docs: DataFrame, tokenizer_text: str, folder: str, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
     """Encode ``docs`` (``doc_id``, ``text``) into shard files in ``folder``, in ascending order of ``doc_id``.
 
-    Each document's ids are followed by END_ID; a null or empty text is just that. Returns one row a
+    Each document's ids are followed by END_ID; a null or empty text is just that. Documents without a
+    ``doc_id`` come first and are read back without one. Returns one row a
     shard: ``part`` and ``number``, which give the shards' order, ``path`` and ``n_tokens``. A file is written
     under a name of its own and then renamed, so a repeated task leaves one whole file. ``folder`` must
     be open to all executors.
@@ -253,7 +256,7 @@ def write_token_shards(docs: DataFrame, tokenizer_text: str, folder: str, shard_
             part = batch.column(2)[0].as_py()
             found, at = encoder.encode(texts)
             ids.append(np.insert(found.astype(np.uint32), at[1:], END_ID))
-            doc_ids.append(batch.column(0).to_numpy())
+            doc_ids.append(pc.fill_null(batch.column(0), NO_ID).to_numpy())
             lengths.append(np.diff(at) + 1)
             held += len(ids[-1])
             if held >= shard_tokens:
@@ -286,7 +289,7 @@ def read_token_shards(shards: DataFrame) -> DataFrame:
                 raw = memoryview(shard.tokens().astype("<u4").tobytes())
                 sums = [zlib.crc32(raw[4 * (e - n) : 4 * e]) for e, n in zip(ends.tolist(), shard.lengths.tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, pa.int64()) for x in (shard.doc_ids, start + ends - shard.lengths, shard.lengths, sums)],
+                    [pa.array(shard.doc_ids, mask=shard.doc_ids == NO_ID), *(pa.array(x, pa.int64()) for x in (start + ends - shard.lengths, shard.lengths, sums))],
                     ["doc_id", "start", "n_tokens", "ids_crc32"],
                 )
 

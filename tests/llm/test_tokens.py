@@ -1,6 +1,7 @@
 """Token ids against the tokenizers library, round trips, and searches in token files."""
 
 import hashlib
+import json
 import random
 import zlib
 
@@ -69,3 +70,21 @@ def test_token_files_in_document_order(spark, library, tmp_path):
         assert (row.start, row.n_tokens, row.ids_crc32) == (start, len(ids), zlib.crc32(np.array(ids, "<u4").tobytes()))
         start += len(ids)
     assert wavelet.token_shards(docs.limit(0), tokenizer_text(), str(tmp_path / "none")).collect() == []
+    unnamed = spark.createDataFrame([(4, "b"), (None, "a")], "doc_id LONG, text STRING")
+    rows = wavelet.token_shards(unnamed, tokenizer_text(), str(tmp_path / "unnamed")).collect()
+    assert {r.doc_id: r.start for r in rows} == {None: 0, 4: 2}
+
+
+def test_full_caches_start_anew(library, monkeypatch):
+    monkeypatch.setattr(bpe, "HELD_BYTES", 500)
+    monkeypatch.setattr(wavelet, "HELD_BYTES", 500)
+    texts = [" ".join(f"w{i * k}" for i in range(30)) for k in range(1, 20)]
+    for encoder in (bpe.TrieTextEncoder(bpe.Vocabulary(tokenizer_text())), wavelet.LibraryTextEncoder(tokenizer_text())):
+        for text in texts:
+            assert encoder.encode(pa.array([text], pa.large_string()))[0].tolist() == library.encode(text, add_special_tokens=False).ids
+
+
+def test_other_kinds_of_vocabulary_are_refused():
+    file = json.loads(tokenizer_text())
+    with pytest.raises(ValueError):
+        bpe.Vocabulary(json.dumps(file | {"normalizer": {"type": "Lowercase"}}))
