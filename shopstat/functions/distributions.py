@@ -13,10 +13,6 @@ def normal_cdf(x: float) -> float:
     return 0.5 * math.erfc(-x / math.sqrt(2.0))
 
 
-def normal_sf(x: float) -> float:
-    return 0.5 * math.erfc(x / math.sqrt(2.0))
-
-
 # Coefficients of Acklam's rational approximation to the inverse normal CDF.
 _A = [-3.969683028665376e01, 2.209460984245205e02, -2.759285104469687e02,
       1.383577518672690e02, -3.066479806614716e01, 2.506628277459239e00]

@@ -22,7 +22,6 @@ from shopstat.operators.relational import (
     level_position,
     once_per_key,
     top_k,
-    upsert_by_key,
 )
 
 FUNNEL_STAGES = ["view", "cart", "purchase"]
@@ -362,17 +361,9 @@ def session_index_rows(sessions: DataFrame) -> DataFrame:
 INDEX_COLUMNS = ["row_key", "session_id", "start_time", "end_time", "duration", "device", "browser", "referrer"]
 
 
-def session_index(sessions: DataFrame, current: DataFrame | None = None) -> DataFrame:
-    """Merge landed sessions into a stored index: per row key the last loaded row wins.
-
-    Load order is (ingested_at, session_id); rows of a new load beat stored rows.
-    """
-    rows = session_index_rows(sessions)
-    stored = None
-    if current is not None:
-        stored = current.select(*INDEX_COLUMNS).withColumn("ingested_at", F.lit(None).cast("timestamp_ntz"))
-    merged = upsert_by_key(stored, rows, "row_key", ["ingested_at", "session_id"])
-    return merged.select(*INDEX_COLUMNS)
+def session_index(sessions: DataFrame) -> DataFrame:
+    """Landed sessions as an index: per row key the last row in order of (ingested_at, session_id)."""
+    return latest_per_key(session_index_rows(sessions), "row_key", ["ingested_at", "session_id"]).select(*INDEX_COLUMNS)
 
 
 def sessions_per_user(index: DataFrame) -> DataFrame:

@@ -51,21 +51,6 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str]
     return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1).drop("_rn")
 
 
-def upsert_by_key(current: DataFrame | None, updates: DataFrame, key: str, seq: Sequence[str]) -> DataFrame:
-    """Merge ``updates`` into ``current``: the last row per key wins.
-
-    Order is ``seq`` within the updates; any update beats a stored row. The
-    result does not depend on row or partition order, so re-applying the same
-    updates changes nothing.
-    """
-    cols = updates.columns
-    upd = updates.withColumn("_src", F.lit(1))
-    if current is not None:
-        cur = current.select(*cols).withColumn("_src", F.lit(0))
-        upd = cur.unionByName(upd)
-    return latest_per_key(upd, key, ["_src", *seq]).drop("_src")
-
-
 def broadcast_if_small(df: DataFrame, most_rows: int = 100_000) -> DataFrame:
     """``df``, computed once and marked for a broadcast join if it has at most ``most_rows`` rows."""
     df = solid(df)
@@ -93,10 +78,6 @@ def level_position(col: Column, levels: Sequence[str]) -> Column:
     return F.when(pos > 0, pos).otherwise(F.lit(len(levels) + 1))
 
 
-def sort_by_levels(df: DataFrame, col: str, levels: Sequence[str]) -> DataFrame:
-    return df.orderBy(level_position(F.col(col), levels), F.col(col))
-
-
 def prefix_scan(df: DataFrame, key: str, prefix: str) -> DataFrame:
     """Rows whose key starts with ``prefix``, in key order (the filter reaches the Parquet scan)."""
     return df.filter(F.col(key).startswith(prefix)).orderBy(key)

@@ -9,7 +9,6 @@ are grouped aggregations, so no document or term is gathered whole.
 
 from __future__ import annotations
 
-import math
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Window
@@ -57,7 +56,3 @@ def tfidf(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", max_featu
     )
     norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("doc_id")))
     return weighted.select("doc_id", "term", (F.col("w") / norm).alias("weight")).filter(F.col("weight") != 0)
-
-
-def smoothed_idf(n: int, df: int) -> float:
-    return math.log((1 + n) / (1 + df)) + 1

@@ -30,10 +30,6 @@ def reload_shop_tables(spark: SparkSession, base: str, tables=tuple(SERVED_TABLE
     return spark.createDataFrame(rows, "table_name STRING, rows_written BIGINT")
 
 
-def served_table(spark: SparkSession, base: str, name: str) -> DataFrame | None:
-    return workspace.read_current(spark, workspace.job_dir(spark, "served", name, source=base), schema_of(name))
-
-
 def purchase_state_upsert(spark: SparkSession, base: str) -> DataFrame:
     """Merge the feed's newest records into the exported purchases; the feed wins per transaction.
 

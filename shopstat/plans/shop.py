@@ -15,8 +15,9 @@ from shopstat import workspace
 from shopstat.functions.columns import TWO_PI, flatten_structs, iso_text
 from shopstat.operators import commerce as C
 from shopstat.operators.relational import prefix_scan, unpivot_cells
+from shopstat.sources.increments import load_new_files
 from shopstat.sources.json_io import write_json_result
-from shopstat.sources.tables import read_table, table_path
+from shopstat.sources.tables import read_table, schema_of, table_path
 
 KIOSK_USER = "user_000000000"
 
@@ -263,30 +264,29 @@ def cyclical_time_features(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def session_index_table(spark: SparkSession, base: str, reload: bool = False) -> DataFrame:
-    """The stored session index for the tables in ``base``; brought up to date when the sessions have changed.
+def session_index_table(spark: SparkSession, base: str) -> DataFrame:
+    """The stored session index for the tables in ``base``, brought up to date with new session files.
 
-    The table is written range-partitioned and sorted by row key, so a key
+    The rows are stored range-partitioned and sorted by row key, so a key
     prefix lookup reads only the row groups whose key range can match.
     """
-    table_dir = workspace.job_dir(spark, "tables", "session_index", source=base)
-    current = workspace.read_current(spark, table_dir)
-    loaded = f"{table_dir}-loads/{workspace.content_tag(spark, table_path(base, 'web_sessions'))}"
-    if current is None or reload or not workspace.path_exists(spark, loaded):
-        merged = C.session_index(read_table(spark, base, "web_sessions"), current)
-        merged = merged.repartitionByRange("row_key").sortWithinPartitions("row_key")
-        workspace.write_version(merged, table_dir)
-        workspace.mark_done(spark, loaded)
-        current = workspace.read_current(spark, table_dir)
-    return current
+
+    def rows(paths: list[str]) -> DataFrame:
+        return C.session_index(spark.read.schema(schema_of("web_sessions")).parquet(*paths))
+
+    table_dir = workspace.job_dir(spark, "tables", "session_index_segments", source=base)
+    index = load_new_files(spark, table_path(base, "web_sessions"), table_dir, "row_key", rows)
+    if index is None:
+        return C.session_index(read_table(spark, base, "web_sessions"))
+    return index
 
 
 LOAD_SESSION_INDEX_SQL = f"WITH {_IDX} SELECT * FROM idx"
 
 
 def load_session_index(spark: SparkSession, base: str) -> DataFrame:
-    """Load the landed sessions into the index (creating it if absent); reloading is idempotent."""
-    return session_index_table(spark, base, reload=True)
+    """Load the sessions landed since the last load into the index (creating it if absent); reloading is idempotent."""
+    return session_index_table(spark, base)
 
 
 USER_SESSION_HISTORY_SQL = f"""

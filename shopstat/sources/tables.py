@@ -77,11 +77,6 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     return reader.parquet(table_path(base, name))
 
 
-def scan_table(spark: SparkSession, base: str, name: str, fields: list[str]) -> DataFrame:
-    """Full scan with projection; nested fields such as ``items.product_id`` are pruned at the scan."""
-    return read_table(spark, base, name).select(*fields)
-
-
 def top_level_columns(name: str) -> list[tuple[str, str]]:
     """(column, type) pairs of a declared schema, without needing a running session."""
     out, depth, start = [], 0, 0

@@ -75,11 +75,6 @@ def read_state(spark: SparkSession, state_dir: str, key: str, order: Sequence[st
     return latest_per_key(spark.read.parquet(*paths), key, order)
 
 
-def merge_latest(state: DataFrame | None, batch: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    rows = batch if state is None else state.select(*batch.columns).unionByName(batch)
-    return latest_per_key(rows, key, order)
-
-
 def run_latest_state(
     stream: DataFrame,
     key: str,

@@ -112,17 +112,18 @@ def new_version_dir(table_dir: str) -> str:
     return f"{table_dir}/v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
-def current_version(spark: SparkSession, table_dir: str) -> str | None:
-    """The newest committed version folder of ``table_dir``, if any."""
+def versions(spark: SparkSession, table_dir: str) -> list[str]:
+    """The version folders of ``table_dir``, committed or not, newest first."""
     fs, p = _fs(spark, table_dir)
     if not fs.exists(p):
-        return None
-    jvm = spark.sparkContext._jvm
+        return []
     names = sorted((st.getPath().getName() for st in fs.listStatus(p) if st.isDirectory()), reverse=True)
-    for name in names:
-        if VERSION_NAME.match(name) and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{table_dir}/{name}/{COMMITTED}")):
-            return f"{table_dir}/{name}"
-    return None
+    return [f"{table_dir}/{name}" for name in names if VERSION_NAME.match(name)]
+
+
+def current_version(spark: SparkSession, table_dir: str) -> str | None:
+    """The newest committed version folder of ``table_dir``, if any."""
+    return next((path for path in versions(spark, table_dir) if path_exists(spark, f"{path}/{COMMITTED}")), None)
 
 
 def write_version(df: DataFrame, table_dir: str, fmt: str = "parquet", single_file: bool = False) -> str:
@@ -133,16 +134,6 @@ def write_version(df: DataFrame, table_dir: str, fmt: str = "parquet", single_fi
     return path
 
 
-def read_current(spark: SparkSession, table_dir: str, schema=None, fmt: str = "parquet") -> DataFrame | None:
-    path = current_version(spark, table_dir)
-    if path is None:
-        return None
-    reader = spark.read.format(fmt)
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.load(path)
-
-
 def mark_done(spark: SparkSession, path: str, note: str = "") -> None:
     write_text_file_once(spark, path, note)
 

@@ -4,11 +4,17 @@ import datetime
 import json
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from shopstat import workspace
+from shopstat.operators.commerce import session_index
 from shopstat.operators.neighbors import knn_join
 from shopstat.plans import shop
+from shopstat.sources.increments import segments
 from shopstat.sources.json_io import read_json_tolerant, write_json_result
+from shopstat.sources.tables import read_table
 from shopstat.streaming import jobs
+from tests.helpers import rows
 
 
 def test_streams_read_a_folder_of_files_like_one_file(spark, small, tmp_path):
@@ -21,13 +27,13 @@ def test_streams_read_a_folder_of_files_like_one_file(spark, small, tmp_path):
 
 def test_tolerant_loading_keeps_every_good_record(spark, tmp_path):
     # Damaged lines made up for the test.
-    rows = [{"a": f"x{i}", "n": i} for i in range(8)]
-    lines = [json.dumps(r) for r in rows]
+    records = [{"a": f"x{i}", "n": i} for i in range(8)]
+    lines = [json.dumps(r) for r in records]
     (tmp_path / "lines.json").write_text("\n".join([*lines[:2], "", "oops", '{"a": "y", ', *lines[2:4]]))
-    (tmp_path / "document.json").write_text(json.dumps(rows[4:6], indent=1))
+    (tmp_path / "document.json").write_text(json.dumps(records[4:6], indent=1))
     (tmp_path / "rows.json").write_text("[\n" + ",\n".join(lines[6:]) + "\n]")
     found = read_json_tolerant(spark, str(tmp_path), "a STRING, n BIGINT")
-    assert sorted((r.a, r.n) for r in found.collect()) == [(r["a"], r["n"]) for r in rows]
+    assert sorted((r.a, r.n) for r in found.collect()) == [(r["a"], r["n"]) for r in records]
     assert read_json_tolerant(spark, str(tmp_path / "none"), "a STRING").count() == 0
 
 
@@ -57,3 +63,34 @@ def test_nearest_rows_among_many_equal_ones(spark):
     for q, x in enumerate(asked):
         want = sorted(range(len(values)), key=lambda i: ((x - values[i]) ** 2, i))[:3]
         assert [r.nn_row for r in sorted(found, key=lambda r: r.rank) if r.q == q] == want
+
+
+def test_small_session_loads_leave_the_rest_of_the_index_alone(spark, odd, tmp_path):
+    base, table = str(tmp_path), f"{tmp_path}/web_sessions.parquet"
+    sessions = spark.read.parquet(f"{odd}/web_sessions.parquet").orderBy("ingested_at", "session_id")
+    parts = [sessions.limit(400), sessions.offset(400).limit(3), sessions.offset(403)]
+    stored = workspace.job_dir(spark, "tables", "session_index_segments", source=base)
+    used = []
+    for part in parts:
+        part.coalesce(1).write.mode("append").parquet(table)
+        got = shop.load_session_index(spark, base)
+        want = session_index(read_table(spark, base, "web_sessions"))
+        assert rows(got.collect()) == rows(want.collect())
+        used.append([s["path"] for s in segments(spark, stored)])
+    assert used[1][1:] == used[0]  # the few new rows are a segment of their own
+    assert len(used[2]) == 1  # and are merged when as many more have come
+    assert rows(shop.load_session_index(spark, base).collect()) == rows(got.collect())
+    assert [s["path"] for s in segments(spark, stored)] == used[2]
+    again = sessions.limit(5).withColumn("referrer", F.lit("later load"))  # made up: old rows that arrive again
+    again.coalesce(1).write.mode("append").parquet(table)
+    changed = shop.load_session_index(spark, base).filter("referrer = 'later load'")
+    assert changed.count() == session_index(again).count() > 0
+
+
+def test_a_stopped_load_is_taken_up_again(spark, small, tmp_path):
+    base = str(tmp_path)
+    spark.read.parquet(f"{small}/web_sessions.parquet").coalesce(1).write.parquet(f"{base}/web_sessions.parquet")
+    stored = workspace.job_dir(spark, "tables", "session_index_segments", source=base)
+    half = session_index(read_table(spark, base, "web_sessions").limit(5)).withColumn("_load", F.lit("x"))
+    half.write.parquet(workspace.new_version_dir(stored))  # rows without the note that ends a load
+    assert shop.load_session_index(spark, base).count() == session_index(read_table(spark, base, "web_sessions")).count()
