@@ -9,7 +9,6 @@ are grouped aggregations, so no document or term is gathered whole.
 
 from __future__ import annotations
 
-
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

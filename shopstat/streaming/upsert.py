@@ -65,11 +65,30 @@ def _base(spark: SparkSession, state_dir: str) -> tuple[int, str | None]:
     return (int(m.group(1)), path) if m else (-1, path)
 
 
+def batches_since_base(spark: SparkSession, state_dir: str) -> tuple[str | None, list[tuple[int, str]]]:
+    """The newest base, if any, and the id and folder of each batch written since."""
+    upto, base = _base(spark, state_dir)
+    return base, [(b, p) for b, p in _committed_children(spark, f"{state_dir}/deltas", _DELTA) if b > upto]
+
+
+def drain(rows: DataFrame, write: Callable[[DataFrame, int], None], checkpoint_dir: str, mode: str = "append") -> None:
+    """Give ``write`` all that the stream ``rows`` has to offer, batch by batch, and stop."""
+    query = (
+        rows.writeStream.foreachBatch(write)
+        .outputMode(mode)
+        .option("checkpointLocation", checkpoint_dir)
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
 def read_state(spark: SparkSession, state_dir: str, key: str, order: Sequence[str]) -> DataFrame | None:
     """The current state: per key, the greatest row of the newest base and the deltas after it."""
-    upto, base = _base(spark, state_dir)
-    paths = ([base] if base else []) + [p for b, p in _committed_children(spark, f"{state_dir}/deltas", _DELTA)
-                                        if b > upto]
+    base, batches = batches_since_base(spark, state_dir)
+    paths = ([base] if base else []) + [path for _, path in batches]
     if not paths:
         return None
     return latest_per_key(spark.read.parquet(*paths), key, order)
@@ -101,13 +120,5 @@ def run_latest_state(
                 name = f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}-upto-{batch_id}"
                 merged.write.mode("errorifexists").parquet(f"{state_dir}/base/{name}")
 
-    query = (
-        stream.writeStream.foreachBatch(apply)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    drain(stream, apply, checkpoint_dir)
     return read_state(spark, state_dir, key, order)
