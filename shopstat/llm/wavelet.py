@@ -51,7 +51,7 @@ def write_shard(ids: np.ndarray, doc_ids: np.ndarray, lengths: np.ndarray) -> by
     pack = zstandard.ZstdCompressor(level=1).compress
     zeros, directory, blocks = [], [], []
     for plane in range(planes - 1, -1, -1):
-        ones = (ids >> plane & 1).astype(bool)
+        ones = ids & ids.dtype.type(1 << plane) != 0
         bits = np.packbits(ones)
         before = 0
         for at in range(0, len(bits), BLOCK_BITS // 8):
@@ -60,7 +60,7 @@ def write_shard(ids: np.ndarray, doc_ids: np.ndarray, lengths: np.ndarray) -> by
             directory += [before, len(blocks[-1])]
             before += int(np.bitwise_count(part).sum())
         zeros.append(len(ids) - before)
-        ids = np.concatenate([ids[~ones], ids[ones]])
+        ids = np.concatenate([ids.compress(~ones), ids.compress(ones)])
     head = struct.pack("<8sQQQ", MAGIC, len(ids), len(doc_ids), planes)
     tables = [np.asarray(x, "<i8").tobytes() for x in (doc_ids, lengths, zeros, directory)]
     return b"".join([head, *tables, *blocks])
@@ -142,8 +142,8 @@ class Shard:
         for plane in range(self.planes - 1, -1, -1):
             ones = np.concatenate([self._read_block(plane, b) for b in range(self.before.shape[1])] or [np.zeros(0, bool)])
             order, zeros = np.empty(self.size, kind), int(self.zeros[plane])
-            order[~ones] = found[:zeros]
-            order[ones] = found[zeros:] | kind(1 << self.planes - 1 - plane)
+            order[np.flatnonzero(~ones)] = found[:zeros]
+            order[np.flatnonzero(ones)] = found[zeros:] | kind(1 << self.planes - 1 - plane)
             found = order
         return found
 
