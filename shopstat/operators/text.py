@@ -1,18 +1,21 @@
-"""TF-IDF term weights as Spark aggregations.
+"""TF-IDF term weights, counted within each document's row.
 
 Tokens are maximal runs of two or more Unicode letters, digits or
-underscores of the lower-cased text; stop words are removed by a broadcast
-anti join with the stop-word list. The vocabulary (the most frequent terms)
-is a bounded broadcast; document frequencies, weights and per-document norms
-are grouped aggregations, so no document or term is gathered whole.
+underscores of the lower-cased text, without stop words. The vocabulary (the
+most frequent terms) is one grouped count of terms; each document is then
+counted and scaled where it lies, so only counts of terms are shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import StopWordsRemover
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopstat.workspace import solid
+
 TOKEN_PATTERN = r"[\p{L}\p{N}_]{2,}"
 
 
@@ -21,37 +24,30 @@ def english_stop_words() -> list[str]:
     return StopWordsRemover.loadDefaultStopWords("english")
 
 
-def term_counts(docs: DataFrame, doc_id: str, text: str, stop_words: list[str] | None = None) -> DataFrame:
-    """(doc_id, term, count) for every term of every document."""
-    spark = docs.sparkSession
-    tokens = docs.select(
-        F.col(doc_id).alias("doc_id"),
-        F.explode(F.regexp_extract_all(F.lower(F.coalesce(F.col(text), F.lit(""))), F.lit(TOKEN_PATTERN), 0)).alias("term"),
-    )
-    counts = tokens.groupBy("doc_id", "term").agg(F.count(F.lit(1)).alias("count"))
-    stops = stop_words if stop_words is not None else english_stop_words()
-    if stops:
-        # counted first, so the anti join sees one row per document and term, not one per token
-        stop_df = spark.createDataFrame([(w,) for w in stops], "term STRING")
-        counts = counts.join(F.broadcast(stop_df), "term", "left_anti")
-    return counts
+def terms(text: str, stop_words: list[str]) -> Column:
+    """The tokens of a text in order, stop words left out; a null text has none."""
+    tokens = F.regexp_extract_all(F.lower(F.coalesce(F.col(text), F.lit(""))), F.lit(TOKEN_PATTERN), 0)
+    return F.filter(tokens, lambda t: ~t.isin(stop_words)) if stop_words else tokens
 
 
 def tfidf(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", max_features: int = 500,
           stop_words: list[str] | None = None) -> DataFrame:
     """(doc_id, term, weight): count x (ln((1 + n) / (1 + df)) + 1), L2-normalized per document."""
-    counts = term_counts(docs, doc_id, text, stop_words)
-    n = docs.count()
-    vocab = (
-        counts.groupBy("term")
-        .agg(F.sum("count").alias("total"), F.count(F.lit(1)).alias("df"))
-        .orderBy(F.desc("total"), "term")
-        .limit(max_features)
-        .withColumn("idf", F.log((F.lit(1.0 + n)) / (F.col("df") + 1)) + 1)
-        .select("term", "idf")
-    )
-    weighted = counts.join(F.broadcast(vocab), "term").select(
-        "doc_id", "term", (F.col("count") * F.col("idf")).alias("w")
-    )
-    norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("doc_id")))
-    return weighted.select("doc_id", "term", (F.col("w") / norm).alias("weight")).filter(F.col("weight") != 0)
+    stops = stop_words if stop_words is not None else english_stop_words()
+    tokens = docs.select(F.col(doc_id).alias("doc_id"), terms(text, stops).alias("terms"))
+    totals = tokens.select(F.explode("terms").alias("term")).groupBy("term").count()
+    vocab = [r["term"] for r in totals.orderBy(F.desc("count"), "term").limit(max_features).collect()]
+    if not vocab:
+        return tokens.select("doc_id", F.lit("").alias("term"), F.lit(0.0).alias("weight")).limit(0)
+    counter = CountVectorizerModel.from_vocabulary(vocab, inputCol="terms", outputCol="counts")
+    # kept, as they take little room and much time
+    counts = solid(counter.transform(tokens).select("doc_id", F.unwrap_udt("counts").alias("counts")))
+    found = counts.select(F.explode("counts.indices").alias("at")).groupBy("at").count()
+    df = {r["at"]: r["count"] for r in found.collect()}
+    n = counts.count()
+    idf = F.array(*[F.lit(math.log((1 + n) / (1 + df[i])) + 1) for i in range(len(vocab))])
+    weights = F.zip_with("counts.indices", "counts.values", lambda i, count: F.struct(
+        F.get(F.array(*map(F.lit, vocab)), i).alias("term"), (count * F.get(idf, i)).alias("w")))
+    norm = F.sqrt(F.aggregate("weights", F.lit(0.0), lambda total, x: total + x["w"] * x["w"]))
+    weighted = counts.select("doc_id", weights.alias("weights")).select("doc_id", norm.alias("norm"), F.inline("weights"))
+    return weighted.select("doc_id", "term", (F.col("w") / F.col("norm")).alias("weight"))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopstat.operators.quantiles import exact_quantiles
-from shopstat.operators.text import english_stop_words
+from shopstat.operators.text import english_stop_words, tfidf
 from shopstat.plans import models, players, shop, shop_profiles
 from shopstat.sources.tables import read_table
 
@@ -69,6 +69,16 @@ def test_tfidf_matches_direct_count(spark, small):
     assert all(abs(got[k] - want[k]) < 1e-9 for k in want)
 
 
+def test_tfidf_weighs_documents_where_they_lie(spark):
+    docs = spark.createDataFrame([(1, "Tea, tea and cake"), (2, "cake"), (3, None), (4, "the a b")], "doc_id LONG, text STRING")
+    found = tfidf(docs)
+    assert "Exchange" not in found._jdf.queryExecution().executedPlan().toString()
+    tea, cake = 2 * (math.log(5 / 2) + 1), math.log(5 / 3) + 1
+    want = {(1, "tea"): tea / math.hypot(tea, cake), (1, "cake"): cake / math.hypot(tea, cake), (2, "cake"): 1.0}
+    assert {(r.doc_id, r.term): r.weight for r in found.collect()} == pytest.approx(want)
+    assert tfidf(docs.filter("doc_id > 2")).collect() == []
+
+
 def test_approx_quantiles_within_rank_error(spark, medium):
     p = pq.read_table(f"{medium}/purchases.parquet").to_pandas().drop_duplicates("transaction_id")
     vals = np.sort(p.total.dropna().to_numpy())
