@@ -1,8 +1,8 @@
 """Totals per hour that a stream keeps up to date itself, corrections included.
 
-The state store holds what each record added to the totals. When a newer version of the record
-arrives, the stream takes back the old part and adds the new one, so a micro-batch costs what its own
-rows cost, and late records change the hour they belong to.
+The state store holds the versions of each record and when they came. When a newer version of the
+record arrives, the stream takes back the old part and adds the new one, so a micro-batch costs what the
+records in it cost, and late records change the hour they belong to.
 
 A micro-batch writes its changes, summed per hour, under its batch id. If it runs again after a
 failure, readers take one of its attempts, so nothing counts twice.
@@ -12,37 +12,25 @@ from __future__ import annotations
 
 import time
 import uuid
-from collections.abc import Iterator
-from decimal import Decimal
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from shopstat.session import ship_package
 from shopstat.streaming.upsert import batches_since_base, drain
 
-# Times are kept as text: it sorts like the times and has room for every year.
-STATE = "updated_at STRING, line_id BIGINT, hour STRING, total STRING"
-CHANGES = "hour STRING, records BIGINT, total STRING"
 
-
-def hour_changes(key: tuple, versions: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """What the newest of a record's ``versions`` takes from its old hour and adds to its new one."""
-    old = state.get if state.exists else None
-    new = tuple(old) if old else None
-    for rows in versions:
-        for row in rows[["updated_at", "line_id", "hour", "total"]].itertuples(index=False, name=None):
-            if new is None or row[:2] > new[:2]:
-                new = (row[0], int(row[1]), row[2], row[3])
-    if new is None or (old and new == tuple(old)):
-        return
-    state.update(new)
-    changes = [(new[2], 1, new[3])]
-    if old:
-        changes.append((old[2], -1, str(-Decimal(old[3]))))
-    yield pd.DataFrame(changes, columns=["hour", "records", "total"])
+def hour_changes(records: DataFrame, key: str) -> DataFrame:
+    """What the newest version of each record takes from its old hour and adds to its new one, batch by batch."""
+    now = F.current_timestamp()  # one time for a whole batch, the same if the batch runs again
+    hour = F.date_format("timestamp", "yyyy-MM-dd HH:00:00").cast("timestamp_ntz")
+    versions = records.select(key, F.struct("updated_at", "line_id", hour.alias("hour"), "total", now.alias("came")).alias("version"))
+    kept = versions.groupBy(key).agg(F.collect_list("version").alias("versions")).withColumn("now", now)
+    newest = kept.select(
+        F.array_max("versions").alias("new"), F.array_max(F.filter("versions", lambda v: v["came"] != F.col("now"))).alias("old")
+    ).filter(F.col("old").isNull() | (F.col("new") != F.col("old")))
+    change = [F.struct(F.col(f"{side}.hour").alias("hour"), F.lit(sign).cast("long").alias("records"), (F.col(f"{side}.total") * sign).cast("decimal(20,2)").alias("total"))
+              for side, sign in (("new", 1), ("old", -1))]
+    return newest.select(F.inline(F.when(F.col("old").isNull(), F.array(change[0])).otherwise(F.array(*change))))
 
 
 def read_hours(spark: SparkSession, totals_dir: str) -> DataFrame | None:
@@ -66,24 +54,13 @@ def keep_hourly_totals(
     with the greatest (``updated_at``, ``line_id``) counts, in the hour of its ``timestamp``.
     """
     spark = records.sparkSession
-    ship_package(spark)
-    changes = (
-        records.select(
-            key, "line_id", F.col("updated_at").cast("string").alias("updated_at"),
-            F.date_format("timestamp", "yyyy-MM-dd HH:00:00").alias("hour"), F.col("total").cast("string").alias("total"),
-        )
-        .groupBy(key)
-        .applyInPandasWithState(hour_changes, CHANGES, STATE, "update", GroupStateTimeout.NoTimeout)
-    )
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        hours = batch.groupBy(F.col("hour").cast("timestamp_ntz").alias("hour")).agg(
-            F.sum("records").alias("records"), F.sum(F.col("total").cast("decimal(20,2)")).cast("decimal(20,2)").alias("total")
-        )
+        hours = batch.groupBy("hour").agg(F.sum("records").alias("records"), F.sum("total").cast("decimal(20,2)").alias("total"))
         hours.write.mode("errorifexists").parquet(f"{totals_dir}/deltas/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}")
         if batch_id % compact_every == compact_every - 1:
             name = f"v-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}-upto-{batch_id}"
             read_hours(spark, totals_dir).write.mode("errorifexists").parquet(f"{totals_dir}/base/{name}")
 
-    drain(changes, write, checkpoint_dir, "update")
+    drain(hour_changes(records, key), write, checkpoint_dir, "update")
     return read_hours(spark, totals_dir)
