@@ -1,9 +1,9 @@
-"""TF-IDF term weights, counted within each document's row.
+"""TF-IDF term weights; texts are counted within their rows.
 
 Tokens are maximal runs of two or more Unicode letters, digits or
 underscores of the lower-cased text, without stop words. The vocabulary (the
-most frequent terms) is one grouped count of terms; each document is then
-counted and scaled where it lies, so only counts of terms are shuffled.
+most frequent terms) is one grouped count of terms; each text is then counted
+where it lies, so only counts of the vocabulary's terms are shuffled.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 
 from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstat.workspace import solid
@@ -42,12 +42,12 @@ def tfidf(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", max_featu
     counter = CountVectorizerModel.from_vocabulary(vocab, inputCol="terms", outputCol="counts")
     # kept, as they take little room and much time
     counts = solid(counter.transform(tokens).select("doc_id", F.unwrap_udt("counts").alias("counts")))
-    found = counts.select(F.explode("counts.indices").alias("at")).groupBy("at").count()
-    df = {r["at"]: r["count"] for r in found.collect()}
+    # rows with the same id are one document
+    entries = counts.repartition("doc_id").select("doc_id", F.inline(F.arrays_zip("counts.indices", "counts.values")).alias("at", "count"))
+    merged = entries.groupBy("doc_id", "at").agg(F.sum("count").alias("count"))
+    df = {r["at"]: r["count"] for r in merged.groupBy("at").count().collect()}
     n = counts.count()
     idf = F.array(*[F.lit(math.log((1 + n) / (1 + df[i])) + 1) for i in range(len(vocab))])
-    weights = F.zip_with("counts.indices", "counts.values", lambda i, count: F.struct(
-        F.get(F.array(*map(F.lit, vocab)), i).alias("term"), (count * F.get(idf, i)).alias("w")))
-    norm = F.sqrt(F.aggregate("weights", F.lit(0.0), lambda total, x: total + x["w"] * x["w"]))
-    weighted = counts.select("doc_id", weights.alias("weights")).select("doc_id", norm.alias("norm"), F.inline("weights"))
-    return weighted.select("doc_id", "term", (F.col("w") / F.col("norm")).alias("weight"))
+    weighted = merged.select("doc_id", F.get(F.array(*map(F.lit, vocab)), "at").alias("term"), (F.col("count") * F.get(idf, "at")).alias("w"))
+    norm = F.sqrt(F.sum(F.col("w") * F.col("w")).over(Window.partitionBy("doc_id")))
+    return weighted.select("doc_id", "term", (F.col("w") / norm).alias("weight"))
