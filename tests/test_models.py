@@ -363,3 +363,10 @@ def test_prediction_agreement_holds(spark, small):
 
 def test_level_effects_sum_to_zero(spark, small):
     assert sum(r.effect for r in models.level_effects(spark, small).collect()) == pytest.approx(0.0, abs=1e-9)
+
+
+def test_forecast_of_few_hours_trains_in_one_task(spark, small, monkeypatch):
+    parts, fit = [], models.CrossValidator.fit
+    monkeypatch.setattr(models.CrossValidator, "fit", lambda self, df: parts.append(df.rdd.getNumPartitions()) or fit(self, df))
+    assert models.demand_forecast(spark, small).count() == 8
+    assert parts == [1]
