@@ -3,12 +3,12 @@
 Training rows are placed in a grid whose cell edges are approximate
 quantiles of each feature, so cells hold similar numbers of rows even when
 the data crowd around a centre.
-Each query row first searches the block of cells within ``r`` of its own. The
-k best candidates are final when the k-th distance is below the distance from
-the query to the nearest block face that still has training cells beyond it;
-the rest search a block three times as wide in the next round. A block that covers
-the whole grid is always final. Candidates are ranked by (distance, training
-key), so ties break the same way a full scan would.
+Each place that is searched from looks first into its own cell alone: the k-th
+best distance there bounds how far its neighbours can be. Where that cell holds
+fewer than k rows, the block of cells around it is taken, then one three times
+as wide, until there are k. The search itself reads only the cells within the
+bound. Candidates are ranked by (distance, training key), so ties break the same
+way a full scan would.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopstat.session import ship_package
@@ -43,11 +43,54 @@ def _with_cells(df: DataFrame, edges: dict[str, list[float]], value: str, cell:
     return df
 
 
+def _spread(df: DataFrame, first: Sequence[Column], last: Sequence[Column]) -> DataFrame:
+    """A copy of each row for every cell (c0, c1, ...) from ``first`` to ``last``."""
+    for i, (low, high) in enumerate(zip(first, last)):
+        df = df.withColumn(f"c{i}", F.explode(F.sequence(low, high)))
+    return df
+
+
+def _dist2(features: Sequence[str]) -> Column:
+    return sum((F.col(f"qx_{f}") - F.col(f"tx_{f}")) ** 2 for f in features)
+
+
+def _bounds(places: DataFrame, train: DataFrame, edges: dict[str, list[float]], want: int) -> DataFrame:
+    """For each distinct place (qx_...), the ``_bound`` that the squared distances of its ``want`` nearest rows do not pass."""
+    place = [f"qx_{f}" for f in edges]
+    cell, own = [f"c{i}" for i in range(len(edges))], [f"qc{i}" for i in range(len(edges))]
+    train = train.select(*cell, *[f"tx_{f}" for f in edges])
+    pending = _with_cells(places, edges, "qx_", "qc")
+    done = []
+    r = 0
+    while True:
+        block = _spread(pending, [F.greatest(F.col(c) - r, F.lit(0)) for c in own],
+                        [F.least(F.col(c) + r, F.lit(len(inner))) for c, inner in zip(own, edges.values())])
+        near = block.join(train, cell, "left").withColumn("dist2", _dist2(list(edges)))
+        # the join has put the rows of one cell together, so grouping by the cell too spares a shuffle
+        group = [*place, *own, *(cell if r == 0 else [])]
+        w = Window.partitionBy(*group).orderBy(F.col("dist2").asc_nulls_last())
+        best = near.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= want)
+        found = solid(best.groupBy(*group).agg(F.count("dist2").alias("_found"), F.max("dist2").alias("_bound")))
+        done.append(found.filter(F.col("_found") == want).select(*place, "_bound"))
+        pending = found.filter(F.col("_found") < want).select(*place, *own)
+        if pending.isEmpty():
+            break
+        r = max(1, 3 * r)
+    out = done[0]
+    for part in done[1:]:
+        out = out.unionByName(part)
+    return out
+
+
 def knn_join(train: DataFrame, queries: DataFrame, features: Sequence[str], k: int,
              train_key: Sequence[str], query_key: Sequence[str], payload: Sequence[str] = (),
              per_cell: int | None = None) -> DataFrame:
-    """The k nearest training rows of each query row: (query_key..., rank, payload..., dist2)."""
+    """The k nearest training rows of each query row: (query_key..., rank, payload..., dist2).
+
+    Rows with a null or NaN feature are left out.
+    """
     features, train_key, query_key, payload = list(features), list(train_key), list(query_key), list(payload)
+    train, queries = without_missing(train, features), without_missing(queries, features)
     d = len(features)
     n = train.count()
     if n == 0:
@@ -58,12 +101,6 @@ def knn_join(train: DataFrame, queries: DataFrame, features: Sequence[str], k: i
     quantiles = train.select(*[F.col(f).cast("double").alias(f) for f in features]).stat.approxQuantile(
         features, probs, 1.0 / (4 * cells)) if probs else [[] for _ in features]
     edges = {f: sorted(set(q)) for f, q in zip(features, quantiles)}
-    count = {f: len(edges[f]) + 1 for f in features}
-
-    def edge(f, i):
-        """Lower edge of cell i (i >= 1) of feature f."""
-        arr = F.array(*[F.lit(float(e)) for e in edges[f]])
-        return F.element_at(arr, i.cast("int"))
 
     tr = train.select(
         *[F.col(c).alias(f"t_{c}") for c in train_key], *[F.col(c).alias(f"t_{c}") for c in payload],
@@ -72,50 +109,26 @@ def knn_join(train: DataFrame, queries: DataFrame, features: Sequence[str], k: i
     # Of training rows with equal features only the first k by key can be among the nearest.
     equal = Window.partitionBy(*[f"tx_{f}" for f in features]).orderBy(*[f"t_{c}" for c in train_key])
     tr = tr.withColumn("_turn", F.row_number().over(equal)).filter(F.col("_turn") <= k).drop("_turn")
-    tr = _with_cells(tr, edges, "tx_", "c")
-    pending = queries.select(
+    tr = solid(_with_cells(tr, edges, "tx_", "c"))
+    qk, place = [f"q_{c}" for c in query_key], [f"qx_{f}" for f in features]
+    wanted = queries.select(
         *[F.col(c).alias(f"q_{c}") for c in query_key],
         *[F.col(f).cast("double").alias(f"qx_{f}") for f in features],
     )
-    pending = _with_cells(pending, edges, "qx_", "qc")
     want = min(k, n)
-    done = []
-    r = 1
-    qk = [f"q_{c}" for c in query_key]
-    while True:
-        expanded = pending
-        for i in range(d):
-            qc = F.col(f"qc{i}")
-            span = F.sequence(F.greatest(qc - r, F.lit(0)), F.least(qc + r, F.lit(count[features[i]] - 1)))
-            expanded = expanded.withColumn(f"c{i}", F.explode(span))
-        cand = expanded.join(tr, [f"c{i}" for i in range(d)])
-        dist2 = sum((F.col(f"qx_{f}") - F.col(f"tx_{f}")) ** 2 for f in features)
-        cand = cand.withColumn("dist2", dist2)
-        w = Window.partitionBy(*qk).orderBy("dist2", *[f"t_{c}" for c in train_key])
-        top = cand.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= want)
-        # distance from the query to the nearest face of its block that still has grid cells beyond it
-        faces = []
-        for i, f in enumerate(features):
-            qc = F.col(f"qc{i}")
-            inf = F.lit(math.inf)
-            # the block spans cells qc - r .. qc + r; its faces are the lower edge of cell qc - r
-            # and the lower edge of cell qc + r + 1
-            faces.append(F.when(qc - r <= 0, inf).otherwise(F.col(f"qx_{f}") - edge(f, qc - r)))
-            faces.append(F.when(qc + r >= count[f] - 1, inf).otherwise(edge(f, qc + r + 1) - F.col(f"qx_{f}")))
-        reach = F.least(*faces)
-        summary = top.groupBy(*qk).agg(F.count(F.lit(1)).alias("_found"), F.max("dist2").alias("_dk"),
-                                       F.first(reach).alias("_reach"))
-        final_keys = summary.filter((F.col("_found") >= want) & (F.col("_dk") < F.col("_reach") ** 2)).select(*qk)
-        done.append(top.join(final_keys, qk, "left_semi"))
-        # only the unresolved queries carry on; checkpointing them keeps every round's plan short
-        pending = solid(pending.join(final_keys, qk, "left_anti"))
-        if pending.isEmpty():
-            break
-        r *= 3
-    out = done[0]
-    for part in done[1:]:
-        out = out.unionByName(part)
-    return out.select(
+    wanted = wanted.join(_bounds(wanted.select(*place).distinct(), tr, edges, want), place)
+    # the cells within the bound, and a little more, so that rounding leaves none out
+    far = F.sqrt("_bound")
+    for f in features:
+        x = F.col(f"qx_{f}")
+        reach = far + (F.abs(x) + far) * 1e-15 + 1e-150
+        wanted = wanted.withColumns({f"low_{f}": F.nanvl(x - reach, F.lit(-math.inf)), f"high_{f}": F.nanvl(x + reach, F.lit(math.inf))})
+    wanted = _with_cells(_with_cells(wanted, edges, "low_", "first"), edges, "high_", "last")
+    wanted = _spread(wanted, [F.col(f"first{i}") for i in range(d)], [F.col(f"last{i}") for i in range(d)])
+    near = wanted.select(*qk, *place, "_bound", *[f"c{i}" for i in range(d)]).join(tr, [f"c{i}" for i in range(d)])
+    near = near.withColumn("dist2", _dist2(features)).filter(F.col("dist2") <= F.col("_bound"))
+    w = Window.partitionBy(*qk).orderBy("dist2", *[f"t_{c}" for c in train_key])
+    return near.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= want).select(
         *[F.col(f"q_{c}").alias(c) for c in query_key], "rank",
         *[F.col(f"t_{c}").alias(f"nn_{c}") for c in payload], "dist2",
     )

@@ -65,6 +65,34 @@ def test_nearest_rows_among_many_equal_ones(spark):
         assert [r.nn_row for r in sorted(found, key=lambda r: r.rank) if r.q == q] == want
 
 
+def test_nearest_rows_where_the_grid_is_nearly_empty(spark):
+    """Features that go together leave most cells empty; repeated rows and keys count as often as they come."""
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=3000).round(2)
+    points = np.column_stack([x, x + rng.normal(scale=0.01, size=3000).round(3)])
+    points = np.concatenate([points, points[:40]])
+    asked = [("a", 0.0, 0.0), ("b", 3.0, -3.0), ("c", -9.0, 0.5), ("d", 0.1, 0.2), ("d", 0.1, 0.2), ("e", 1.0, 1.0), ("e", -1.0, 4.0)]
+    train = spark.createDataFrame([(i, i, float(a), float(b)) for i, (a, b) in enumerate(points)], "id LONG, row LONG, x DOUBLE, y DOUBLE")
+    queries = spark.createDataFrame(asked, "q STRING, x DOUBLE, y DOUBLE")
+    found = knn_join(train, queries, ["x", "y"], 4, ["id"], ["q"], ["row"])
+    # two shuffles to give each row its bound, two to meet the training rows, one to rank
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") <= 5
+    got = {}
+    for r in sorted(found.collect(), key=lambda r: (r.q, r.rank)):
+        got.setdefault(r.q, []).append(r.nn_row)
+    for q in "abcde":
+        near = sorted(((a - x) ** 2 + (b - y) ** 2, i) for name, x, y in asked if name == q for i, (a, b) in enumerate(points))
+        assert got[q] == [i for _, i in near[:4]]
+    assert knn_join(train, queries.limit(0), ["x", "y"], 4, ["id"], ["q"], ["row"]).collect() == []
+
+
+def test_rows_without_a_feature_have_no_neighbours_and_are_none(spark):
+    train = spark.createDataFrame([(0, 0, None), (1, 1, 1.0), (2, 2, float("nan")), (3, 3, 4.0)], "id LONG, row LONG, x DOUBLE")
+    queries = spark.createDataFrame([("a", 3.0), ("b", None), ("c", float("nan")), (None, 0.0), ("d", float("inf"))], "q STRING, x DOUBLE")
+    found = knn_join(train, queries, ["x"], 3, ["id"], ["q"], ["row"]).collect()
+    assert {(r.q, r["rank"], r.nn_row) for r in found} == {("a", 1, 3), ("a", 2, 1), (None, 1, 1), (None, 2, 3), ("d", 1, 1), ("d", 2, 3)}
+
+
 def test_small_session_loads_leave_the_rest_of_the_index_alone(spark, odd, tmp_path):
     base, table = str(tmp_path), f"{tmp_path}/web_sessions.parquet"
     sessions = spark.read.parquet(f"{odd}/web_sessions.parquet").orderBy("ingested_at", "session_id")
