ingest_purchase_feed: each feed line is parsed once

Symptom: ingest_purchase_feed spent over a millisecond of CPU on every line of the feed.
Evidence: two passes, for quarantine and for valid records, read the feed, and in each the filter on a line's class repeated the JSON parsing for every field it checks; the plan held 55 copies of it.
Fix: a batch is parsed once and held on disk until it is written, and three checks that parsed the whole line again look at what is parsed already.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1054 -> 188 s, shuffle 0.11 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.23 GB, longest task 49 -> 7 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 5196 -> 447 s, shuffle 0.68 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 1.47 -> 1.39 GB, longest task 143 -> 16 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 1 GB of input CPU 1120 -> 210 s, shuffle 0.11 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.23 GB, longest task 48 -> 8 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -22,6 +22,7 @@ import time
 import uuid
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from shopstat import workspace
@@ -102,18 +103,26 @@ def run_latest_state(
     checkpoint_dir: str,
     prepare: Callable[[DataFrame, int], DataFrame] | None = None,
     compact_every: int = 20,
+    parse: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame | None:
     """Drain ``stream`` into the state at ``state_dir``; returns the final state.
 
-    ``prepare(batch, batch_id)`` may reshape a batch first (parse, validate,
-    write side outputs); it must itself be idempotent per batch id.
+    ``prepare(batch, batch_id)`` may reshape a batch first (validate, write side
+    outputs); it must itself be idempotent per batch id. If it reads the batch
+    more than once, costly work on each row belongs in ``parse(batch)``: what that
+    returns is computed once and held on disk, not in memory, until the batch is written.
     """
     spark = stream.sparkSession
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        rows = prepare(batch, batch_id) if prepare else batch
-        delta = f"{state_dir}/deltas/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        latest_per_key(rows, key, order).write.mode("errorifexists").parquet(delta)
+        parsed = parse(batch).persist(StorageLevel.DISK_ONLY) if parse else batch
+        try:
+            rows = prepare(parsed, batch_id) if prepare else parsed
+            delta = f"{state_dir}/deltas/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+            latest_per_key(rows, key, order).write.mode("errorifexists").parquet(delta)
+        finally:
+            if parse:
+                parsed.unpersist()
         if batch_id % compact_every == compact_every - 1:
             merged = read_state(spark, state_dir, key, order)
             if merged is not None:
