purchase_state_upsert: a state from a single batch is read as it is

Symptom: purchase_state_upsert spent far more CPU than a merge of two tables needs, most of it in taking in the feed.
Evidence: parsing feed lines again and again took nine tenths of the CPU; after that the state was shuffled and sorted twice to keep the newest row of each key, though a single batch or compacted base holds each key once.
Fix: parsing each line once came with the change before this one; here the state is merged only if it lies in several folders.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1158 -> 262 s, shuffle 0.23 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.39 GB, longest task 47 -> 8 s, peak JVM execution memory of a task 164 -> 172 MB; at 6 GB of input CPU 5610 -> 741 s, shuffle 2.12 -> 1.76 GB, spill 0.00 -> 0.00 GB, read 2.56 -> 2.33 GB, longest task 151 -> 26 s, peak JVM execution memory of a task 252 -> 252 MB; with hot keys, at 1 GB of input CPU 1084 -> 230 s, shuffle 0.23 -> 0.14 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.39 GB, longest task 43 -> 8 s, peak JVM execution memory of a task 164 -> 172 MB.

@@ -92,7 +92,9 @@ def read_state(spark: SparkSession, state_dir: str, key: str, order: Sequence[st
     paths = ([base] if base else []) + [path for _, path in batches]
     if not paths:
         return None
-    return latest_per_key(spark.read.parquet(*paths), key, order)
+    rows = spark.read.parquet(*paths)
+    # each folder holds a key once, so only several of them have anything to merge
+    return latest_per_key(rows, key, order) if len(paths) > 1 else rows
 
 
 def run_latest_state(

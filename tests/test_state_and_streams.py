@@ -13,6 +13,7 @@ from shopstat.operators.relational import lag_ordered, rows_at_positions
 from shopstat.plans import batch, shop
 from shopstat.sources.tables import read_table
 from shopstat.streaming import jobs
+from shopstat.streaming.upsert import run_latest_state
 
 
 def _feed_brute_force(base):
@@ -97,7 +98,6 @@ def _stream_parts(spark, folder):
     from shopstat import workspace
     from shopstat.sources import feed as FD
     from shopstat.sources.tables import SCHEMAS
-    from shopstat.streaming.upsert import run_latest_state
 
     stream = (
         spark.readStream.schema(SCHEMAS["purchase_feed"]).option("pathGlobFilter", "part*.parquet")
@@ -113,6 +113,20 @@ def _stream_parts(spark, folder):
     return {r.transaction_id: tuple(r) for r in state.select(*FD.STATE_COLUMNS).collect()}
 
 
+def test_state_is_merged_only_from_several_batches(spark, tmp_path):
+    """Keys that repeat in a batch, over batches, or are null keep one row each, however many batches there were."""
+    schema = "id STRING, at INT, what STRING"
+    batches = [[("a", 1, "old"), ("a", 2, "new"), (None, 1, "x"), (None, 2, "y"), ("b", 5, "kept")], [("a", 3, "newest"), ("b", 4, "late")]]
+    wanted = [{("a", "new"), (None, "y"), ("b", "kept")}, {("a", "newest"), (None, "y"), ("b", "kept")}]
+    for rows, want, merges in zip(batches, wanted, (False, True)):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{tmp_path}/rows")
+        stream = spark.readStream.schema(schema).parquet(f"{tmp_path}/rows")
+        state = run_latest_state(stream, "id", ["at"], f"{tmp_path}/state", f"{tmp_path}/checkpoint")
+        assert ("Exchange" in state._jdf.queryExecution().executedPlan().toString()) == merges
+        found = [(r.id, r.what) for r in state.collect()]
+        assert len(found) == len(want) and set(found) == want
+
+
 def test_feed_report_classes_add_up(spark, odd):
     rep = jobs.feed_validation_report(spark, odd).toPandas()
     assert (rep.lines == rep.blank + rep.malformed + rep.invalid + rep.valid).all()
